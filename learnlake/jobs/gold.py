@@ -11,7 +11,8 @@ from learnlake.operators import joins, metrics
 from learnlake.operators.history import upsert_leaderboard
 from learnlake.plans import gold
 from learnlake.session import new_run_dir
-from learnlake.sources.tables import overwrite, publish_tables, read_folder
+from learnlake.sources.lake import external_table, refresh, typed_view
+from learnlake.sources.tables import append_evolving, overwrite, publish_tables, read_folder
 
 
 def _write_and_read(df: DataFrame, name: str) -> DataFrame:
@@ -164,6 +165,23 @@ def publish_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+
+def typed_lake_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored activity as one variant value per row, read back through the typed activity view.
+
+    The silver rows are written in two appends; the view is refreshed after the second so the new
+    files become visible.
+    """
+    rows = Layers(spark, data_dir).silver_activities
+    path = new_run_dir(spark, "lake_activities")
+    first = F.col("log_id") % 2 == 0
+    append_evolving(rows.filter(first), path)
+    external_table(spark, path).count()
+    append_evolving(rows.filter(~first | F.col("log_id").isNull()), path)
+    refresh(spark, path)
+    return typed_view(external_table(spark, path))
+
+
 # Reference SQL (DuckDB) for the jobs above.
 DIM_STUDENT_SQL = LAYERS_SQL + "SELECT * FROM dim_student"
 
@@ -268,3 +286,8 @@ SELECT 'dim_student' AS table_name, count(*) AS row_count FROM dim_student
 UNION ALL SELECT 'dim_course', count(*) FROM dim_course
 UNION ALL SELECT 'fact_enrollment', count(*) FROM fact_enrollment
 UNION ALL SELECT 'fact_engagement_summary', count(*) FROM fact_engagement_summary"""
+
+TYPED_LAKE_VIEWS_SQL = LAYERS_SQL + """
+SELECT log_id, student_id, course_id, activity_type, "timestamp" AS activity_timestamp,
+       CAST(duration_min AS DECIMAL(10,2)) AS duration_min
+FROM silver_activities WHERE log_id IS NOT NULL"""

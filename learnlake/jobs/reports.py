@@ -8,6 +8,7 @@ from learnlake.jobs.context import Layers
 from learnlake.jobs.layers_sql import LAYERS_SQL
 from learnlake.operators.dedupe import distinct_history
 from learnlake.plans import reports
+from learnlake.plans.sql_functions import register_gold_views, register_report_functions, report_sql
 
 # Student followed by the history reports (the shared account that is active in every load).
 HISTORY_STUDENT = 2
@@ -139,6 +140,37 @@ def instructor_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.instructor_dashboard(g.fact, g.dim_course)
 
 
+
+def _register(g: Layers) -> None:
+    register_gold_views(g.spark, {
+        "dim_student": g.dim_student, "dim_course": g.dim_course, "fact_enrollment": g.fact_enrollment,
+        "fact_engagement_summary": g.fact, "instructor_courses": reports.instructor_courses(g.fact, g.dim_course)})
+
+
+def report_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the report table functions and call each from SQL; returns the instructor leaderboard.
+
+    The other three calls are checked to run: a student profile, an instructor profile and the
+    student leaderboard, each through a bound argument where it takes one.
+    """
+    g = Layers(spark, data_dir)
+    _register(g)
+    register_report_functions(spark)
+    for query, params in [("SELECT * FROM get_student_profile(:sid)", {"sid": HISTORY_STUDENT}),
+                          ("SELECT * FROM get_instructor_profile(:name)", {"name": REPORT_INSTRUCTOR}),
+                          ("SELECT * FROM get_top_students()", {})]:
+        report_sql(spark, query, **params).limit(1).collect()
+    return report_sql(spark, "SELECT * FROM get_instructor_leaderboard()")
+
+
+def instructor_report_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The course report of one instructor, the name bound as a parameter."""
+    g = Layers(spark, data_dir)
+    _register(g)
+    return report_sql(spark, "SELECT * FROM instructor_courses WHERE instructor = :instructor",
+                      instructor=REPORT_INSTRUCTOR)
+
+
 # Reference SQL (DuckDB) for the jobs above.
 TOP_STUDENTS_BY_TOTAL_SQL = LAYERS_SQL + """
 SELECT s.name, s.location, CAST(sum(f.engagement_score) AS BIGINT) AS total_score,

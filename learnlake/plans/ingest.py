@@ -13,8 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 from learnlake.operators.joins import new_files, rows_of_files
-from learnlake.schemas import LEDGER
+from learnlake.plans import silver
+from learnlake.schemas import LEDGER, SILVER_ACTIVITIES, SILVER_ENROLLMENTS
+from learnlake.sources.tables import folder_exists, read_folder, write_batch
 
 # Bronze folder of each ledger's files.
 LEDGER_FOLDERS = {"learning": "bronze/learning/", "enrollment": "bronze/enrollment/"}
@@ -73,3 +77,60 @@ def ledger_rows(stored: DataFrame, files: DataFrame, ledger: str, run_ts: dt.dat
 
 def ledger_columns() -> list[str]:
     return [*LEDGER.fieldNames(), "ledger"]
+
+
+def _batch_state(spark, table_path: str, ledger_path: str):
+    """(next batch id, ledger frame, stored table frame or None) of a table and its ledger."""
+    ledger = read_folder(spark, ledger_path) if folder_exists(spark, ledger_path) else None
+    table = read_folder(spark, table_path) if folder_exists(spark, table_path) else None
+    last = ledger.agg(F.max("batch_id")).first()[0] if ledger is not None else None
+    return (0 if last is None else int(last) + 1), ledger, table
+
+
+def _empty_ledger(spark) -> DataFrame:
+    schema = StructType(LEDGER.fields + [StructField("ledger", StringType())])
+    return spark.createDataFrame([], schema)
+
+
+def run_activity_increment(spark, bronze: DataFrame, table_path: str, ledger_path: str, run_ts: dt.datetime,
+                           sizes: DataFrame | None = None) -> DataFrame:
+    """One incremental activity run; returns the rows it stored (none when no file is new).
+
+    Pending files are bronze files missing from the ledger.  Their rows are deduplicated within
+    files, numbered after the largest id of earlier batches, cleaned, and written as the next
+    ``batch_id`` partition; then the ledger gets one row per pending file in the same batch.  A
+    retry after a failure between the two writes recomputes the same batch id, ids and rows.
+    """
+    batch_id, ledger, table = _batch_state(spark, table_path, ledger_path)
+    ledger = ledger if ledger is not None else _empty_ledger(spark)
+    pending = pending_files(bronze, ledger, "learning")
+    if pending.isEmpty():
+        return spark.createDataFrame([], SILVER_ACTIVITIES)
+    start_after = 0
+    if table is not None:
+        start_after = table.filter(F.col("batch_id") < batch_id).agg(F.max("log_id")).first()[0] or 0
+    rows = silver.silver_activities(rows_of_files(bronze, pending), start_after=int(start_after))
+    write_batch(rows.withColumn("batch_id", F.lit(batch_id)), table_path)
+    stored = read_folder(spark, table_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    entries = ledger_rows(stored, pending, "learning", run_ts, sizes).withColumn("batch_id", F.lit(batch_id))
+    write_batch(entries.coalesce(1), ledger_path)
+    return stored
+
+
+def run_enrollment_increment(spark, bronze: DataFrame, table_path: str, ledger_path: str, run_ts: dt.datetime,
+                             sizes: DataFrame | None = None) -> DataFrame:
+    """One incremental enrollment run: pending files, pairs already stored skipped, then the ledger."""
+    batch_id, ledger, table = _batch_state(spark, table_path, ledger_path)
+    ledger = ledger if ledger is not None else _empty_ledger(spark)
+    pending = pending_files(bronze, ledger, "enrollment")
+    if pending.isEmpty():
+        return spark.createDataFrame([], SILVER_ENROLLMENTS)
+    stored_pairs = None
+    if table is not None:
+        stored_pairs = table.filter(F.col("batch_id") < batch_id).select("student_id", "course_id")
+    rows = silver.silver_enrollments(rows_of_files(bronze, pending), stored_pairs)
+    write_batch(rows.withColumn("batch_id", F.lit(batch_id)), table_path)
+    stored = read_folder(spark, table_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    entries = ledger_rows(stored, pending, "enrollment", run_ts, sizes).withColumn("batch_id", F.lit(batch_id))
+    write_batch(entries.coalesce(1), ledger_path)
+    return stored
