@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.jobs.context import RUN_TS, Layers
-from learnlake.jobs.layers_sql import LAYERS_SQL
+from learnlake.jobs.layers_sql import ACTIVITY_TIMESTAMP_CASE, ENROLLMENT_DATE_CASE, LAYERS_SQL, STAMP
 from learnlake.operators.cleaning import conform
 from learnlake.plans import gold, ingest, silver
 from learnlake.plans.routing import route_plan
@@ -186,3 +186,33 @@ LEFT JOIN (SELECT filename, count(*) AS n
            FROM (SELECT DISTINCT student_id, course_id, activity_type, "timestamp", duration_min, filename
                  FROM bronze_activities)
            GROUP BY filename) c ON p.filename = c.filename"""
+
+INCREMENTAL_ACTIVITY_LOAD_SQL = f"""
+WITH ledgered AS (SELECT DISTINCT filename FROM file_ledger WHERE ledger = 'learning'),
+events AS (
+  SELECT student_id, course_id, activity_type, "timestamp", duration_min, filename
+  FROM bronze_activities
+  GROUP BY student_id, course_id, activity_type, "timestamp", duration_min, filename
+),
+stored AS (SELECT count(*) AS n FROM events WHERE filename IN (SELECT filename FROM ledgered)),
+pending AS (SELECT * FROM events WHERE filename NOT IN (SELECT filename FROM ledgered))
+SELECT (SELECT n FROM stored) + row_number() OVER (ORDER BY filename NULLS FIRST, student_id NULLS FIRST,
+         course_id NULLS FIRST, activity_type NULLS FIRST, "timestamp" NULLS FIRST, duration_min NULLS FIRST) AS log_id,
+       student_id, course_id, coalesce(activity_type, 'unknown') AS activity_type,
+       {ACTIVITY_TIMESTAMP_CASE} AS "timestamp",
+       coalesce(duration_min, 0) AS duration_min, filename
+FROM pending"""
+
+INCREMENTAL_ENROLLMENT_LOAD_SQL = f"""
+WITH ledgered AS (SELECT DISTINCT filename FROM file_ledger WHERE ledger = 'enrollment'),
+stored AS (SELECT DISTINCT student_id, course_id FROM bronze_enrollments
+           WHERE filename IN (SELECT filename FROM ledgered)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY student_id, course_id
+                               ORDER BY {STAMP}, filename, enrollment_id NULLS LAST, enrollment_date NULLS LAST) AS rn
+  FROM bronze_enrollments WHERE filename NOT IN (SELECT filename FROM ledgered)
+)
+SELECT enrollment_id, student_id, course_id, {ENROLLMENT_DATE_CASE} AS enrollment_date, filename, true AS is_current
+FROM ranked r
+WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.student_id IS NOT DISTINCT FROM r.student_id
+                                                       AND s.course_id IS NOT DISTINCT FROM r.course_id)"""
