@@ -9,6 +9,7 @@ from learnlake.jobs.context import RUN_TS, Layers
 from learnlake.jobs.layers_sql import LAYERS_SQL
 from learnlake.operators.metrics import row_counts
 from learnlake.operators.cleaning import conform
+from learnlake.operators.history import scd2_merge
 from learnlake.plans import silver
 from learnlake.plans.ingest import ledger_rows
 from learnlake.schemas import SILVER_ACTIVITIES, SILVER_COURSES, SILVER_ENROLLMENTS, SILVER_STUDENTS
@@ -76,6 +77,33 @@ def load_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+
+def _apply_newest(loads: DataFrame, bronze: DataFrame, build, key: str, tracked: list[str], dated: bool,
+                  schema) -> DataFrame:
+    newest = loads.select(F.max(F.struct("_stamp", "filename", "_load_time")).alias("m")).first()["m"]
+    earlier = build(bronze.filter(F.col("filename") != F.lit(newest["filename"])))
+    source = loads.filter(F.col("filename") == F.lit(newest["filename"])).select(key, *tracked)
+    run_ts = newest["_load_time"] if dated else None
+    return conform(scd2_merge(conform(earlier, schema), source, key, tracked, run_ts), schema)
+
+
+def apply_latest_student_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student history of every load but the newest, with the newest applied as one incremental merge.
+
+    Equals the history of all loads: the one-load merge and the one-pass build agree.
+    """
+    bronze = Layers(spark, data_dir).bronze("students")
+    return _apply_newest(silver.student_loads(bronze), bronze, silver.student_history, "student_id",
+                         silver.STUDENT_TRACKED, True, SILVER_STUDENTS)
+
+
+def apply_latest_course_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Course history of every load but the newest, with the newest applied as one incremental merge."""
+    bronze = Layers(spark, data_dir).bronze("courses")
+    return _apply_newest(silver.course_loads(bronze), bronze, silver.course_history, "course_id",
+                         silver.COURSE_TRACKED, False, SILVER_COURSES)
+
+
 # Reference SQL (DuckDB) for the jobs above.
 LOAD_SILVER_STUDENTS_SQL = LAYERS_SQL + "SELECT * FROM silver_students"
 
@@ -91,3 +119,7 @@ UNION ALL SELECT 'silver_courses', count(*) FROM silver_courses
 UNION ALL SELECT 'silver_enrollments', count(*) FROM silver_enrollments
 UNION ALL SELECT 'silver_activities', count(*) FROM silver_activities
 UNION ALL SELECT 'fact_engagement_summary', count(*) FROM fact_engagement_summary"""
+
+APPLY_LATEST_STUDENT_LOAD_SQL = LOAD_SILVER_STUDENTS_SQL
+
+APPLY_LATEST_COURSE_LOAD_SQL = LOAD_SILVER_COURSES_SQL
