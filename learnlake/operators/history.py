@@ -8,8 +8,8 @@ load, because an unchanged row leaves the current version equal to that previous
 ``scd2_merge`` applies a single load to an existing table, for incremental runs; its options give
 the literal behaviour of a MERGE whose changed rows cannot reach the insert clause and whose
 comparisons use plain (NULL-blind) equality.  ``literal_versions`` replays that literal rule over
-every load, per key, with ``applyInPandas``: the rule compares against the row inserted last, not
-the previous row, so it is a per-key state machine rather than a window expression.
+every load: it compares against the row inserted last, not the previous row, so it folds each
+key's loads with a higher-order ``aggregate`` instead of a window expression.
 """
 
 from __future__ import annotations
@@ -17,10 +17,8 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType, TimestampType
 
 from learnlake.operators.cleaning import OPEN_END
 
@@ -107,50 +105,48 @@ def literal_versions(loads: DataFrame, key: str, tracked: list[str], load_order:
     A source row matches the key's current row by plain equality (a NULL key never matches and is
     inserted on every load).  A match that differs by plain inequality closes the current row and
     adds nothing; a comparison with NULL is no change.  An unmatched row is inserted as current.
+
+    The rule compares each load with the row inserted last, so it is a state machine over a key's
+    loads.  Each key's loads (at most one row per load) are folded with the ``aggregate`` higher-order
+    function, JVM-side, into one event per load (insert, close or nothing); an inserted version
+    ends at the load time of the close that follows it.
     """
-    in_schema = loads.select(key, *tracked, *load_order, load_time).schema
-    out_fields = [f for f in in_schema.fields if f.name in [key, *tracked]]
-    out_schema = StructType(out_fields + [StructField("start_date", TimestampType()),
-                                          StructField("_closed_at", TimestampType()),
-                                          StructField("_open", BooleanType())])
-
-    # The function is shipped to Python workers by value, so it refers to nothing else in this package.
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        def _missing(v) -> bool:
-            if v is None:
-                return True
-            try:
-                return bool(pd.isna(v))
-            except (TypeError, ValueError):
-                return False
-
-        pdf = pdf.sort_values(load_order, kind="stable").reset_index(drop=True)
-        rows = []
-        current = None  # index into rows of the open version
-        for rec in pdf.to_dict("records"):
-            k = rec[key]
-            new = {c: rec[c] for c in [key, *tracked]}
-            new.update(start_date=rec[load_time], _closed_at=None, _open=True)
-            if k is None or (isinstance(k, float) and pd.isna(k)):
-                rows.append(new)
-                continue
-            if current is None:
-                rows.append(new)
-                current = len(rows) - 1
-                continue
-            cur = rows[current]
-            changed = any(not _missing(cur[c]) and not _missing(rec[c]) and cur[c] != rec[c] for c in tracked)
-            if changed:
-                cur["_closed_at"] = rec[load_time]
-                cur["_open"] = False
-                current = None
-        return pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
-
-    replayed = loads.select(key, *tracked, *load_order, load_time).groupBy(key).applyInPandas(replay, out_schema)
-    return replayed.select(
-        key, *tracked, "start_date",
+    entry = F.struct(*[F.col(c) for c in load_order], *[F.col(c) for c in tracked], F.col(load_time).alias("_t"))
+    per_key = loads.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        F.array_sort(F.collect_list(entry)).alias("_loads"))
+    types = loads.select(*tracked).schema
+    no_anchor = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in types.fields])
+    start = F.struct(F.lit(False).alias("open"), no_anchor.alias("anchor"),
+                     F.array().cast("array<string>").alias("events"))
+
+    def step(acc: Column, row: Column) -> Column:
+        changed = reduce(lambda a, b: a | b,
+                         [F.coalesce(acc["anchor"][c] != row[c], F.lit(False)) for c in tracked])
+
+        def state(is_open: Column, anchor: Column, event: str) -> Column:
+            return F.struct(is_open.alias("open"), anchor.alias("anchor"),
+                            F.array_append(acc["events"], F.lit(event)).alias("events"))
+
+        inserted = F.struct(*[row[c].alias(c) for c in tracked])
+        return (F.when(~acc["open"], state(F.lit(True), inserted, "insert"))
+                .when(changed, state(F.lit(False), acc["anchor"], "close"))
+                .otherwise(state(acc["open"], acc["anchor"], "none")))
+
+    events = F.aggregate("_loads", start, step)["events"]
+    steps = per_key.select(key, F.posexplode(F.arrays_zip(F.col("_loads").alias("r"), events.alias("e")))
+                           .alias("pos", "z"))
+    steps = steps.filter(F.col("z.e") != "none").select(key, "pos", F.col("z.e").alias("event"),
+                                                        F.col("z.r").alias("r"))
+    by_key = Window.partitionBy(key).orderBy("pos")
+    steps = steps.select("*", F.lead(F.col("r._t")).over(by_key).alias("_closed_at"))
+    versions = steps.filter(F.col("event") == "insert").select(
+        key, *[F.col("r")[c].alias(c) for c in tracked], F.col("r._t").alias("start_date"),
         F.coalesce(F.col("_closed_at"), F.lit(OPEN_END).cast("timestamp")).alias("end_date"),
-        F.col("_open").alias("is_current"))
+        F.col("_closed_at").isNull().alias("is_current"))
+    null_keys = loads.filter(F.col(key).isNull()).select(
+        key, *tracked, F.col(load_time).alias("start_date"), F.lit(OPEN_END).cast("timestamp").alias("end_date"),
+        F.lit(True).alias("is_current"))
+    return versions.unionByName(null_keys)
 
 
 def upsert_leaderboard(target: DataFrame, fact: DataFrame) -> DataFrame:
