@@ -10,10 +10,10 @@ from learnlake.jobs.layers_sql import ACTIVITY_TIMESTAMP_CASE, ENROLLMENT_DATE_C
 from learnlake.operators.cleaning import conform
 from learnlake.plans import gold, ingest, silver
 from learnlake.plans.routing import route_plan
-from learnlake.schemas import SILVER_ACTIVITIES, SILVER_COURSES, SILVER_ENROLLMENTS, SILVER_STUDENTS
+from learnlake.schemas import SILVER_ACTIVITIES, SILVER_ENROLLMENTS
 from learnlake.session import new_run_dir
 from learnlake.sources.csv import read_quoted_csv, write_quoted_csv
-from learnlake.sources.tables import folder_exists, initial_load, publish_tables, read_folder, write_batch
+from learnlake.sources.tables import folder_exists, publish_tables, read_folder, write_batch
 
 
 def csv_sizes(bronze: DataFrame, columns: list[str]) -> DataFrame:
@@ -99,19 +99,18 @@ def export_quoted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_silver(spark: SparkSession, g: Layers, root: str) -> dict[str, DataFrame]:
-    """Load the four silver tables with their ledgers; a repeat run leaves them unchanged."""
-    students_path, courses_path = f"{root}/silver/students", f"{root}/silver/courses"
-    # The histories are the result of applying every load in order, so a run with no new file
-    # computes the same rows; the table is written whole only when it does not exist yet.
-    initial_load(conform(g.silver_students, SILVER_STUDENTS), students_path)
-    initial_load(conform(g.silver_courses, SILVER_COURSES), courses_path)
+    """Load the four silver tables with their ledgers; a run with no new file changes nothing."""
+    students = ingest.run_dimension_increment(spark, g.bronze("students"), f"{root}/silver/students",
+                                              f"{root}/ledger/students", "student", RUN_TS)
+    courses = ingest.run_dimension_increment(spark, g.bronze("courses"), f"{root}/silver/courses",
+                                             f"{root}/ledger/courses", "course", RUN_TS)
     ingest.run_enrollment_increment(spark, g.bronze("enrollments"), f"{root}/silver/enrollments",
                                     f"{root}/ledger/enrollments", RUN_TS)
     ingest.run_activity_increment(spark, g.bronze("activities"), f"{root}/silver/activities",
                                   f"{root}/ledger/activities", RUN_TS)
     return {
-        "students": read_folder(spark, students_path),
-        "courses": read_folder(spark, courses_path),
+        "students": students,
+        "courses": courses,
         "enrollments": read_folder(spark, f"{root}/silver/enrollments").drop("batch_id"),
         "activities": read_folder(spark, f"{root}/silver/activities").drop("batch_id"),
     }
@@ -148,7 +147,8 @@ def refresh_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fingerprint(spark: SparkSession, root: str) -> dict[str, int]:
     out = {}
     for part in ["silver/students", "silver/courses", "silver/enrollments", "silver/activities",
-                 "ledger/enrollments", "ledger/activities", "gold/fact_engagement_summary"]:
+                 "ledger/students", "ledger/courses", "ledger/enrollments", "ledger/activities",
+                 "gold/fact_engagement_summary"]:
         path = f"{root}/{part}"
         out[part] = read_folder(spark, path).count() if folder_exists(spark, path) else -1
     return out

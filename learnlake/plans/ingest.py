@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
 
+from learnlake.operators.history import extend_history, versions_from_loads
 from learnlake.operators.joins import new_files, rows_of_files
 from learnlake.plans import silver
-from learnlake.schemas import LEDGER, SILVER_ACTIVITIES, SILVER_ENROLLMENTS
+from learnlake.schemas import LEDGER, SILVER_ACTIVITIES, SILVER_COURSES, SILVER_ENROLLMENTS, SILVER_STUDENTS
 from learnlake.sources.tables import folder_exists, read_folder, write_batch
 
 # Bronze folder of each ledger's files.
-LEDGER_FOLDERS = {"learning": "bronze/learning/", "enrollment": "bronze/enrollment/"}
+LEDGER_FOLDERS = {"learning": "bronze/learning/", "enrollment": "bronze/enrollment/", "student": "bronze/students/",
+                  "course": "bronze/courses/"}
 
 
 def ledger_names(ledger: DataFrame, name: str) -> DataFrame:
@@ -134,3 +136,44 @@ def run_enrollment_increment(spark, bronze: DataFrame, table_path: str, ledger_p
     entries = ledger_rows(stored, pending, "enrollment", run_ts, sizes).withColumn("batch_id", F.lit(batch_id))
     write_batch(entries.coalesce(1), ledger_path)
     return stored
+
+
+def latest_snapshot(spark, table_path: str) -> DataFrame | None:
+    """The newest state of a snapshot table (one ``batch_id`` partition per applied run)."""
+    if not folder_exists(spark, table_path):
+        return None
+    table = read_folder(spark, table_path)
+    last = table.agg(F.max("batch_id")).first()[0]
+    return None if last is None else table.filter(F.col("batch_id") == last).drop("batch_id")
+
+
+def run_dimension_increment(spark, bronze: DataFrame, table_path: str, ledger_path: str, ledger: str,
+                            run_ts: dt.datetime) -> DataFrame | None:
+    """Apply the dimension loads not yet ledgered, in load order, in one pass; returns the new state.
+
+    ``ledger`` is ``student`` or ``course``.  The next state is written whole as the next
+    ``batch_id`` snapshot (the table is never overwritten while it is read), then the applied files
+    are ledgered with the rows each load contributed.  With no pending file nothing is written.
+    """
+    batch_id, seen, _ = _batch_state(spark, table_path, ledger_path)
+    seen = seen if seen is not None else _empty_ledger(spark)
+    pending = pending_files(bronze, seen, ledger)
+    if pending.isEmpty():
+        return latest_snapshot(spark, table_path)
+    rows = rows_of_files(bronze, pending)
+    if ledger == "student":
+        loads, key, tracked, load_time = silver.student_loads(rows), "student_id", silver.STUDENT_TRACKED, "_load_time"
+        schema = SILVER_STUDENTS
+    else:
+        loads, key, tracked, load_time = silver.course_loads(rows), "course_id", silver.COURSE_TRACKED, None
+        schema = SILVER_COURSES
+    existing = latest_snapshot(spark, table_path)
+    if existing is None:
+        state = versions_from_loads(loads, key, tracked, silver.LOAD_ORDER, load_time)
+    else:
+        state = extend_history(existing, loads, key, tracked, silver.LOAD_ORDER, load_time)
+    state = state.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    write_batch(state.withColumn("batch_id", F.lit(batch_id)), table_path)
+    entries = ledger_rows(loads, pending, ledger, run_ts).withColumn("batch_id", F.lit(batch_id))
+    write_batch(entries.coalesce(1), ledger_path)
+    return latest_snapshot(spark, table_path)

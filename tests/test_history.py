@@ -128,3 +128,18 @@ def test_versions_from_loads_generic(spark):
     out = sorted((r["k"], r["v"], r["is_current"]) for r in
                  versions_from_loads(loads, "k", ["v"], ["seq"]).collect() if r["k"] is not None)
     assert out == [(1, "a", False), (1, "b", True)]
+
+
+def test_extending_history_with_new_loads_equals_building_it_whole(spark):
+    from learnlake.operators.history import extend_history
+
+    bronze = _bronze(spark)
+    first = bronze.filter(F.col("filename") == "students_20240101000000.csv")
+    rest = silver.student_loads(bronze).filter(F.col("filename") != "students_20240101000000.csv")
+    extended = extend_history(silver.student_history(first), rest, "student_id", TRACKED, ["_stamp", "filename"],
+                              "_load_time")
+    assert _rows(extended) == _rows(silver.student_history(bronze))
+    # Nothing new: the table stays as it is.
+    unchanged = extend_history(silver.student_history(bronze), rest.limit(0), "student_id", TRACKED,
+                               ["_stamp", "filename"], "_load_time")
+    assert _rows(unchanged) == _rows(silver.student_history(bronze))

@@ -86,3 +86,25 @@ def test_pending_files_ignore_ledgered_names_missing_from_bronze(spark):
     assert [r["filename"] for r in ingest.pending_files(bronze, ledger, "learning").collect()] == \
         ["b_20240102000000.csv"]
     assert ingest.pending_rows(bronze, ledger, "learning").count() == 1
+
+
+def test_dimension_increments_apply_new_loads_once(spark):
+    from learnlake.plans.ingest import run_dimension_increment
+
+    root = tempfile.mkdtemp(prefix="dim-")
+    schema = "student_id bigint, name string, email string, signup_date string, location string, filename string"
+    # Made-up student drops in two loads.
+    first = spark.createDataFrame([(1, "Ada", "a@x", "2024-01-02", "Oslo", "s_20240101000000.csv"),
+                                   (2, "Bo", "b@x", None, "Lima", "s_20240101000000.csv")], schema)
+    second = spark.createDataFrame([(1, "Ada", "a@x", "2024-01-02", "Bergen", "s_20240201000000.csv"),
+                                    (3, "Cy", None, None, "Pune", "s_20240201000000.csv")], schema)
+    run_dimension_increment(spark, first, f"{root}/t", f"{root}/l", "student", RUN)
+    both = first.unionByName(second)
+    state = run_dimension_increment(spark, both, f"{root}/t", f"{root}/l", "student", RUN)
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    assert rows(state) == rows(silver.student_history(both).select(*state.columns))
+    again = run_dimension_increment(spark, both, f"{root}/t", f"{root}/l", "student", RUN)
+    assert rows(again) == rows(state)
+    assert read_folder(spark, f"{root}/l").count() == 2
