@@ -66,6 +66,7 @@ def test_days_since_uses_utc_dates(spark):
 
 
 def test_routing_rules(spark):
+    # File names made up for the test.
     names = {"student_learning.csv": "learning", "student_enrollments.csv": "student",
              "course_enroll.csv": "course", "enrollments.csv": "enrollment", "notes.csv": "trash",
              "Students.csv": "trash", "LEARNING_a.CSV": "trash", "a_learning.csv.tmp": "learning"}

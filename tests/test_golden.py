@@ -12,6 +12,7 @@ T = dt.datetime
 
 @pytest.fixture(scope="module")
 def model(spark):
+    # Students, courses, enrollments and activity made up for the test; all rows current.
     students = spark.createDataFrame(
         [(1, "Ada", "a@x", None, "Oslo", True), (2, "Ada", "b@x", None, "Oslo", True),
          (3, "Bo", "c@x", None, "Lima", True), (4, "Cy", "d@x", None, "Pune", True)],

@@ -19,6 +19,7 @@ def _acts(spark, rows):
 
 
 def _load1(spark):
+    # Activity rows made up for the test: a repeat within a file, NULL key, type and timestamp.
     return _acts(spark, [
         (1, 1, 10, "video", "2024-01-01 10:00:00", 5, "a_20240101000000.csv"),
         (2, 1, 10, "video", "2024-01-01 10:00:00", 5, "a_20240101000000.csv"),
