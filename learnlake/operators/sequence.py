@@ -5,7 +5,7 @@ range-partitioned on the ordering, numbered by position inside each partition, a
 row count of all earlier partitions.  The partitioned rows are checkpointed to reliable storage
 first so that the counts and the positions come from the same materialised partitioning even when
 executors are lost.  The table of per-partition counts has one row per partition, so broadcasting
-it is bounded by the partition count.
+it is bounded by the partition count, which follows the input size (about 256 MB per partition).
 """
 
 from __future__ import annotations
@@ -16,6 +16,20 @@ from pyspark.sql import functions as F
 from learnlake.session import checkpoint_dir
 
 
+# Bytes of input per range partition when the partition count is derived from the plan's size.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partitions for ``df``: Catalyst's size estimate over ``target_bytes``, at least the shuffle setting."""
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # no estimate available
+        return floor
+    return max(floor, -(-size // target_bytes))
+
+
 def assign_sequence(df: DataFrame, order: list[Column], id_col: str = "log_id",
                     start_after: int = 0, num_partitions: int | None = None) -> DataFrame:
     """Replace ``id_col`` with ids ``start_after + 1 ..`` without gaps, ascending by ``order``.
@@ -25,7 +39,7 @@ def assign_sequence(df: DataFrame, order: list[Column], id_col: str = "log_id",
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or range_partitions(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     positioned = ranged.select(
         "*",

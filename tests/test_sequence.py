@@ -33,3 +33,11 @@ def test_ids_continue_after_stored_maximum(spark):
 def test_empty_input(spark):
     df = _frame(spark, 0)
     assert assign_sequence(df, [F.col("c")], "log_id").count() == 0
+
+
+def test_partition_count_follows_input_size(spark):
+    from learnlake.operators.sequence import range_partitions
+
+    small = _frame(spark, 10)
+    assert range_partitions(small) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert range_partitions(small, target_bytes=1) > 10
