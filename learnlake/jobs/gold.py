@@ -99,7 +99,7 @@ def activity_since_launch(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     return joins.activity_since_launch(
         layers.silver_activities.select("log_id", "student_id", "course_id", "timestamp", "duration_min"),
-        layers.dim_course)
+        layers.dim_course.select("course_id", "launch_date"))
 
 
 def time_per_student(spark: SparkSession, data_dir: str) -> DataFrame:

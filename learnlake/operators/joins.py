@@ -30,10 +30,11 @@ def enrich_activity(df: DataFrame, students: DataFrame, courses: DataFrame) -> D
 def activity_since_launch(activities: DataFrame, courses: DataFrame) -> DataFrame:
     """Activity joined to its course where the timestamp is at or after launch (00:00 UTC).
 
-    NULL timestamps, launch dates or course ids drop the row.  The theta part compares epoch
-    seconds, so it does not depend on the session time zone.
+    Every column of ``courses`` but its key is added.  NULL timestamps, launch dates or course ids
+    drop the row.  The theta part compares epoch seconds, so it does not depend on the session
+    time zone.
     """
-    c = courses.select(F.col("course_id").alias("_cid"), "launch_date")
+    c = courses.withColumnRenamed("course_id", "_cid")
     cond = (activities["course_id"] == c["_cid"]) & (
         F.unix_seconds(activities["timestamp"]) >= F.unix_date(c["launch_date"]).cast("long") * 86400)
     return activities.join(c, cond, "inner").drop("_cid")

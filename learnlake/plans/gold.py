@@ -61,14 +61,18 @@ def fact_engagement_summary(activities: DataFrame, enrollments: DataFrame, as_of
 
 def fact_engagement_completion(activities: DataFrame, enrollments: DataFrame, students: DataFrame,
                                courses: DataFrame, as_of: dt.date) -> DataFrame:
-    """View-layer engagement: known students and courses, activity since launch, completion status."""
+    """View-layer engagement: known students and courses, activity since launch, completion status.
+
+    The course dimension is joined once; its name and length ride along in the per-pair aggregate
+    (they depend on the course id alone).
+    """
     launched = activity_since_launch(
         activities.select("student_id", "course_id", "timestamp", "duration_min"),
-        courses.select("course_id", "launch_date"))
-    per_pair = launched.filter(F.col("student_id").isNotNull()).groupBy(*PAIR).agg(*engagement_measures())
+        courses.select("course_id", "launch_date", "course_name", "course_duration"))
+    per_pair = launched.filter(F.col("student_id").isNotNull()) \
+        .groupBy(*PAIR, "course_name", "course_duration").agg(*engagement_measures())
     enrolled = per_pair.join(enrolled_pairs(enrollments), PAIR, "left_semi")
-    named = enrolled.join(students.select("student_id", "name"), "student_id", "inner") \
-        .join(courses.select("course_id", "course_name", "course_duration"), "course_id", "inner")
+    named = enrolled.join(students.select("student_id", "name"), "student_id", "inner")
     out = with_inactivity(named, as_of)
     return out.select(
         "student_id", "course_id", "name", "course_name",
@@ -82,11 +86,10 @@ def completion_status(activities: DataFrame, enrollments: DataFrame, courses: Da
     """Minutes since launch per enrolled pair against the course length."""
     launched = activity_since_launch(
         activities.select("student_id", "course_id", "timestamp", "duration_min"),
-        courses.select("course_id", "launch_date"))
-    per_pair = launched.filter(F.col("student_id").isNotNull()).groupBy(*PAIR).agg(
+        courses.select("course_id", "launch_date", "course_duration"))
+    per_pair = launched.filter(F.col("student_id").isNotNull()).groupBy(*PAIR, "course_duration").agg(
         F.sum("duration_min").cast("long").alias("total_time_spent"))
-    enrolled = per_pair.join(enrolled_pairs(enrollments), PAIR, "left_semi") \
-        .join(courses.select("course_id", "course_duration"), "course_id", "inner")
+    enrolled = per_pair.join(enrolled_pairs(enrollments), PAIR, "left_semi")
     return enrolled.select("student_id", "course_id", "total_time_spent", "course_duration",
                            completion_of(F.col("total_time_spent"), F.col("course_duration"))
                            .alias("completion_status"))
