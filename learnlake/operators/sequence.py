@@ -18,6 +18,8 @@ from learnlake.session import checkpoint_dir
 
 # Bytes of input per range partition when the partition count is derived from the plan's size.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Upper bound on range partitions (and so on the rows of the broadcast offset table).
+MAX_RANGE_PARTITIONS = 200_000
 
 
 def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
@@ -27,7 +29,10 @@ def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES)
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:  # no estimate available
         return floor
-    return max(floor, -(-size // target_bytes))
+    if size >= 2 ** 62:
+        # Spark's stand-in for an unknown size.
+        return floor
+    return int(min(MAX_RANGE_PARTITIONS, max(floor, -(-size // target_bytes))))
 
 
 def assign_sequence(df: DataFrame, order: list[Column], id_col: str = "log_id",
