@@ -66,9 +66,25 @@ def parse_iso_date(col: Column | str) -> Column:
 
 
 def parse_timestamp(col: Column | str, formats: list[tuple[str, str]]) -> Column:
-    """TIMESTAMP (an instant read in the session zone, UTC) from text by the first matching rule."""
+    """TIMESTAMP from text by the first matching rule; the wall-clock text is read as UTC.
+
+    An explicit ``+0000`` offset is parsed with the text, so the instant does not depend on the
+    session time zone.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return _first_match(c, formats, lambda x, fmt: F.try_to_timestamp(x, F.lit(fmt)))
+    return _first_match(c, formats, lambda x, fmt: utc_instant(x, fmt))
+
+
+def utc_instant(text: Column, fmt: str) -> Column:
+    """The instant a wall-clock text in ``fmt`` names in UTC; NULL when it does not parse."""
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z"))
+
+
+def utc_timestamp(value: dt.datetime) -> Column:
+    """A timestamp literal; a naive value is taken as UTC, whatever the session or machine zone."""
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast("timestamp")
 
 
 def utc_date(ts: Column | str) -> Column:

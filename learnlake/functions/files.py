@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from learnlake.functions.dates import utc_instant
+
 # Routing rules in priority order: (substring searched in the file name, bronze folder).
 ROUTING_RULES = [
     ("learning", "learning"),
@@ -60,4 +62,4 @@ def load_stamp(col: Column | str) -> Column:
 
 def load_time(col: Column | str) -> Column:
     """The landing time encoded in a bronze file name, as a UTC timestamp."""
-    return F.try_to_timestamp(F.nullif(load_stamp(col), F.lit("")), F.lit(STAMP_FORMAT))
+    return utc_instant(F.nullif(load_stamp(col), F.lit("")), STAMP_FORMAT)

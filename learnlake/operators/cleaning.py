@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Timestamp that marks an open validity range.
-OPEN_END = dt.datetime(9999, 12, 31, 0, 0, 0)
+from learnlake.functions.dates import utc_timestamp
+
+# Timestamp that marks an open validity range (UTC).
+OPEN_END = dt.datetime(9999, 12, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 # Defaults of activity fields left empty by the source.
 ACTIVITY_DEFAULTS = {"duration_min": 0, "activity_type": "unknown"}
@@ -54,11 +56,16 @@ def stamp_validity(df: DataFrame, run_ts: dt.datetime | Column | None = None, da
     """Mark rows current; dated tables also get ``start_date`` = run time and an open ``end_date``."""
     out = df.withColumn("is_current", F.lit(True))
     if dated:
-        start = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp")
-        out = out.withColumns({"start_date": start, "end_date": F.lit(OPEN_END).cast("timestamp")})
+        start = run_ts if isinstance(run_ts, Column) else utc_timestamp(run_ts)
+        out = out.withColumns({"start_date": start, "end_date": open_end()})
     return out
 
 
+def open_end() -> Column:
+    """End date of a version that is still open."""
+    return utc_timestamp(OPEN_END)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Give a frame the column order and types of a declared table."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

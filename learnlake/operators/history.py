@@ -20,7 +20,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnlake.operators.cleaning import OPEN_END
+from learnlake.functions.dates import utc_timestamp
+from learnlake.operators.cleaning import open_end
 
 
 def _differs(left: str, right: str, tracked: list[str], null_safe: bool) -> Column:
@@ -51,7 +52,7 @@ def versions_from_loads(loads: DataFrame, key: str, tracked: list[str], load_ord
     cols = [F.col(key), *[F.col(c) for c in tracked]]
     if load_time:
         cols += [F.col(load_time).alias("start_date"),
-                 F.coalesce(F.col("_next"), F.lit(OPEN_END).cast("timestamp")).alias("end_date")]
+                 F.coalesce(F.col("_next"), open_end()).alias("end_date")]
     cols.append(F.col("_has_next").isNull().alias("is_current"))
     return out.select(*cols)
 
@@ -89,7 +90,7 @@ def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: list[str
     """
     dated = "start_date" in target.columns
     cols = target.columns
-    run_lit = F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
+    run_lit = utc_timestamp(run_ts) if run_ts is not None else F.current_timestamp()
     current = target.filter(F.col("is_current"))
     history = target.filter(~F.coalesce(F.col("is_current"), F.lit(False)))
     src = source.select(key, *tracked).withColumn("_present", F.lit(True))
@@ -115,7 +116,7 @@ def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: list[str
     inserts = flagged.filter(insert).select(*[F.col(f"s.{c}") for c in [key, *tracked]]) \
         .withColumn("is_current", F.lit(True))
     if dated:
-        inserts = inserts.withColumns({"start_date": run_lit, "end_date": F.lit(OPEN_END).cast("timestamp")})
+        inserts = inserts.withColumns({"start_date": run_lit, "end_date": open_end()})
     return history.select(*cols).unionByName(touched).unionByName(inserts.select(*cols))
 
 
@@ -162,10 +163,10 @@ def literal_versions(loads: DataFrame, key: str, tracked: list[str], load_order:
     steps = steps.select("*", F.lead(F.col("r._t")).over(by_key).alias("_closed_at"))
     versions = steps.filter(F.col("event") == "insert").select(
         key, *[F.col("r")[c].alias(c) for c in tracked], F.col("r._t").alias("start_date"),
-        F.coalesce(F.col("_closed_at"), F.lit(OPEN_END).cast("timestamp")).alias("end_date"),
+        F.coalesce(F.col("_closed_at"), open_end()).alias("end_date"),
         F.col("_closed_at").isNull().alias("is_current"))
     null_keys = loads.filter(F.col(key).isNull()).select(
-        key, *tracked, F.col(load_time).alias("start_date"), F.lit(OPEN_END).cast("timestamp").alias("end_date"),
+        key, *tracked, F.col(load_time).alias("start_date"), open_end().alias("end_date"),
         F.lit(True).alias("is_current"))
     return versions.unionByName(null_keys)
 

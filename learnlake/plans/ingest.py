@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
 
+from learnlake.functions.dates import utc_timestamp
 from learnlake.operators.history import extend_history, versions_from_loads
 from learnlake.operators.joins import new_files, rows_of_files
 from learnlake.plans import silver
@@ -70,7 +71,7 @@ def ledger_rows(stored: DataFrame, files: DataFrame, ledger: str, run_ts: dt.dat
     return out.select(
         "filename",
         F.concat(F.lit(LEDGER_FOLDERS.get(ledger, "")), F.col("filename")).alias("input_file"),
-        F.lit(run_ts).cast("timestamp").alias("processed_at"),
+        utc_timestamp(run_ts).alias("processed_at"),
         F.col("file_size").cast("long").alias("file_size"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("records_processed"),
         F.lit(ledger).alias("ledger"),

@@ -10,10 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds committed data.
+
+    A write that failed leaves only hidden entries (``_temporary``, ``.spark-staging-…``), so a
+    folder counts only when it has a visible file or partition folder.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
 def read_folder(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:

@@ -86,3 +86,20 @@ def test_stamp_and_basename(spark):
     df = spark.createDataFrame([("bronze/learning/a_20240101000000.csv",), ("plain.csv",)], "p string")
     got = df.select(path_basename("p").alias("b"), load_stamp(path_basename("p")).alias("s")).collect()
     assert [(r["b"], r["s"]) for r in got] == [("a_20240101000000.csv", "20240101000000"), ("plain.csv", "")]
+
+
+def test_instants_do_not_depend_on_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from learnlake.functions.files import load_time
+
+    df = spark.createDataFrame([("3-4-2024 09:05:07", "a_20240403090507.csv")], "s string, f string")
+    expected = int(T(2024, 4, 3, 9, 5, 7, tzinfo=dt.timezone.utc).timestamp())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = df.select(F.unix_seconds(parse_timestamp("s", ACTIVITY_TIMESTAMP_FORMATS)).alias("p"),
+                        F.unix_seconds(load_time("f")).alias("l")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["p"] == expected and row["l"] == expected

@@ -109,3 +109,16 @@ def test_dimension_increments_apply_new_loads_once(spark):
     again = run_dimension_increment(spark, both, f"{root}/t", f"{root}/l", "student", RUN)
     assert rows(again) == rows(state)
     assert read_folder(spark, f"{root}/l").count() == 2
+
+
+def test_a_failed_write_does_not_count_as_a_table(spark):
+    import os
+
+    from learnlake.sources.tables import folder_exists, initial_load
+
+    root = tempfile.mkdtemp(prefix="partial-")
+    os.makedirs(os.path.join(root, "t", "_temporary", "0"))
+    assert not folder_exists(spark, f"{root}/t")
+    assert initial_load(spark.range(3), f"{root}/t")
+    assert folder_exists(spark, f"{root}/t") and spark.read.parquet(f"{root}/t").count() == 3
+    assert not initial_load(spark.range(5), f"{root}/t")
