@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlake.functions.files import load_stamp
 from learnlake.jobs.context import Layers
 from learnlake.jobs.layers_sql import LAYERS_SQL
 from learnlake.operators import joins, metrics
@@ -169,15 +170,16 @@ def publish_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_lake_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored activity as one variant value per row, read back through the typed activity view.
 
-    The silver rows are written in two appends; the view is refreshed after the second so the new
-    files become visible.
+    The silver rows are written in two appends, the earliest-landed file first and every later file
+    second; the view is refreshed after the second so the new files become visible.
     """
     rows = Layers(spark, data_dir).silver_activities
     path = new_run_dir(spark, "lake_activities")
-    first = F.col("log_id") % 2 == 0
+    first_stamp = rows.select(F.min(load_stamp("filename"))).scalar()
+    first = load_stamp("filename") == first_stamp
     append_evolving(rows.filter(first), path)
     external_table(spark, path).count()
-    append_evolving(rows.filter(~first | F.col("log_id").isNull()), path)
+    append_evolving(rows.filter(~first), path)
     refresh(spark, path)
     return typed_view(external_table(spark, path))
 

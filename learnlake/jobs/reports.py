@@ -150,7 +150,7 @@ def _register(g: Layers) -> None:
 def report_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the report table functions and call each from SQL; returns the instructor leaderboard.
 
-    The other three calls are checked to run: a student profile, an instructor profile and the
+    The other three calls run in full as a check: a student profile, an instructor profile and the
     student leaderboard, each through a bound argument where it takes one.
     """
     g = Layers(spark, data_dir)
@@ -159,7 +159,7 @@ def report_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     for query, params in [("SELECT * FROM get_student_profile(:sid)", {"sid": HISTORY_STUDENT}),
                           ("SELECT * FROM get_instructor_profile(:name)", {"name": REPORT_INSTRUCTOR}),
                           ("SELECT * FROM get_top_students()", {})]:
-        report_sql(spark, query, **params).limit(1).collect()
+        report_sql(spark, query, **params).count()
     return report_sql(spark, "SELECT * FROM get_instructor_leaderboard()")
 
 

@@ -10,10 +10,6 @@ import os
 
 import duckdb
 
-TABLES = ["bronze_students", "bronze_courses", "bronze_enrollments", "bronze_activities", "landing_files",
-          "file_ledger", "leaderboard"]
-
-
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
