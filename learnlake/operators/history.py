@@ -46,15 +46,13 @@ def versions_from_loads(loads: DataFrame, key: str, tracked: list[str], load_ord
     changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(prev[c]) for c in tracked])
     keep_cols = [key, *tracked, *load_order] + ([load_time] if load_time else [])
     opened = loads.select(*keep_cols, (first | changed).alias("_opens")).filter("_opens")
-    nxt = F.lead(F.col(load_time) if load_time else F.lit(1)).over(Window.partitionBy(key).orderBy(*load_order))
-    out = opened.select(*keep_cols, nxt.alias("_next"), F.lead(F.lit(True)).over(
-        Window.partitionBy(key).orderBy(*load_order)).alias("_has_next"))
+    # Among the opened versions, the next one (if any) closes this one at its load time.
     cols = [F.col(key), *[F.col(c) for c in tracked]]
     if load_time:
         cols += [F.col(load_time).alias("start_date"),
-                 F.coalesce(F.col("_next"), open_end()).alias("end_date")]
-    cols.append(F.col("_has_next").isNull().alias("is_current"))
-    return out.select(*cols)
+                 F.coalesce(F.lead(load_time).over(by_key), open_end()).alias("end_date")]
+    cols.append(F.lead(F.lit(True)).over(by_key).isNull().alias("is_current"))
+    return opened.select(*cols)
 
 
 def extend_history(existing: DataFrame, loads: DataFrame, key: str, tracked: list[str], load_order: list[str],
