@@ -32,6 +32,24 @@ RAW_SCHEMAS = {
     "activities": RAW_ACTIVITIES,
 }
 
+def _with_filename(schema: StructType) -> StructType:
+    return StructType(schema.fields + [StructField("filename", StringType(), True)])
+
+
+# Delivered tables: each bronze row carries the stamped name of its bronze file.
+DELIVERED_SCHEMAS = {
+    "bronze_students": _with_filename(RAW_STUDENTS),
+    "bronze_courses": _with_filename(RAW_COURSES),
+    "bronze_enrollments": _with_filename(RAW_ENROLLMENTS),
+    "bronze_activities": _with_filename(RAW_ACTIVITIES),
+    "landing_files": _schema(("file_path", StringType()), ("file_name", StringType()), ("file_size", LongType()),
+                             ("modified_at", TimestampType())),
+    "file_ledger": _schema(("filename", StringType()), ("input_file", StringType()),
+                           ("processed_at", TimestampType()), ("file_size", LongType()),
+                           ("records_processed", LongType()), ("ledger", StringType())),
+    "leaderboard": _schema(("student_id", LongType()), ("total_watch_time", DoubleType())),
+}
+
 # Silver tables.
 SILVER_STUDENTS = _schema(("student_id", LongType()), ("name", StringType()), ("email", StringType()),
                           ("signup_date", DateType()), ("location", StringType()),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from learnlake.schemas import DELIVERED_SCHEMAS
+
 BRONZE_TABLES = {
     "students": "bronze_students",
     "courses": "bronze_courses",
@@ -13,8 +15,11 @@ BRONZE_TABLES = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A Parquet table ``<data_dir>/<name>.parquet``, under its declared schema when it has one."""
+    reader = spark.read
+    if name in DELIVERED_SCHEMAS:
+        reader = reader.schema(DELIVERED_SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_bronze(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
