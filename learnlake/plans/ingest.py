@@ -36,9 +36,14 @@ def bronze_files(bronze: DataFrame) -> DataFrame:
     return bronze.select("filename").distinct()
 
 
-def pending_files(bronze: DataFrame, ledger: DataFrame, name: str) -> DataFrame:
-    """Files present in bronze and missing from the ledger."""
-    return new_files(bronze_files(bronze), ledger_names(ledger, name))
+def pending_files(bronze: DataFrame, ledger: DataFrame, name: str, files: DataFrame | None = None) -> DataFrame:
+    """Files present in bronze and missing from the ledger.
+
+    ``files`` (a manifest with ``filename``) lists the bronze files when they are known from storage,
+    so files that hold no rows, such as a header-only CSV, are pending too.
+    """
+    listed = files.select("filename").distinct() if files is not None else bronze_files(bronze)
+    return new_files(listed, ledger_names(ledger, name))
 
 
 def ledgered_files(bronze: DataFrame, ledger: DataFrame, name: str) -> DataFrame:
@@ -96,17 +101,18 @@ def _empty_ledger(spark) -> DataFrame:
 
 
 def run_activity_increment(spark, bronze: DataFrame, table_path: str, ledger_path: str, run_ts: dt.datetime,
-                           sizes: DataFrame | None = None) -> DataFrame:
+                           sizes: DataFrame | None = None, files: DataFrame | None = None) -> DataFrame:
     """One incremental activity run; returns the rows it stored (none when no file is new).
 
-    Pending files are bronze files missing from the ledger.  Their rows are deduplicated within
+    Pending files are bronze files (or, with ``files``, the listed files) missing from the ledger;
+    listed files without rows are ledgered with 0 records.  Their rows are deduplicated within
     files, numbered after the largest id of earlier batches, cleaned, and written as the next
     ``batch_id`` partition; then the ledger gets one row per pending file in the same batch.  A
     retry after a failure between the two writes recomputes the same batch id, ids and rows.
     """
     batch_id, ledger, table = _batch_state(spark, table_path, ledger_path)
     ledger = ledger if ledger is not None else _empty_ledger(spark)
-    pending = pending_files(bronze, ledger, "learning")
+    pending = pending_files(bronze, ledger, "learning", files)
     if pending.isEmpty():
         return spark.createDataFrame([], SILVER_ACTIVITIES)
     start_after = 0
@@ -121,11 +127,11 @@ def run_activity_increment(spark, bronze: DataFrame, table_path: str, ledger_pat
 
 
 def run_enrollment_increment(spark, bronze: DataFrame, table_path: str, ledger_path: str, run_ts: dt.datetime,
-                             sizes: DataFrame | None = None) -> DataFrame:
+                             sizes: DataFrame | None = None, files: DataFrame | None = None) -> DataFrame:
     """One incremental enrollment run: pending files, pairs already stored skipped, then the ledger."""
     batch_id, ledger, table = _batch_state(spark, table_path, ledger_path)
     ledger = ledger if ledger is not None else _empty_ledger(spark)
-    pending = pending_files(bronze, ledger, "enrollment")
+    pending = pending_files(bronze, ledger, "enrollment", files)
     if pending.isEmpty():
         return spark.createDataFrame([], SILVER_ENROLLMENTS)
     stored_pairs = None

@@ -122,3 +122,29 @@ def test_a_failed_write_does_not_count_as_a_table(spark):
     assert initial_load(spark.range(3), f"{root}/t")
     assert folder_exists(spark, f"{root}/t") and spark.read.parquet(f"{root}/t").count() == 3
     assert not initial_load(spark.range(5), f"{root}/t")
+
+
+def test_listed_files_without_rows_are_ledgered_with_zero_records(spark):
+    import os
+
+    from learnlake.schemas import RAW_ACTIVITIES
+    from learnlake.sources.csv import read_csv, with_file_lineage
+    from learnlake.sources.manifest import file_manifest
+
+    root = tempfile.mkdtemp(prefix="csv-")
+    folder = os.path.join(root, "learning")
+    os.makedirs(folder)
+    header = "log_id,student_id,course_id,activity_type,timestamp,duration_min\n"
+    # Made-up activity drops: one header-only file and one with two repeated rows.
+    with open(os.path.join(folder, "h_20240101000000.csv"), "w") as fh:
+        fh.write(header)
+    body = header + "1,1,10,video,2024-01-02 10:00:00,5\n2,1,10,video,2024-01-02 10:00:00,5\n"
+    with open(os.path.join(folder, "r_20240102000000.csv"), "w") as fh:
+        fh.write(body)
+    manifest = file_manifest(spark, f"file://{folder}", glob="*.csv")
+    rows = with_file_lineage(read_csv(spark, f"file://{folder}", RAW_ACTIVITIES))
+    stored = ingest.run_activity_increment(spark, rows, f"{root}/t", f"{root}/l", RUN,
+                                           sizes=manifest, files=manifest)
+    assert stored.count() == 1
+    ledger = {r["filename"]: (r["records_processed"], r["file_size"]) for r in read_folder(spark, f"{root}/l").collect()}
+    assert ledger == {"h_20240101000000.csv": (0, len(header)), "r_20240102000000.csv": (1, len(body))}
