@@ -104,37 +104,45 @@ def activity_since_launch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total minutes per student over enrolled activity."""
     return metrics.time_per_student(_enriched(Layers(spark, data_dir), with_ids=False))
 
 
 def avg_session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes per activity row for each student and course."""
     return metrics.avg_session_duration(_enriched(Layers(spark, data_dir), with_ids=False))
 
 
 def engagement_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student and course: minutes, activity count and their product."""
     return metrics.engagement_score(_enriched(Layers(spark, data_dir), with_ids=False))
 
 
 def inactivity_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student and course: last activity, days since it and the at-risk flag."""
     layers = Layers(spark, data_dir)
     return metrics.inactivity_status(_enriched(layers, with_ids=False), layers.as_of)
 
 
 def completion_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per enrolled student and course: minutes since launch against the course length."""
     layers = Layers(spark, data_dir)
     return gold.completion_status(layers.activities, layers.silver_enrollments, layers.dim_course)
 
 
 def longest_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current courses tied for the longest duration."""
     return joins.longest_courses(Layers(spark, data_dir).dim_course).select(
         "course_id", "course_name", "course_duration")
 
 
 def courses_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of current courses per category."""
     return metrics.courses_per_category(Layers(spark, data_dir).dim_course)
 
 
 def courses_per_instructor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of current courses per instructor, largest first."""
     return metrics.courses_per_instructor(Layers(spark, data_dir).dim_course)
 
 

@@ -17,62 +17,75 @@ REPORT_INSTRUCTOR = "Maren O'Tullan"
 
 
 def top_students_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 (name, location) groups by summed engagement score."""
     g = Layers(spark, data_dir)
     return reports.top_students_by_total(g.fact, g.dim_student)
 
 
 def top_students_by_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 student names by mean engagement score per enrolled course."""
     g = Layers(spark, data_dir)
     return reports.top_students_by_average(g.fact, g.dim_student)
 
 
 def top_instructors_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 instructors by summed engagement score of their current courses."""
     g = Layers(spark, data_dir)
     return reports.top_instructors_by_total(g.fact, g.dim_course)
 
 
 def top_instructors_by_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 instructors by mean engagement score, idle courses kept."""
     g = Layers(spark, data_dir)
     return reports.top_instructors_by_average(g.fact, g.dim_course)
 
 
 def student_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current students by name, then id."""
     return reports.student_directory(Layers(spark, data_dir).dim_student)
 
 
 def instructor_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct instructors of current courses, sorted."""
     return reports.instructor_directory(Layers(spark, data_dir).dim_course)
 
 
 def approx_instructor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct students per instructor over current courses (within 5%)."""
     g = Layers(spark, data_dir)
     return reports.approx_instructor_reach(g.fact, g.dim_course)
 
 
 def approx_course_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct students with any stored activity per course (within 5%)."""
     return reports.approx_course_reach(Layers(spark, data_dir).activities)
 
 
 def resolve_student_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current display name with its lowest student id."""
     return reports.resolve_student(Layers(spark, data_dir).dim_student)
 
 
 def student_time_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes per student by course name and category."""
     g = Layers(spark, data_dir)
     return reports.student_time_by_course(g.fact, g.dim_student, g.dim_course)
 
 
 def instructor_time_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes per instructor by course name and category."""
     g = Layers(spark, data_dir)
     return reports.instructor_time_by_course(g.fact, g.dim_course)
 
 
 def student_activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (course, time, activity type) records of the followed student."""
     return distinct_history(Layers(spark, data_dir).activities, HISTORY_STUDENT,
                             ["course_id", "timestamp", "activity_type"])
 
 
 def student_enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (course, enrollment date) records of the followed student."""
     return distinct_history(Layers(spark, data_dir).silver_enrollments, HISTORY_STUDENT,
                             ["course_id", "enrollment_date"])
 
@@ -86,56 +99,68 @@ def _engagement(g: Layers) -> DataFrame:
 
 
 def student_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per enrollment of every current student, with engagement details."""
     return _profile(Layers(spark, data_dir))
 
 
 def student_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per course with engagement for every current student."""
     return _engagement(Layers(spark, data_dir))
 
 
 def instructor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instructor and course name: students, exact mean score, minutes, activities."""
     g = Layers(spark, data_dir)
     return reports.instructor_profile(g.fact, g.dim_course)
 
 
 def instructor_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instructor and course name, idle courses kept: students, mean score, minutes."""
     g = Layers(spark, data_dir)
     return reports.instructor_courses(g.fact, g.dim_course)
 
 
 def student_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current student: contact details, totals and mean score (missing values as 0)."""
     return reports.student_kpis(_profile(Layers(spark, data_dir)))
 
 
 def student_status_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current student: 'At-Risk' only when every profile row is at risk."""
     return reports.student_status_all(_profile(Layers(spark, data_dir)))
 
 
 def student_status_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current student: the more frequent status over engaged courses."""
     g = Layers(spark, data_dir)
     return reports.student_status_mode(g.dim_student, _engagement(g))
 
 
 def student_category_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current student and category: mean engagement score."""
     return reports.student_category_engagement(_profile(Layers(spark, data_dir)))
 
 
 def instructor_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instructor: course names, summed course student counts, mean of course means."""
     g = Layers(spark, data_dir)
     return reports.instructor_kpis(reports.instructor_courses(g.fact, g.dim_course))
 
 
 def instructor_category_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instructor and category: unweighted mean of course mean scores."""
     g = Layers(spark, data_dir)
     return reports.instructor_category_engagement(reports.instructor_courses(g.fact, g.dim_course))
 
 
 def student_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per current student: KPIs with both status summaries."""
     g = Layers(spark, data_dir)
     return reports.student_dashboard(g.dim_student, _profile(g), _engagement(g))
 
 
 def instructor_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instructor: KPIs with reach and minutes over current courses."""
     g = Layers(spark, data_dir)
     return reports.instructor_dashboard(g.fact, g.dim_course)
 
