@@ -162,9 +162,11 @@ def publish_gold(layers: Layers, root: str, fmt: str = "parquet", options: dict
 
 
 def publish_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the four gold tables in the serving folder and count what reads back."""
+    """Overwrite the four gold tables in the serving folder (twice) and count what reads back."""
     root = new_run_dir(spark, "serving")
     layers = Layers(spark, data_dir)
+    publish_gold(layers, root)
+    # Publishing again overwrites each table with the same rows.
     written = publish_gold(layers, root)
     counts = [read_folder(spark, written[name]).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in GOLD_TABLES]
