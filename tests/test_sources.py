@@ -5,7 +5,6 @@ import os
 import re
 import tempfile
 
-
 from learnlake.sources.csv import read_csv, read_quoted_csv, with_file_lineage, write_quoted_csv
 from learnlake.sources.lake import external_table, typed_view
 from learnlake.sources.manifest import file_manifest
