@@ -123,3 +123,43 @@ UNION ALL SELECT 'fact_engagement_summary', count(*) FROM fact_engagement_summar
 APPLY_LATEST_STUDENT_LOAD_SQL = LOAD_SILVER_STUDENTS_SQL
 
 APPLY_LATEST_COURSE_LOAD_SQL = LOAD_SILVER_COURSES_SQL
+
+# The literal rule walks each key's loads in order: a load opens a version when the key has no open
+# one, closes the open one when a tracked value differs by plain inequality, and otherwise does
+# nothing; NULL keys open a version on every load.
+MERGE_STUDENT_LOAD_LITERAL_SQL = "WITH RECURSIVE" + LAYERS_SQL[len("WITH"):] + """,
+seq AS (
+  SELECT *, row_number() OVER (PARTITION BY student_id ORDER BY stamp, filename) AS i
+  FROM student_loads WHERE student_id IS NOT NULL
+),
+walk AS (
+  SELECT student_id, i, true AS is_open, name AS a_name, email AS a_email, signup_date AS a_signup,
+         location AS a_location, 'insert' AS event
+  FROM seq WHERE i = 1
+  UNION ALL
+  SELECT student_id, i,
+         CASE WHEN NOT was_open THEN true WHEN ch THEN false ELSE true END,
+         CASE WHEN NOT was_open THEN name ELSE a_name END,
+         CASE WHEN NOT was_open THEN email ELSE a_email END,
+         CASE WHEN NOT was_open THEN signup_date ELSE a_signup END,
+         CASE WHEN NOT was_open THEN location ELSE a_location END,
+         CASE WHEN NOT was_open THEN 'insert' WHEN ch THEN 'close' ELSE 'none' END
+  FROM (SELECT s.student_id, s.i, w.is_open AS was_open, w.a_name, w.a_email, w.a_signup, w.a_location,
+               s.name, s.email, s.signup_date, s.location,
+               coalesce(w.a_name <> s.name, false) OR coalesce(w.a_email <> s.email, false)
+               OR coalesce(w.a_signup <> s.signup_date, false)
+               OR coalesce(w.a_location <> s.location, false) AS ch
+        FROM walk w JOIN seq s ON s.student_id = w.student_id AND s.i = w.i + 1) x
+),
+events AS (
+  SELECT w.student_id, w.event, q.name, q.email, q.signup_date, q.location, q.load_time,
+         lead(q.load_time) OVER (PARTITION BY w.student_id ORDER BY w.i) AS closed_at
+  FROM walk w JOIN seq q ON q.student_id = w.student_id AND q.i = w.i
+  WHERE w.event <> 'none'
+)
+SELECT student_id, name, email, signup_date, location, load_time AS start_date,
+       coalesce(closed_at, TIMESTAMP '9999-12-31 00:00:00') AS end_date, closed_at IS NULL AS is_current
+FROM events WHERE event = 'insert'
+UNION ALL
+SELECT student_id, name, email, signup_date, location, load_time, TIMESTAMP '9999-12-31 00:00:00', true
+FROM student_loads WHERE student_id IS NULL"""
