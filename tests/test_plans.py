@@ -38,3 +38,50 @@ def test_lookup_filter_reaches_the_scan(spark, small_dir):
     df = reports.student_enrollment_history(spark, small_dir)
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(student_id), EqualTo(student_id,2)]" in plan
+
+
+def _nodes(plan):
+    """(node name, node) pairs of an executed plan, descending into adaptive and query stages."""
+    out = []
+    stack = [plan]
+    while stack:
+        node = stack.pop()
+        name = node.nodeName()
+        out.append((name, node))
+        if name == "AdaptiveSparkPlan":
+            stack.append(node.executedPlan())
+            continue
+        if hasattr(node, "plan") and name.endswith("QueryStage"):
+            stack.append(node.plan())
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return out
+
+
+def _children(node):
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return [node.executedPlan()]
+    if name.endswith("QueryStage"):
+        return [node.plan()]
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _every_path_aggregates(node) -> bool:
+    """Whether every path from ``node`` down to a leaf passes through an aggregate."""
+    if "Aggregate" in node.nodeName():
+        return True
+    kids = _children(node)
+    return bool(kids) and all(_every_path_aggregates(k) for k in kids)
+
+
+def test_numbering_has_no_single_partition_window_over_rows(spark, small_dir):
+    from learnlake.jobs import cleaning
+
+    df = cleaning.assign_log_ids(spark, small_dir)
+    df.write.format("noop").mode("overwrite").save()
+    windows = [node for name, node in _nodes(df._jdf.queryExecution().executedPlan()) if name == "Window"]
+    assert windows, "the offsets are a running sum"
+    # The only window sees the per-partition counts, never the rows themselves.
+    assert all(_every_path_aggregates(w) for w in windows)
