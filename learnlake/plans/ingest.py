@@ -87,14 +87,37 @@ def ledger_columns() -> list[str]:
     return [*LEDGER.fieldNames(), "ledger"]
 
 
+# Ledger column holding the last id an activity run assigned (the same on every row of the run).
+LAST_ID = "last_log_id"
+
+
 def _batch_state(spark, table_path: str, ledger_path: str):
     """(next batch id, ledger frame, stored table frame or None) of a table and its ledger."""
-    ledger = read_folder(spark, ledger_path) if folder_exists(spark, ledger_path) else None
+    ledger = read_folder(spark, ledger_path, merge_schema=True) if folder_exists(spark, ledger_path) else None
     table = read_folder(spark, table_path) if folder_exists(spark, table_path) else None
     last = ledger.agg(F.max("batch_id")).first()[0] if ledger is not None else None
     return (0 if last is None else int(last) + 1), ledger, table
 
 
+def last_stored_id(spark, ledger: DataFrame | None, table: DataFrame | None, batch_id: int) -> int:
+    """Largest id stored by the batches before ``batch_id``.
+
+    Activity runs record their last id on their ledger rows, so this normally reads only the small
+    ledger.  Batches ledgered without it (a ledger started elsewhere) are looked up in the table,
+    scanning only their own ``batch_id`` partitions.
+    """
+    if ledger is None:
+        return 0
+    earlier = ledger.filter(F.col("batch_id") < batch_id)
+    recorded = F.col(LAST_ID) if LAST_ID in earlier.columns else F.lit(None).cast("long")
+    known = earlier.agg(F.max(recorded)).first()[0] or 0
+    unrecorded = [r[0] for r in earlier.filter(recorded.isNull()).select("batch_id").distinct().collect()]
+    if unrecorded and table is not None:
+        scanned = table.filter(F.col("batch_id").isin(unrecorded)).agg(F.max("log_id")).first()[0] or 0
+        known = max(known, scanned)
+    return int(known)
+
+
 def _empty_ledger(spark) -> DataFrame:
     schema = StructType(LEDGER.fields + [StructField("ledger", StringType())])
     return spark.createDataFrame([], schema)
@@ -106,22 +129,23 @@ def run_activity_increment(spark, bronze: DataFrame, table_path: str, ledger_pat
 
     Pending files are bronze files (or, with ``files``, the listed files) missing from the ledger;
     listed files without rows are ledgered with 0 records.  Their rows are deduplicated within
-    files, numbered after the largest id of earlier batches, cleaned, and written as the next
-    ``batch_id`` partition; then the ledger gets one row per pending file in the same batch.  A
-    retry after a failure between the two writes recomputes the same batch id, ids and rows.
+    files, numbered after the largest id of earlier batches (recorded in the ledger), cleaned, and
+    written as the next ``batch_id`` partition; then the ledger gets one row per pending file in the
+    same batch, carrying the batch's last id.  A retry after a failure between the two writes
+    recomputes the same batch id, ids and rows.
     """
-    batch_id, ledger, table = _batch_state(spark, table_path, ledger_path)
-    ledger = ledger if ledger is not None else _empty_ledger(spark)
+    batch_id, seen, table = _batch_state(spark, table_path, ledger_path)
+    ledger = seen if seen is not None else _empty_ledger(spark)
     pending = pending_files(bronze, ledger, "learning", files)
     if pending.isEmpty():
         return spark.createDataFrame([], SILVER_ACTIVITIES)
-    start_after = 0
-    if table is not None:
-        start_after = table.filter(F.col("batch_id") < batch_id).agg(F.max("log_id")).first()[0] or 0
-    rows = silver.silver_activities(rows_of_files(bronze, pending), start_after=int(start_after))
+    start_after = last_stored_id(spark, seen, table, batch_id)
+    rows = silver.silver_activities(rows_of_files(bronze, pending), start_after=start_after)
     write_batch(rows.withColumn("batch_id", F.lit(batch_id)), table_path)
     stored = read_folder(spark, table_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
-    entries = ledger_rows(stored, pending, "learning", run_ts, sizes).withColumn("batch_id", F.lit(batch_id))
+    last_id = stored.agg(F.max("log_id")).first()[0] or start_after
+    entries = ledger_rows(stored, pending, "learning", run_ts, sizes).withColumns(
+        {LAST_ID: F.lit(last_id).cast("long"), "batch_id": F.lit(batch_id)})
     write_batch(entries.coalesce(1), ledger_path)
     return stored
 

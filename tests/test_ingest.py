@@ -148,3 +148,17 @@ def test_listed_files_without_rows_are_ledgered_with_zero_records(spark):
     assert stored.count() == 1
     ledger = {r["filename"]: (r["records_processed"], r["file_size"]) for r in read_folder(spark, f"{root}/l").collect()}
     assert ledger == {"h_20240101000000.csv": (0, len(header)), "r_20240102000000.csv": (1, len(body))}
+
+
+def test_next_run_takes_its_first_id_from_the_ledger(spark):
+    from learnlake.plans.ingest import LAST_ID, last_stored_id
+
+    root = tempfile.mkdtemp(prefix="lastid-")
+    ingest.run_activity_increment(spark, _load1(spark), f"{root}/t", f"{root}/l", RUN)
+    ledger = read_folder(spark, f"{root}/l", merge_schema=True)
+    assert {r[LAST_ID] for r in ledger.collect()} == {3}
+    # The table is not needed once the ledger records the last id.
+    assert last_stored_id(spark, ledger, None, 1) == 3
+    # A ledger written without the column falls back to that batch's partition of the table.
+    older = ledger.drop(LAST_ID)
+    assert last_stored_id(spark, older, read_folder(spark, f"{root}/t"), 1) == 3
