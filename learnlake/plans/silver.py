@@ -68,9 +68,15 @@ def silver_enrollments(bronze: DataFrame, stored_pairs: DataFrame | None = None)
     rows = bronze.select("enrollment_id", "student_id", "course_id", "enrollment_date", "filename")
     picked = first_load_enrollments(rows)
     if stored_pairs is not None:
-        s = stored_pairs.select(F.col("student_id").alias("_s"), F.col("course_id").alias("_c"))
-        picked = picked.join(s, picked["student_id"].eqNullSafe(s["_s"]) & picked["course_id"].eqNullSafe(s["_c"]),
-                             "left_anti")
+        # Stored pairs that recur in this load: a semi join from the stored side, so a small load can
+        # be broadcast against the whole table instead of shuffling the table; then the anti join
+        # runs against that small set only.
+        batch = picked.select(F.col("student_id").alias("_bs"), F.col("course_id").alias("_bc"))
+        stored = stored_pairs.select(F.col("student_id").alias("_s"), F.col("course_id").alias("_c"))
+        recurring = stored.join(batch, stored["_s"].eqNullSafe(batch["_bs"]) & stored["_c"].eqNullSafe(batch["_bc"]),
+                                "left_semi")
+        picked = picked.join(recurring, picked["student_id"].eqNullSafe(recurring["_s"])
+                             & picked["course_id"].eqNullSafe(recurring["_c"]), "left_anti")
     return picked.select(
         "enrollment_id", "student_id", "course_id",
         parse_date("enrollment_date", ENROLLMENT_DATE_FORMATS).alias("enrollment_date"),
