@@ -59,21 +59,27 @@ def extend_history(existing: DataFrame, loads: DataFrame, key: str, tracked: lis
                    load_time: str | None = None) -> DataFrame:
     """Next state of a history table after applying any number of new loads, in one pass.
 
-    Each key's current row acts as a load that precedes every new one (with its own start date as
-    load time), followed by the new loads in order; ``versions_from_loads`` then opens a version
-    wherever a row differs from the one before.  The current row's version comes out with the same
-    start date, closed at the first change if there is one.  Closed rows are kept as they are.
+    Only keys that occur in the new loads can change.  For those, each key's current row acts as a
+    load that precedes every new one (with its own start date as load time), followed by the new
+    loads in order; ``versions_from_loads`` then opens a version wherever a row differs from the one
+    before, so the current row comes out with the same start date, closed at its first change if
+    any.  Current rows of other keys, and all closed rows, are kept as they are: the window shuffles
+    the touched keys only, and the key sets meet the table through semi and anti joins.
     """
     dated = load_time is not None
     cols = existing.columns
-    current = existing.filter(F.col("is_current")).select(
+    touched = loads.select(F.col(key).alias("_k")).distinct()
+    current = existing.filter(F.col("is_current"))
+    same_key = current[key].eqNullSafe(touched["_k"])
+    untouched = current.join(touched, same_key, "left_anti")
+    reopened = current.join(touched, same_key, "left_semi").select(
         key, *tracked, *[F.lit("").alias(c) for c in load_order],
         *([F.col("start_date").alias(load_time)] if dated else []))
     pending = loads.select(key, *tracked, *load_order, *([load_time] if dated else []))
     # Current rows sort before every new load: an empty stamp and name.
-    versions = versions_from_loads(current.unionByName(pending), key, tracked, load_order, load_time)
+    versions = versions_from_loads(reopened.unionByName(pending), key, tracked, load_order, load_time)
     closed = existing.filter(~F.coalesce(F.col("is_current"), F.lit(False)))
-    return closed.select(*cols).unionByName(versions.select(*cols))
+    return closed.select(*cols).unionByName(untouched.select(*cols)).unionByName(versions.select(*cols))
 
 
 def scd2_merge(target: DataFrame, source: DataFrame, key: str, tracked: list[str],
