@@ -23,8 +23,8 @@ MAX_RANGE_PARTITIONS = 200_000
 
 
 def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Partitions for ``df``: Catalyst's size estimate over ``target_bytes``, at least the shuffle setting."""
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Partitions for ``df``: Catalyst's size estimate over ``target_bytes``, at least one per core."""
+    floor = max(1, int(df.sparkSession.sparkContext.defaultParallelism))
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:  # no estimate available

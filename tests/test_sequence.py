@@ -39,5 +39,5 @@ def test_partition_count_follows_input_size(spark):
     from learnlake.operators.sequence import range_partitions
 
     small = _frame(spark, 10)
-    assert range_partitions(small) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert range_partitions(small) == spark.sparkContext.defaultParallelism
     assert range_partitions(small, target_bytes=1) > 10
