@@ -5,7 +5,8 @@ range-partitioned on the ordering, numbered by position inside each partition, a
 row count of all earlier partitions.  The partitioned rows are checkpointed to reliable storage
 first so that the counts and the positions come from the same materialised partitioning even when
 executors are lost.  The table of per-partition counts has one row per partition, so broadcasting
-it is bounded by the partition count, which follows the input size (about 256 MB per partition).
+it is bounded by the partition count, which follows the input size (about 256 MB per partition,
+at least one per core).
 """
 
 from __future__ import annotations
