@@ -8,6 +8,8 @@ from array import array
 
 import regex
 
+from learnlake.llm.bpe import byte_letters
+
 #: How byte-level vocabularies of this kind cut a text before merging; merges never cross a cut.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -27,13 +29,17 @@ class ByteEncoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = special_as_text
+        self.model = self.tokenizer.model
+        self.letters = dict(enumerate(byte_letters()))
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = [] if special_as_text else special
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
-        ids = self[piece] = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        # The library's merge step alone: a piece needs no more cutting, only its bytes written as letters.
+        letters = piece.encode("utf-8").decode("latin-1").translate(self.letters)
+        ids = self[piece] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
