@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from learnlake.llm.text import free_name
 
-BUCKET_BYTES = 64_000_000
+BUCKET_BYTES = 32_000_000
 
 
 def fisher_yates(count: int, seed: list[int]) -> np.ndarray:
@@ -46,7 +46,7 @@ def write_shards(df: DataFrame, folder: str, shards: int, seed: int = 0, bucket_
     the memory of a permutation.  An empty table gives an empty result.
     """
     total = df.agg(F.sum(row_bytes(df))).first()[0] or 0
-    buckets = max(1, math.ceil(total / bucket_bytes), min(shards, math.ceil(total / 1_000_000)))
+    buckets = max(1, math.ceil(total / bucket_bytes))
     bucket, mix, place, slot_column, shard_column = (
         free_name(df, n) for n in ("bucket", "mix", "place", "slot", "shard"))
     scattered = df.withColumn(mix, F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns])).withColumn(
