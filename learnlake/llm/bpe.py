@@ -13,16 +13,20 @@ import heapq
 import json
 import unicodedata
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from learnlake.llm.text import batch_column
+from learnlake.llm.text import slices
 
 SHORT_WORD = 64
 REMEMBERED_WORDS = 400_000
 NO_MERGE = 1 << 60
+BATCH_CHARS = 1_000_000
 
 
 def byte_letters() -> list[str]:
@@ -134,19 +138,25 @@ def read_spec(path: str) -> str:
         return f.read()
 
 
-def encode_column(spec: str):
-    """Column function: text to packed token ids (binary).  A null text counts as empty: no ids."""
-    def make():
-        bpe = load(spec)
-        return lambda texts: pa.array([bpe.encode(t or "") for t in texts], pa.binary())
-
-    return batch_column(make, "binary")
-
+def encode_documents(documents: DataFrame, spec: str, id_column: str = "doc_id", text_column: str = "text",
+                     with_text: bool = False) -> DataFrame:
+    """One row per document: its id and packed ``ids``, and with ``with_text`` also what they decode to.
 
-def decode_column(spec: str):
-    """Column function: packed token ids to text.  Null or empty ids give an empty text."""
-    def make():
+    A null text counts as empty: no ids, and an empty ``decoded``.  Results leave in small batches, so memory
+    does not depend on how many rows Spark sends at once.
+    """
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(spec)
-        return lambda ids: pa.array([bpe.decode(i or b"") for i in ids], pa.string())
-
-    return batch_column(make, "string")
+        for batch in batches:
+            at = 0
+            for texts in slices(batch.column(1), BATCH_CHARS):
+                ids = [bpe.encode(t or "") for t in texts]
+                columns = [batch.column(0).slice(at, len(texts)), pa.array(ids, pa.binary())]
+                if with_text:
+                    columns.append(pa.array([bpe.decode(i) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, ["id", "ids", "decoded"][:len(columns)])
+                at += len(texts)
+
+    schema = f"id {dict(documents.dtypes)[id_column]}, ids binary" + ", decoded string" * with_text
+    return documents.select(F.col(id_column).alias("id"), text_column).mapInArrow(work, schema).withColumnRenamed(
+        "id", id_column)

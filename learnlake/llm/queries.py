@@ -41,8 +41,7 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     spec = tokenizer_spec("word_bpe_49k.json")
-    encoded = table(spark, data_dir, "documents").select("doc_id", bpe.encode_column(spec)(F.col("text")).alias("ids"))
-    decoded = encoded.select("*", bpe.decode_column(spec)(F.col("ids")).alias("decoded"))
+    decoded = bpe.encode_documents(table(spark, data_dir, "documents"), spec, with_text=True)
     return decoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
