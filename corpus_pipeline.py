@@ -39,8 +39,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document as packed little-endian unsigned 32-bit integers, and their number."""
     spec = bpe.read_spec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = docs.select("doc_id", bpe.encode_column(spec)(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids")
+    return bpe.encode_documents(docs, spec).select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids")
 
 
 STAGES = [
