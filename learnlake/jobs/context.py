@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from learnlake.plans import gold, silver
 from learnlake.sources.bronze import read_bronze, read_table
 
-# Date the reports and facts measure inactivity against.
+# Date the reports and facts measure inactivity against, unless the session sets AS_OF_CONF (yyyy-MM-dd).
 AS_OF = dt.date(2025, 7, 1)
+AS_OF_CONF = "learnlake.as_of"
 # Run time of routing and loading jobs (UTC).
 RUN_TS = dt.datetime(2025, 7, 1, 0, 0, 0)
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF):
+    def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.as_of = as_of
+        self.as_of = as_of or dt.date.fromisoformat(spark.conf.get(AS_OF_CONF, AS_OF.isoformat()))
 
     def bronze(self, entity: str) -> DataFrame:
         return read_bronze(self.spark, self.data_dir, entity)

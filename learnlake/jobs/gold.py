@@ -79,9 +79,8 @@ def enrolled_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         "log_id", "student_id", "course_id", "timestamp", "duration_min", "enrollment_id", "enrollment_date")
 
 
-def _enriched(layers: Layers, with_ids: bool = True) -> DataFrame:
-    acts = layers.silver_activities if with_ids else layers.activities
-    enrolled = acts.join(gold.enrolled_pairs(layers.silver_enrollments), joins.PAIR, "left_semi")
+def _enriched(layers: Layers) -> DataFrame:
+    enrolled = layers.silver_activities.join(gold.enrolled_pairs(layers.silver_enrollments), joins.PAIR, "left_semi")
     return joins.enrich_activity(
         enrolled.select("log_id", "student_id", "course_id", "timestamp", "duration_min"),
         layers.dim_student.select("student_id", "name", "location"),
@@ -105,23 +104,26 @@ def activity_since_launch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total minutes per student over enrolled activity."""
-    return metrics.time_per_student(_enriched(Layers(spark, data_dir), with_ids=False))
+    layers = Layers(spark, data_dir)
+    return metrics.time_per_student(layers.fact, layers.dim_student)
 
 
 def avg_session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean minutes per activity row for each student and course."""
-    return metrics.avg_session_duration(_enriched(Layers(spark, data_dir), with_ids=False))
+    layers = Layers(spark, data_dir)
+    return metrics.avg_session_duration(layers.fact, layers.dim_student, layers.dim_course)
 
 
 def engagement_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per student and course: minutes, activity count and their product."""
-    return metrics.engagement_score(_enriched(Layers(spark, data_dir), with_ids=False))
+    layers = Layers(spark, data_dir)
+    return metrics.engagement_score(layers.fact, layers.dim_student, layers.dim_course)
 
 
 def inactivity_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per student and course: last activity, days since it and the at-risk flag."""
     layers = Layers(spark, data_dir)
-    return metrics.inactivity_status(_enriched(layers, with_ids=False), layers.as_of)
+    return metrics.inactivity_status(layers.fact, layers.dim_student, layers.dim_course)
 
 
 def completion_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,12 +164,8 @@ def publish_gold(layers: Layers, root: str, fmt: str = "parquet", options: dict
 
 
 def publish_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the four gold tables in the serving folder (twice) and count what reads back."""
-    root = new_run_dir(spark, "serving")
-    layers = Layers(spark, data_dir)
-    publish_gold(layers, root)
-    # Publishing again overwrites each table with the same rows.
-    written = publish_gold(layers, root)
+    """Overwrite the four gold tables in the serving folder and count what reads back."""
+    written = publish_gold(Layers(spark, data_dir), new_run_dir(spark, "serving"))
     counts = [read_folder(spark, written[name]).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in GOLD_TABLES]
     out = counts[0]
@@ -176,7 +174,6 @@ def publish_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-
 def typed_lake_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored activity as one variant value per row, read back through the typed activity view.
 

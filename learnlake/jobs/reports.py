@@ -8,7 +8,8 @@ from learnlake.jobs.context import Layers
 from learnlake.jobs.layers_sql import LAYERS_SQL
 from learnlake.operators.dedupe import distinct_history
 from learnlake.plans import reports
-from learnlake.plans.sql_functions import register_gold_views, register_report_functions, report_sql
+from learnlake.plans.sql_functions import register_report_functions, register_views, report_sql
+from learnlake.session import checkpoint_dir
 
 # Student followed by the history reports (the shared account that is active in every load).
 HISTORY_STUDENT = 2
@@ -78,15 +79,15 @@ def instructor_time_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.instructor_time_by_course(g.fact, g.dim_course)
 
 
-def student_activity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_activity_history(spark: SparkSession, data_dir: str, student_id: int = HISTORY_STUDENT) -> DataFrame:
     """Distinct (course, time, activity type) records of the followed student."""
-    return distinct_history(Layers(spark, data_dir).activities, HISTORY_STUDENT,
+    return distinct_history(Layers(spark, data_dir).activities, student_id,
                             ["course_id", "timestamp", "activity_type"])
 
 
-def student_enrollment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def student_enrollment_history(spark: SparkSession, data_dir: str, student_id: int = HISTORY_STUDENT) -> DataFrame:
     """Distinct (course, enrollment date) records of the followed student."""
-    return distinct_history(Layers(spark, data_dir).silver_enrollments, HISTORY_STUDENT,
+    return distinct_history(Layers(spark, data_dir).silver_enrollments, student_id,
                             ["course_id", "enrollment_date"])
 
 
@@ -156,6 +157,8 @@ def instructor_category_engagement(spark: SparkSession, data_dir: str) -> DataFr
 def student_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per current student: KPIs with both status summaries."""
     g = Layers(spark, data_dir)
+    checkpoint_dir(spark)
+    g.fact = g.fact.checkpoint()  # two parts of the dashboard read it
     return reports.student_dashboard(g.dim_student, _profile(g), _engagement(g))
 
 
@@ -165,11 +168,12 @@ def instructor_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.instructor_dashboard(g.fact, g.dim_course)
 
 
-
 def _register(g: Layers) -> None:
-    register_gold_views(g.spark, {
-        "dim_student": g.dim_student, "dim_course": g.dim_course, "fact_enrollment": g.fact_enrollment,
-        "fact_engagement_summary": g.fact, "instructor_courses": reports.instructor_courses(g.fact, g.dim_course)})
+    register_views(g.spark, {
+        "student_profile": _profile(g), "instructor_profile": reports.instructor_profile(g.fact, g.dim_course),
+        "instructor_courses": reports.instructor_courses(g.fact, g.dim_course),
+        "top_students_by_average": reports.top_students_by_average(g.fact, g.dim_student),
+        "top_instructors_by_total": reports.top_instructors_by_total(g.fact, g.dim_course)})
 
 
 def report_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,12 +192,13 @@ def report_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_sql(spark, "SELECT * FROM get_instructor_leaderboard()")
 
 
-def instructor_report_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def instructor_report_by_name(spark: SparkSession, data_dir: str,
+                              instructor: str = REPORT_INSTRUCTOR) -> DataFrame:
     """The course report of one instructor, the name bound as a parameter."""
     g = Layers(spark, data_dir)
     _register(g)
     return report_sql(spark, "SELECT * FROM instructor_courses WHERE instructor = :instructor",
-                      instructor=REPORT_INSTRUCTOR)
+                      instructor=instructor)
 
 
 # Reference SQL (DuckDB) for the jobs above.

@@ -50,9 +50,8 @@ def reduce_within_load(df: DataFrame, key: str, compare: list[str]) -> DataFrame
 
 
 def dedupe_enrollment_pairs(df: DataFrame) -> DataFrame:
-    """One enrollment per (student, course): lowest id, then earliest file, then smallest date text."""
-    order = [*nulls_last("enrollment_id"), load_stamp("filename"), F.col("filename"),
-             *nulls_last("enrollment_date")]
+    """One enrollment per (student, course): lowest id, then earliest stamp, smallest date text, file name."""
+    order = [*nulls_last("enrollment_id"), load_stamp("filename"), *nulls_last("enrollment_date"), F.col("filename")]
     return pick_one(df, ["student_id", "course_id"], order)
 
 

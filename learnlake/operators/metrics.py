@@ -59,29 +59,37 @@ def with_inactivity(df: DataFrame, as_of: dt.date, threshold: int = INACTIVITY_D
     return df.withColumns({"days_inactive": days, "status": status_of(days, threshold)})
 
 
-def time_per_student(joined: DataFrame) -> DataFrame:
-    return joined.groupBy("student_id", "name").agg(total_minutes().alias("total_time_spent")) \
-        .orderBy(F.desc("total_time_spent"))
+def _named(pairs: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
+    """Per-pair measures with the names of known students and courses."""
+    return pairs.join(students.select("student_id", "name"), "student_id", "left").join(
+        courses.select("course_id", "course_name"), "course_id", "left")
 
 
-def avg_session_duration(joined: DataFrame) -> DataFrame:
-    return joined.groupBy("student_id", "name", "course_id", "course_name").agg(
-        F.try_divide(F.sum("duration_min").cast("double"), F.count(F.lit(1)).cast("double"))
+PAIR_NAMES = ["student_id", "name", "course_id", "course_name"]
+
+
+def time_per_student(fact: DataFrame, students: DataFrame) -> DataFrame:
+    """Total minutes per student, from the engagement fact."""
+    total = fact.groupBy("student_id").agg(total_minutes("total_time_spent").alias("total_time_spent"))
+    return total.join(students.select("student_id", "name"), "student_id", "left").select(
+        "student_id", "name", "total_time_spent")
+
+
+def avg_session_duration(fact: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
+    """Mean minutes per activity row of each student and course."""
+    return _named(fact, students, courses).select(
+        *PAIR_NAMES, F.try_divide(F.col("total_time_spent").cast("double"), F.col("activity_count").cast("double"))
         .alias("avg_session_duration"))
 
 
-def engagement_score(joined: DataFrame) -> DataFrame:
-    total = F.sum("duration_min").cast("long")
-    count = F.count(F.lit(1))
-    return joined.groupBy("student_id", "name", "course_id", "course_name").agg(
-        total.alias("total_time_spent"), count.alias("activity_count"),
-        (total * count).alias("engagement_score")).orderBy(F.desc("activity_count"))
+def engagement_score(fact: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
+    """Minutes, activity count and their product of each student and course."""
+    return _named(fact, students, courses).select(*PAIR_NAMES, "total_time_spent", "activity_count", "engagement_score")
 
 
-def inactivity_status(joined: DataFrame, as_of: dt.date, threshold: int = INACTIVITY_DAYS) -> DataFrame:
-    last = joined.groupBy("student_id", "name", "course_id", "course_name").agg(
-        F.max("timestamp").alias("last_activity"))
-    return with_inactivity(last, as_of, threshold)
+def inactivity_status(fact: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
+    """Last activity, days since it and the at-risk flag of each student and course."""
+    return _named(fact, students, courses).select(*PAIR_NAMES, "last_activity", "days_inactive", "status")
 
 
 def completion_of(total: Column, duration: Column) -> Column:

@@ -15,14 +15,25 @@ from learnlake.schemas import MEAN
 
 LEADERBOARD_SIZE = 10
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps estimates well inside 5%.
-REACH_RSD = 0.01
+# Size of the distinct-count sketch as a power of two: exact for small groups, about 0.8% off for large ones.
+REACH_SKETCH = 14
 
 
 def _asc(c: str) -> Column:
     return F.col(c).asc_nulls_last()
 
 
+def _for_all(groups: DataFrame, measured: DataFrame, keys: list[str]) -> DataFrame:
+    """``groups`` with the measures of equal keys (NULL equals NULL), or NULL where there are none.
+
+    Measures are aggregated from the fact alone before they meet the groups, so courses without engagement
+    cost no outer join of the fact, and a popular course is combined before any shuffle.
+    """
+    right = measured.select(*[F.col(k).alias(f"_{k}") for k in keys], *[c for c in measured.columns if c not in keys])
+    same = [groups[k].eqNullSafe(right[f"_{k}"]) for k in keys]
+    return groups.join(right, same, "left").drop(*[f"_{k}" for k in keys])
+
+
 def top_students_by_total(fact: DataFrame, students: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
     """Student groups (display name, location) by summed engagement score."""
     joined = fact.join(students.select("student_id", "name", "location"), "student_id", "inner")
@@ -57,15 +68,16 @@ def top_instructors_by_total(fact: DataFrame, courses: DataFrame, k: int = LEADE
 def top_instructors_by_average(fact: DataFrame, courses: DataFrame, k: int = LEADERBOARD_SIZE,
                                nulls_first: bool = False) -> DataFrame:
     """Instructors by mean engagement score, idle courses kept (their instructors rank last)."""
-    joined = courses.select("course_id", "instructor").join(fact, "course_id", "left")
+    measured = fact.join(courses.select("course_id", "instructor"), "course_id").groupBy("instructor").agg(
+        F.count_distinct("student_id").alias("_students"),
+        F.avg("engagement_score").alias("avg_engagement_score"),
+        F.sum("total_time_spent").cast("long").alias("total_time_spent"))
+    groups = courses.groupBy("instructor").agg(F.count_distinct("course_id").alias("total_courses"))
     avg_order = F.col("avg_engagement_score").desc_nulls_first() if nulls_first \
         else F.col("avg_engagement_score").desc_nulls_last()
-    return joined.groupBy("instructor").agg(
-        F.count_distinct("course_id").alias("total_courses"),
-        F.count_distinct("student_id").alias("total_students"),
-        F.avg("engagement_score").alias("avg_engagement_score"),
-        F.sum("total_time_spent").cast("long").alias("total_time_spent"),
-    ).orderBy(avg_order, _asc("instructor")).limit(k)
+    return _for_all(groups, measured, ["instructor"]).select(
+        "instructor", "total_courses", _zero("_students").alias("total_students"), "avg_engagement_score",
+        "total_time_spent").orderBy(avg_order, _asc("instructor")).limit(k)
 
 
 def student_directory(students: DataFrame) -> DataFrame:
@@ -78,16 +90,22 @@ def instructor_directory(courses: DataFrame) -> DataFrame:
     return courses.select("instructor").distinct().orderBy(_asc("instructor"))
 
 
-def approx_instructor_reach(fact: DataFrame, courses: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
-    """Estimated distinct students per instructor (HyperLogLog++), idle instructors at 0."""
-    joined = courses.select("course_id", "instructor").join(fact.select("course_id", "student_id"), "course_id", "left")
-    return joined.groupBy("instructor").agg(F.approx_count_distinct("student_id", rsd).alias("approx_students"))
+def _reach(student: str = "student_id") -> Column:
+    """Aggregate: estimated distinct values, 0 when there is none but NULL."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(student, REACH_SKETCH)), F.lit(0)).alias("approx_students")
+
 
+def approx_instructor_reach(fact: DataFrame, courses: DataFrame) -> DataFrame:
+    """Estimated distinct students per instructor, idle instructors at 0."""
+    measured = fact.join(courses.select("course_id", "instructor"), "course_id").groupBy("instructor").agg(_reach())
+    return _for_all(courses.select("instructor").distinct(), measured, ["instructor"]).select(
+        "instructor", _zero("approx_students").alias("approx_students"))
 
-def approx_course_reach(activities: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
+
+def approx_course_reach(activities: DataFrame) -> DataFrame:
     """Estimated distinct students with any stored activity per course."""
     return activities.filter(F.col("course_id").isNotNull()).groupBy("course_id").agg(
-        F.approx_count_distinct("student_id", rsd).alias("approx_students"))
+        _reach())
 
 
 def resolve_student(students: DataFrame, name: str | None = None) -> DataFrame:
@@ -165,13 +183,14 @@ def instructor_courses(fact: DataFrame, courses: DataFrame, instructor: str | No
     c = courses.select("course_id", "instructor", "course_name", "category")
     if instructor is not None:
         c = c.filter(F.col("instructor") == F.lit(instructor))
-    joined = c.join(fact.select("course_id", "student_id", "engagement_score", "total_time_spent", "activity_count"),
-                    "course_id", "left")
-    return joined.groupBy("instructor", "course_name", "category").agg(
-        F.count_distinct("student_id").alias("total_students"),
+    keys = ["instructor", "course_name", "category"]
+    measured = fact.join(c, "course_id").groupBy(*keys).agg(
+        F.count_distinct("student_id").alias("_students"),
         F.avg("engagement_score").alias("avg_engagement_score"),
         F.sum("total_time_spent").cast("long").alias("total_time_spent"),
         F.sum("activity_count").cast("long").alias("activity_count"))
+    return _for_all(c.select(*keys).distinct(), measured, keys).select(
+        *keys, _zero("_students").alias("total_students"), "avg_engagement_score", "total_time_spent", "activity_count")
 
 
 def _zero(c: str) -> Column:
@@ -228,12 +247,6 @@ def instructor_category_engagement(courses_report: DataFrame) -> DataFrame:
         .groupBy("instructor", "category").agg(F.avg("avg_engagement_score").alias("avg_score"))
 
 
-def time_by_course(profile: DataFrame, owner: str) -> DataFrame:
-    """Minutes by course name and category for each student or instructor."""
-    return profile.groupBy(owner, "course_name", "category").agg(
-        F.sum("total_time_spent").cast("long").alias("total_time_spent"))
-
-
 def student_dashboard(students: DataFrame, profile: DataFrame, engagement: DataFrame) -> DataFrame:
     """Per current student: KPIs with both status summaries, in one aggregate over the profile."""
     per_student = profile.groupBy("student_id", "name").agg(
@@ -250,12 +263,9 @@ def student_dashboard(students: DataFrame, profile: DataFrame, engagement: DataF
 def instructor_dashboard(fact: DataFrame, courses: DataFrame) -> DataFrame:
     """Per instructor: KPIs of the course report with reach and minutes over current courses."""
     kpis = instructor_kpis(instructor_courses(fact, courses))
-    joined = courses.select("course_id", "instructor").join(
-        fact.select("course_id", "student_id", "total_time_spent"), "course_id", "left")
-    reach = joined.groupBy("instructor").agg(
+    reach = fact.join(courses.select("course_id", "instructor"), "course_id").groupBy("instructor").agg(
         F.count_distinct("student_id").alias("reach"),
         F.sum("total_time_spent").cast("long").alias("total_time"))
-    r = reach.withColumnRenamed("instructor", "_r_instructor")
-    out = kpis.join(r, kpis["instructor"].eqNullSafe(r["_r_instructor"]), "left")
-    return out.select("instructor", "total_courses", "total_students", "avg_score_skip_null",
-                      "avg_score_null_as_zero", "reach", "total_time")
+    return _for_all(kpis, reach, ["instructor"]).select(
+        "instructor", "total_courses", "total_students", "avg_score_skip_null",
+        "avg_score_null_as_zero", _zero("reach").alias("reach"), "total_time")

@@ -1,4 +1,4 @@
-"""Reports callable from SQL: gold tables as views, typed table functions and bound parameters.
+"""Reports callable from SQL: reports as views, typed table functions and bound parameters.
 
 Table functions are SQL-bodied, so Catalyst inlines them into the calling query and pushes the
 argument filter down like any other predicate.  Arguments are always bound, never pasted into SQL
@@ -10,67 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def register_gold_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
+def register_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
 
 
+# Table functions: name, typed arguments, and the report view and filter that answer a call.
 REPORT_FUNCTIONS = {
-    "get_student_profile": """
-CREATE OR REPLACE TEMPORARY FUNCTION get_student_profile(stu_id BIGINT)
-RETURNS TABLE (student_id BIGINT, name STRING, email STRING, location STRING, signup_date DATE,
-               course_name STRING, category STRING, instructor STRING, course_duration INT,
-               enrollment_id BIGINT, enrollment_date DATE, total_time_spent BIGINT, activity_count BIGINT,
-               engagement_score BIGINT, last_activity TIMESTAMP, days_inactive INT, status STRING)
-RETURN SELECT s.student_id, s.name, s.email, s.location, s.signup_date, c.course_name, c.category,
-              c.instructor, c.course_duration, e.enrollment_id, e.enrollment_date, f.total_time_spent,
-              f.activity_count, f.engagement_score, f.last_activity, f.days_inactive, f.status
-       FROM dim_student s
-       LEFT JOIN fact_enrollment e ON s.student_id = e.student_id
-       LEFT JOIN dim_course c ON e.course_id = c.course_id
-       LEFT JOIN fact_engagement_summary f ON s.student_id = f.student_id AND e.course_id = f.course_id
-       WHERE s.student_id = stu_id""",
-    "get_instructor_profile": """
-CREATE OR REPLACE TEMPORARY FUNCTION get_instructor_profile(instructor_name STRING)
-RETURNS TABLE (instructor STRING, course_name STRING, category STRING, total_students BIGINT,
-               avg_engagement_score DECIMAL(38,6), total_time_spent BIGINT, activity_count BIGINT)
-RETURN SELECT c.instructor, c.course_name, c.category, COUNT(DISTINCT f.student_id),
-              CAST(ROUND(CAST(SUM(f.engagement_score) AS DECIMAL(38,0)) / COUNT(f.engagement_score), 6)
-                   AS DECIMAL(38,6)),
-              CAST(SUM(f.total_time_spent) AS BIGINT), CAST(SUM(f.activity_count) AS BIGINT)
-       FROM fact_engagement_summary f JOIN dim_course c ON f.course_id = c.course_id
-       WHERE c.instructor = instructor_name
-       GROUP BY c.instructor, c.course_name, c.category""",
-    "get_top_students": """
-CREATE OR REPLACE TEMPORARY FUNCTION get_top_students()
-RETURNS TABLE (student_name STRING, total_time_spent BIGINT, avg_engagement_score DECIMAL(38,6),
-               activity_count BIGINT)
-RETURN SELECT s.name, CAST(SUM(f.total_time_spent) AS BIGINT),
-              CAST(ROUND(CAST(SUM(f.engagement_score) AS DECIMAL(38,0)) / COUNT(f.engagement_score), 6)
-                   AS DECIMAL(38,6)) AS avg_score,
-              CAST(SUM(f.activity_count) AS BIGINT)
-       FROM fact_engagement_summary f JOIN dim_student s ON f.student_id = s.student_id
-       GROUP BY s.name
-       ORDER BY avg_score DESC, s.name ASC NULLS LAST
-       LIMIT 10""",
-    "get_instructor_leaderboard": """
-CREATE OR REPLACE TEMPORARY FUNCTION get_instructor_leaderboard()
-RETURNS TABLE (instructor STRING, total_students BIGINT, total_score DECIMAL(38,6), total_time BIGINT,
-               activities BIGINT)
-RETURN SELECT c.instructor, COUNT(DISTINCT f.student_id),
-              CAST(SUM(f.engagement_score) AS DECIMAL(38,6)) AS total_score,
-              CAST(SUM(f.total_time_spent) AS BIGINT), CAST(SUM(f.activity_count) AS BIGINT)
-       FROM fact_engagement_summary f JOIN dim_course c ON f.course_id = c.course_id
-       GROUP BY c.instructor
-       ORDER BY total_score DESC, c.instructor ASC NULLS LAST
-       LIMIT 10""",
+    "get_student_profile": ("stu_id BIGINT", "student_profile", "student_id = stu_id"),
+    "get_instructor_profile": ("instructor_name STRING", "instructor_profile", "instructor = instructor_name"),
+    "get_top_students": ("", "top_students_by_average", "true"),
+    "get_instructor_leaderboard": ("", "top_instructors_by_total", "true"),
 }
 
 
 def register_report_functions(spark: SparkSession) -> list[str]:
-    """Create the four report table functions over the registered gold views."""
-    for ddl in REPORT_FUNCTIONS.values():
-        spark.sql(ddl)
+    """Create the report table functions over the report views, which must be registered."""
+    for name, (arguments, view, condition) in REPORT_FUNCTIONS.items():
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spark.table(view).schema)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({arguments}) RETURNS TABLE ({columns}) "
+                  f"RETURN SELECT * FROM {view} WHERE {condition}")
     return list(REPORT_FUNCTIONS)
 
 
