@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.jobs.context import RUN_TS, Layers
-from learnlake.jobs.layers_sql import ACTIVITY_TIMESTAMP_CASE, ENROLLMENT_DATE_CASE, LAYERS_SQL, STAMP
-from learnlake.operators.cleaning import conform
+from learnlake.jobs.layers_sql import LAYERS_SQL
 from learnlake.plans import gold, ingest, silver
-from learnlake.plans.routing import route_plan
-from learnlake.schemas import SILVER_ACTIVITIES, SILVER_ENROLLMENTS
+from learnlake.plans.routing import route_files, route_plan
+from learnlake.schemas import RAW_ACTIVITIES
 from learnlake.session import new_run_dir
-from learnlake.sources.csv import read_quoted_csv, write_quoted_csv
-from learnlake.sources.tables import folder_exists, publish_tables, read_folder, write_batch
+from learnlake.sources.csv import CSV_OPTIONS, read_quoted_csv, write_quoted_csv
+from learnlake.sources.tables import publish_tables, read_folder
 
 
 def csv_sizes(bronze: DataFrame, columns: list[str]) -> DataFrame:
@@ -45,44 +46,9 @@ def activity_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     g = Layers(spark, data_dir)
     bronze = g.bronze("activities")
     pending = ingest.pending_files(bronze, g.table("file_ledger"), "learning")
-    stored = silver.activity_events(ingest.rows_of_files(bronze, pending))
-    return ingest.ledger_rows(stored, pending, "learning", RUN_TS, csv_sizes(bronze, ACTIVITY_COLUMNS)).drop("ledger")
-
-
-def _seed(spark: SparkSession, rows: DataFrame, ledger: DataFrame, name: str, root: str) -> tuple[str, str]:
-    """Table and ledger folders holding what earlier runs stored (batch 0)."""
-    table_path, ledger_path = f"{root}/table", f"{root}/ledger"
-    write_batch(rows.withColumn("batch_id", F.lit(0)), table_path)
-    entries = ledger.filter(F.col("ledger") == F.lit(name)).select(*ingest.ledger_columns())
-    write_batch(entries.withColumn("batch_id", F.lit(0)).coalesce(1), ledger_path)
-    return table_path, ledger_path
-
-
-def incremental_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One incremental activity run over the stored table the ledger describes; returns appended rows.
-
-    The stored table is restored from the ledgered files present in bronze (ids 1..E), then the
-    run loads the pending files with ids from E+1.
-    """
-    g = Layers(spark, data_dir)
-    bronze, ledger = g.bronze("activities"), g.table("file_ledger")
-    root = new_run_dir(spark, "incremental_activities")
-    restored = conform(silver.silver_activities(ingest.stored_rows(bronze, ledger, "learning")), SILVER_ACTIVITIES)
-    table_path, ledger_path = _seed(spark, restored, ledger, "learning", root)
-    return ingest.run_activity_increment(spark, bronze, table_path, ledger_path, RUN_TS,
-                                         csv_sizes(bronze, ACTIVITY_COLUMNS))
-
-
-def incremental_enrollment_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One incremental enrollment run over the stored table the ledger describes; returns appended rows."""
-    g = Layers(spark, data_dir)
-    bronze, ledger = g.bronze("enrollments"), g.table("file_ledger")
-    root = new_run_dir(spark, "incremental_enrollments")
-    restored = conform(silver.silver_enrollments(ingest.stored_rows(bronze, ledger, "enrollment")),
-                       SILVER_ENROLLMENTS)
-    table_path, ledger_path = _seed(spark, restored, ledger, "enrollment", root)
-    return ingest.run_enrollment_increment(spark, bronze, table_path, ledger_path, RUN_TS,
-                                           csv_sizes(bronze, ENROLLMENT_COLUMNS))
+    rows = ingest.rows_of_files(bronze, pending)
+    return ingest.ledger_rows(silver.activity_events(rows), pending, "learning", RUN_TS,
+                              csv_sizes(rows, ACTIVITY_COLUMNS)).drop("ledger")
 
 
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +78,7 @@ def _load_silver(spark: SparkSession, g: Layers, root: str) -> dict[str, DataFra
         "students": students,
         "courses": courses,
         "enrollments": read_folder(spark, f"{root}/silver/enrollments").drop("batch_id"),
-        "activities": read_folder(spark, f"{root}/silver/activities").drop("batch_id"),
+        "activities": read_folder(spark, f"{root}/silver/activities", merge_schema=True).drop("batch_id"),
     }
 
 
@@ -127,31 +93,61 @@ def _build_and_publish(g: Layers, silver_tables: dict[str, DataFrame], root: str
     return publish_tables(frames, f"{root}/gold")
 
 
-def refresh_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_medallion(spark: SparkSession, data_dir: str, root: str | None = None,
+                      landing_dir: str | None = None) -> DataFrame:
     """Route landing files, load silver, build and publish gold; returns the published engagement fact.
 
-    The refresh runs twice: the second run finds no new file and must leave every table and ledger
-    as the first left them.
+    ``root`` is the lake, a new one by default.  A refresh of an existing lake loads only new files, and
+    with none it leaves every table and ledger as it was.  Files in ``landing_dir`` are copied to the lake's
+    bronze and archive folders; without it only the routing plan of the listed files is logged.
     """
     g = Layers(spark, data_dir)
-    root = new_run_dir(spark, "medallion")
-    route_plan(g.table("landing_files"), RUN_TS).write.mode("overwrite").parquet(f"{root}/routing_log")
+    root = root or new_run_dir(spark, "medallion")
+    log = (route_files(spark, landing_dir, f"{root}/bronze", f"{root}/archive", RUN_TS) if landing_dir
+           else route_plan(g.table("landing_files"), RUN_TS))
+    log.write.mode("overwrite").parquet(f"{root}/routing_log")
     written = _build_and_publish(g, _load_silver(spark, g, root), root)
-    first = _fingerprint(spark, root)
-    _build_and_publish(g, _load_silver(spark, g, root), root)
-    if _fingerprint(spark, root) != first:
-        raise RuntimeError("a refresh with no new file changed the tables")
     return read_folder(spark, written["fact_engagement_summary"])
 
 
-def _fingerprint(spark: SparkSession, root: str) -> dict[str, int]:
-    out = {}
-    for part in ["silver/students", "silver/courses", "silver/enrollments", "silver/activities",
-                 "ledger/students", "ledger/courses", "ledger/enrollments", "ledger/activities",
-                 "gold/fact_engagement_summary"]:
-        path = f"{root}/{part}"
-        out[part] = read_folder(spark, path).count() if folder_exists(spark, path) else -1
-    return out
+def _number(text: str, kind: str) -> Column:
+    """A plain whole number; NULL for anything else."""
+    return F.when(F.col(text).rlike("^[+-]?[0-9]+$"), F.col(text)).try_cast(kind)
+
+
+def landed_activities(files: DataFrame) -> DataFrame:
+    """Raw activity rows of files given as (filename, lines), each read by its own header.
+
+    Files are read together by header text; there are as many headers as there are versions of the export.
+    Columns that a header lacks are NULL, further ones are kept as text.
+    """
+    lines = files.where(F.size("lines") > 1).select(
+        "filename", F.element_at("lines", 1).alias("header"), F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
+    lines = lines.where(F.col("line").rlike(r"\S"))
+    rows = None
+    for (header,) in lines.select("header").distinct().collect():
+        names = next(csv.reader([header], escapechar="\\"))
+        schema = ", ".join(f"`{n}` string" for n in names)
+        options = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
+        part = lines.where(F.col("header") == header).select("filename", F.from_csv("line", schema, options).alias("r")).select(
+            "filename", *[F.when(F.col("r")[n] != "", F.col("r")[n]).alias(n) for n in names])
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    if rows is None:
+        return files.sparkSession.createDataFrame([], RAW_ACTIVITIES).withColumn("filename", F.lit(""))
+    kinds = {f.name: f.dataType.simpleString() for f in RAW_ACTIVITIES.fields}
+    missing = {n: F.lit(None).cast("string") for n in kinds if n not in rows.columns}
+    rows = rows.withColumns(missing)
+    return rows.withColumns({n: _number(n, kind) for n, kind in kinds.items() if kind != "string"})
+
+
+def load_landed_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting activity files from their text into an empty activity table, new columns included."""
+    g, root = Layers(spark, data_dir), new_run_dir(spark, "landed_activities")
+    plan = route_plan(g.table("landing_files"), RUN_TS).where(F.col("category") == "learning")
+    files = plan.join(g.table("landing_contents"), "file_path", "left").select(F.col("bronze_name").alias("filename"), "lines")
+    stored = ingest.run_activity_increment(spark, landed_activities(files), f"{root}/table", f"{root}/ledger", RUN_TS,
+                                           files=files.select("filename"))
+    return stored if "device" in stored.columns else stored.withColumn("device", F.lit(None).cast("string"))
 
 
 # Reference SQL (DuckDB) for the jobs above.
@@ -186,33 +182,3 @@ LEFT JOIN (SELECT filename, count(*) AS n
            FROM (SELECT DISTINCT student_id, course_id, activity_type, "timestamp", duration_min, filename
                  FROM bronze_activities)
            GROUP BY filename) c ON p.filename = c.filename"""
-
-INCREMENTAL_ACTIVITY_LOAD_SQL = f"""
-WITH ledgered AS (SELECT DISTINCT filename FROM file_ledger WHERE ledger = 'learning'),
-events AS (
-  SELECT student_id, course_id, activity_type, "timestamp", duration_min, filename
-  FROM bronze_activities
-  GROUP BY student_id, course_id, activity_type, "timestamp", duration_min, filename
-),
-stored AS (SELECT count(*) AS n FROM events WHERE filename IN (SELECT filename FROM ledgered)),
-pending AS (SELECT * FROM events WHERE filename NOT IN (SELECT filename FROM ledgered))
-SELECT (SELECT n FROM stored) + row_number() OVER (ORDER BY filename NULLS FIRST, student_id NULLS FIRST,
-         course_id NULLS FIRST, activity_type NULLS FIRST, "timestamp" NULLS FIRST, duration_min NULLS FIRST) AS log_id,
-       student_id, course_id, coalesce(activity_type, 'unknown') AS activity_type,
-       {ACTIVITY_TIMESTAMP_CASE} AS "timestamp",
-       coalesce(duration_min, 0) AS duration_min, filename
-FROM pending"""
-
-INCREMENTAL_ENROLLMENT_LOAD_SQL = f"""
-WITH ledgered AS (SELECT DISTINCT filename FROM file_ledger WHERE ledger = 'enrollment'),
-stored AS (SELECT DISTINCT student_id, course_id FROM bronze_enrollments
-           WHERE filename IN (SELECT filename FROM ledgered)),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY student_id, course_id
-                               ORDER BY {STAMP}, filename, enrollment_id NULLS LAST, enrollment_date NULLS LAST) AS rn
-  FROM bronze_enrollments WHERE filename NOT IN (SELECT filename FROM ledgered)
-)
-SELECT enrollment_id, student_id, course_id, {ENROLLMENT_DATE_CASE} AS enrollment_date, filename, true AS is_current
-FROM ranked r
-WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.student_id IS NOT DISTINCT FROM r.student_id
-                                                       AND s.course_id IS NOT DISTINCT FROM r.course_id)"""

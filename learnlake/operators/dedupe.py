@@ -68,13 +68,14 @@ ACTIVITY_EVENT_COLUMNS = ["student_id", "course_id", "activity_type", "timestamp
 
 def dedupe_within_file(df: DataFrame) -> DataFrame:
     """One row per raw event within a file; ``log_id`` is ignored and one of the group's ids is kept.
+    Further columns keep their smallest value, NULL last.
 
     The timestamp compares as raw text, so one instant written two ways stays twice, and the same
     event in another file stays as well.
     """
     extra = [c for c in df.columns if c not in ACTIVITY_EVENT_COLUMNS and c != "log_id"]
     return df.groupBy(*ACTIVITY_EVENT_COLUMNS).agg(
-        F.min("log_id").alias("log_id"), *[F.first(c).alias(c) for c in extra]
+        F.min("log_id").alias("log_id"), *[F.min(c).alias(c) for c in extra]
     ).select(*df.columns)
 
 

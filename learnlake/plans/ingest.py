@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from learnlake.functions.dates import utc_timestamp
+from learnlake.functions.files import load_stamp
 from learnlake.operators.history import extend_history, versions_from_loads
 from learnlake.operators.joins import new_files, rows_of_files
 from learnlake.plans import silver
-from learnlake.schemas import LEDGER, SILVER_ACTIVITIES, SILVER_COURSES, SILVER_ENROLLMENTS, SILVER_STUDENTS
+from learnlake.schemas import LEDGER, RAW_ACTIVITIES, SILVER_ACTIVITIES, SILVER_COURSES, SILVER_ENROLLMENTS, SILVER_STUDENTS
+from learnlake.sources.csv import read_listed
+from learnlake.sources.manifest import file_manifest
 from learnlake.sources.tables import folder_exists, read_folder, write_batch
 
 # Bronze folder of each ledger's files.
@@ -94,7 +97,7 @@ LAST_ID = "last_log_id"
 def _batch_state(spark, table_path: str, ledger_path: str):
     """(next batch id, ledger frame, stored table frame or None) of a table and its ledger."""
     ledger = read_folder(spark, ledger_path, merge_schema=True) if folder_exists(spark, ledger_path) else None
-    table = read_folder(spark, table_path) if folder_exists(spark, table_path) else None
+    table = read_folder(spark, table_path, merge_schema=True) if folder_exists(spark, table_path) else None
     last = ledger.agg(F.max("batch_id")).first()[0] if ledger is not None else None
     return (0 if last is None else int(last) + 1), ledger, table
 
@@ -142,14 +145,28 @@ def run_activity_increment(spark, bronze: DataFrame, table_path: str, ledger_pat
     start_after = last_stored_id(spark, seen, table, batch_id)
     rows = silver.silver_activities(rows_of_files(bronze, pending), start_after=start_after)
     write_batch(rows.withColumn("batch_id", F.lit(batch_id)), table_path)
-    stored = read_folder(spark, table_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    stored = read_folder(spark, table_path, merge_schema=True).filter(F.col("batch_id") == batch_id).drop("batch_id")
     last_id = stored.agg(F.max("log_id")).first()[0] or start_after
     entries = ledger_rows(stored, pending, "learning", run_ts, sizes).withColumns(
         {LAST_ID: F.lit(last_id).cast("long"), "batch_id": F.lit(batch_id)})
-    write_batch(entries.coalesce(1), ledger_path)
+    write_batch(entries.repartition(1), ledger_path)
     return stored
 
 
+def run_activity_folder(spark, folder: str, table_path: str, ledger_path: str, run_ts: dt.datetime,
+                        files: DataFrame | None = None) -> DataFrame:
+    """One incremental activity run over a folder of CSV files, which is listed once.
+
+    Exactly the listed files are read and ledgered, so one that arrives meanwhile waits for the next run.
+    """
+    files = files if files is not None else file_manifest(spark, folder, glob="*.csv")
+    _, seen, _ = _batch_state(spark, table_path, ledger_path)
+    pending = files.join(ledger_names(seen if seen is not None else _empty_ledger(spark), "learning"), "filename",
+                         "left_anti")
+    rows = read_listed(pending.withColumnRenamed("file_path", "path"), RAW_ACTIVITIES)
+    return run_activity_increment(spark, rows, table_path, ledger_path, run_ts, sizes=files, files=files)
+
+
 def run_enrollment_increment(spark, bronze: DataFrame, table_path: str, ledger_path: str, run_ts: dt.datetime,
                              sizes: DataFrame | None = None, files: DataFrame | None = None) -> DataFrame:
     """One incremental enrollment run: pending files, pairs already stored skipped, then the ledger."""
@@ -165,7 +182,7 @@ def run_enrollment_increment(spark, bronze: DataFrame, table_path: str, ledger_p
     write_batch(rows.withColumn("batch_id", F.lit(batch_id)), table_path)
     stored = read_folder(spark, table_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
     entries = ledger_rows(stored, pending, "enrollment", run_ts, sizes).withColumn("batch_id", F.lit(batch_id))
-    write_batch(entries.coalesce(1), ledger_path)
+    write_batch(entries.repartition(1), ledger_path)
     return stored
 
 
@@ -178,11 +195,20 @@ def latest_snapshot(spark, table_path: str) -> DataFrame | None:
     return None if last is None else table.filter(F.col("batch_id") == last).drop("batch_id")
 
 
+def _any_late(pending: DataFrame, seen: DataFrame) -> bool:
+    """Whether a pending file comes before an applied one in load order."""
+    order = F.struct(load_stamp("filename").alias("stamp"), "filename")
+    first, last = pending.agg(F.min(order)).first()[0], seen.agg(F.max(order)).first()[0]
+    return last is not None and first is not None and tuple(first) < tuple(last)
+
+
 def run_dimension_increment(spark, bronze: DataFrame, table_path: str, ledger_path: str, ledger: str,
                             run_ts: dt.datetime) -> DataFrame | None:
     """Apply the dimension loads not yet ledgered, in load order, in one pass; returns the new state.
 
-    ``ledger`` is ``student`` or ``course``.  The next state is written whole as the next
+    ``ledger`` is ``student`` or ``course``.  A file stamped before one that is already applied changes the
+    past: the history of its keys is then built anew from all their rows in ``bronze``, so the order of
+    arrival leaves no trace.  The next state is written whole as the next
     ``batch_id`` snapshot (the table is never overwritten while it is read), then the applied files
     are ledgered with the rows each load contributed.  With no pending file nothing is written.
     """
@@ -191,20 +217,28 @@ def run_dimension_increment(spark, bronze: DataFrame, table_path: str, ledger_pa
     pending = pending_files(bronze, seen, ledger)
     if pending.isEmpty():
         return latest_snapshot(spark, table_path)
-    rows = rows_of_files(bronze, pending)
     if ledger == "student":
-        loads, key, tracked, load_time = silver.student_loads(rows), "student_id", silver.STUDENT_TRACKED, "_load_time"
+        loads_of, key, tracked, load_time = silver.student_loads, "student_id", silver.STUDENT_TRACKED, "_load_time"
         schema = SILVER_STUDENTS
     else:
-        loads, key, tracked, load_time = silver.course_loads(rows), "course_id", silver.COURSE_TRACKED, None
+        loads_of, key, tracked, load_time = silver.course_loads, "course_id", silver.COURSE_TRACKED, None
         schema = SILVER_COURSES
+    loads = loads_of(rows_of_files(bronze, pending))
     existing = latest_snapshot(spark, table_path)
     if existing is None:
         state = versions_from_loads(loads, key, tracked, silver.LOAD_ORDER, load_time)
+    elif _any_late(pending, seen):
+        known = pending.select("filename").union(ledger_names(seen, ledger)).distinct()
+        touched = loads.select(F.col(key).alias("_k")).distinct()
+        rows = rows_of_files(bronze, known)
+        rows = rows.join(touched, rows[key].eqNullSafe(touched["_k"]), "left_semi")
+        rebuilt = versions_from_loads(loads_of(rows), key, tracked, silver.LOAD_ORDER, load_time)
+        others = existing.join(touched, existing[key].eqNullSafe(touched["_k"]), "left_anti")
+        state = others.unionByName(rebuilt)
     else:
         state = extend_history(existing, loads, key, tracked, silver.LOAD_ORDER, load_time)
     state = state.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     write_batch(state.withColumn("batch_id", F.lit(batch_id)), table_path)
     entries = ledger_rows(loads, pending, ledger, run_ts).withColumn("batch_id", F.lit(batch_id))
-    write_batch(entries.coalesce(1), ledger_path)
+    write_batch(entries.repartition(1), ledger_path)
     return latest_snapshot(spark, table_path)

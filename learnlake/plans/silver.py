@@ -83,17 +83,24 @@ def silver_enrollments(bronze: DataFrame, stored_pairs: DataFrame | None = None)
         "filename", F.lit(True).alias("is_current"))
 
 
+ACTIVITY_COLUMNS = ["log_id", "student_id", "course_id", "activity_type", "timestamp", "duration_min", "filename"]
+
+
+def _activity_columns(df: DataFrame) -> list[str]:
+    """The fixed columns, then any that newer files bring along."""
+    return ACTIVITY_COLUMNS + [c for c in df.columns if c not in ACTIVITY_COLUMNS]
+
+
 def activity_events(bronze: DataFrame) -> DataFrame:
     """Raw activity rows with repeats inside a file removed (values compared raw, log id ignored)."""
-    return dedupe_within_file(
-        bronze.select("log_id", "student_id", "course_id", "activity_type", "timestamp", "duration_min", "filename"))
+    return dedupe_within_file(bronze.select(*_activity_columns(bronze)))
 
 
 def clean_activities(events: DataFrame) -> DataFrame:
     """Fill defaults and parse timestamps; no trimming or case change."""
     filled = fill_defaults(events)
     return filled.withColumn("timestamp", parse_timestamp("timestamp", ACTIVITY_TIMESTAMP_FORMATS)) \
-        .select("log_id", "student_id", "course_id", "activity_type", "timestamp", "duration_min", "filename")
+        .select(*_activity_columns(events))
 
 
 def number_activities(events: DataFrame, start_after: int = 0) -> DataFrame:

@@ -162,3 +162,89 @@ def test_next_run_takes_its_first_id_from_the_ledger(spark):
     # A ledger written without the column falls back to that batch's partition of the table.
     older = ledger.drop(LAST_ID)
     assert last_stored_id(spark, older, read_folder(spark, f"{root}/t"), 1) == 3
+
+
+def test_a_file_that_arrives_during_a_run_is_loaded_by_the_next(spark, tmp_path):
+    from learnlake.sources.manifest import file_manifest
+
+    header = "log_id,student_id,course_id,activity_type,timestamp,duration_min\n"
+    folder, table, ledger = (str(tmp_path / n) for n in ("learning", "t", "l"))
+    (tmp_path / "learning").mkdir()
+    # Made-up activity drops.
+    (tmp_path / "learning" / "a_20240101000000.csv").write_text(header + "1,1,10,video,2024-01-02 10:00:00,5\n")
+    listed = file_manifest(spark, folder, glob="*.csv")
+    (tmp_path / "learning" / "b_20240102000000.csv").write_text(header + "1,2,10,quiz,2024-01-02 10:00:00,5\n")
+    assert [r.student_id for r in ingest.run_activity_folder(spark, folder, table, ledger, RUN, listed).collect()] == [1]
+    assert [r.student_id for r in ingest.run_activity_folder(spark, folder, table, ledger, RUN).collect()] == [2]
+    assert ingest.run_activity_folder(spark, folder, table, ledger, RUN).count() == 0
+    assert {r.filename: r.records_processed for r in read_folder(spark, ledger).collect()} == {
+        "a_20240101000000.csv": 1, "b_20240102000000.csv": 1}
+
+
+def test_dimension_files_may_arrive_in_any_order(spark, tmp_path):
+    import itertools
+
+    schema = "student_id bigint, name string, email string, signup_date string, location string, filename string"
+    # Made-up student drops: a value changes and changes back.
+    loads = [[(1, "Ada", None, None, "Oslo", "s_20240101000000.csv"), (None, "x", None, None, None, "s_20240101000000.csv")],
+             [(1, "Ada", None, None, "Lima", "s_20240201000000.csv"), (None, "y", None, None, None, "s_20240201000000.csv")],
+             [(1, "Ada", None, None, "Oslo", "s_20240301000000.csv"), (2, "Bo", None, None, "Rome", "s_20240301000000.csv")]]
+    whole = spark.createDataFrame(sum(loads, []), schema)
+    state = None
+    for n, order in enumerate(itertools.permutations(range(3))):
+        arrived = []
+        for k in order:
+            arrived += loads[k]
+            state = ingest.run_dimension_increment(spark, spark.createDataFrame(arrived, schema), f"{tmp_path}/t{n}",
+                                                   f"{tmp_path}/l{n}", "student", RUN)
+        expected = silver.student_history(whole).select(*state.columns)
+        assert sorted(map(tuple, state.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_refreshing_a_lake_again_changes_nothing(spark, small_dir, tmp_path):
+    from learnlake.jobs.ingest import refresh_medallion
+
+    tables = ["silver/students", "silver/courses", "silver/enrollments", "silver/activities", "ledger/students",
+              "ledger/courses", "ledger/enrollments", "ledger/activities", "gold/fact_engagement_summary"]
+
+    def contents():
+        return {t: sorted(map(str, read_folder(spark, f"{tmp_path}/{t}").collect())) for t in tables}
+    refresh_medallion(spark, small_dir, str(tmp_path))
+    before = contents()
+    refresh_medallion(spark, small_dir, str(tmp_path))
+    assert contents() == before
+
+
+def test_landed_files_are_read_by_their_own_header(spark, small_dir):
+    import csv
+
+    from learnlake.jobs.ingest import landed_activities, load_landed_activities
+
+    # Made-up export lines: an extra column, quotes, numbers that are none, blank lines.
+    files = spark.createDataFrame([
+        ("a_1.csv", ["log_id,student_id,course_id,activity_type,timestamp,duration_min,device",
+                     '1, 2,3,"vi\\"d,eo",,5 min,phone', None, "  ", "x9,4,5,,2024-01-02 10:00:00"]),
+        ("b_1.csv", ["student_id,log_id", "7,8"]), ("c_1.csv", ["log_id"]), ("d_1.csv", []), ("e_1.csv", None)],
+        "filename string, lines array<string>")
+    columns = ["filename", "log_id", "student_id", "course_id", "activity_type", "timestamp", "duration_min", "device"]
+    assert sorted(map(tuple, landed_activities(files).select(columns).collect()), key=str) == sorted([
+        ("a_1.csv", 1, None, 3, 'vi"d,eo', None, None, "phone"),
+        ("a_1.csv", None, 4, 5, None, "2024-01-02 10:00:00", None, None),
+        ("b_1.csv", 8, 7, None, None, None, None, None)], key=str)
+
+    waiting = spark.read.parquet(f"{small_dir}/landing_files.parquet").where("file_name like '%learning%'").join(
+        spark.read.parquet(f"{small_dir}/landing_contents.parquet"), "file_path").collect()
+    events = {}
+    for r in waiting:
+        for fields in csv.reader([x for x in r.lines[1:] if x and x.strip()], escapechar="\\"):
+            row = {k: v or None for k, v in zip(next(csv.reader(r.lines[:1])), fields)}
+            whole = lambda name: int(row[name]) if (row.get(name) or "x").lstrip("-").isdigit() else None
+            key = (r.file_name.replace(".csv", ""), whole("student_id"), whole("course_id"), row.get("activity_type"),
+                   row.get("timestamp"), whole("duration_min"))
+            events[key] = min(filter(None, (events.get(key), row.get("device"))), default=None)
+    got = load_landed_activities(spark, small_dir)
+    assert got.columns == ["log_id", "student_id", "course_id", "activity_type", "timestamp", "duration_min", "filename", "device"]
+    rows = got.collect()
+    assert sorted(r.log_id for r in rows) == list(range(1, len(events) + 1))
+    assert sorted((str(r.student_id), str(r.course_id), r.duration_min, str(r.device)) for r in rows) == sorted(
+        (str(k[1]), str(k[2]), k[5] or 0, str(d)) for k, d in events.items())
