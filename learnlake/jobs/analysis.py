@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from learnlake.functions.dates import (ACTIVITY_TIMESTAMP_FORMATS, ENROLLMENT_DATE_FORMATS, SIGNUP_DATE_FORMATS,
                                        parse_date, parse_iso_date, parse_timestamp, utc_date, utc_timestamp)
-from learnlake.jobs.context import Layers
+from learnlake.functions.files import load_stamp
+from learnlake.jobs.context import RUN_TS, Layers
 from learnlake.jobs.gold import publish_gold
 from learnlake.jobs.layers_sql import (ACTIVITY_TIMESTAMP_CASE, ENROLLMENT_DATE_CASE, LAUNCH_DATE_CASE, LAYERS_SQL,
-                                       SIGNUP_DATE_CASE)
+                                       SIGNUP_DATE_CASE, STAMP)
 from learnlake.operators.joins import PAIR
 from learnlake.operators.metrics import COMPLETED, completion_of, with_inactivity
-from learnlake.plans import gold, reports
+from learnlake.plans import gold, ingest, reports
 from learnlake.schemas import MONEY
 from learnlake.session import new_run_dir
-from learnlake.sources.tables import publish_tables, read_folder
+from learnlake.sources.tables import folder_exists, publish_tables, read_folder, write_batch
 
 HISTORY_INSTANT = dt.datetime(2025, 1, 1)
 
@@ -158,7 +159,61 @@ def publish_reports(spark: SparkSession, data_dir: str, student_id: int | None =
     return result
 
 
+def quarters_between(first: str, last: str) -> list[dt.date]:
+    """The day after each calendar quarter from the one that holds one load stamp to that of another."""
+    quarter, end = (int(s[:4]) * 4 + (int(s[4:6]) - 1) // 3 for s in (first, last))
+    return [dt.date(q // 4, q % 4 * 3 + 1, 1) for q in range(quarter + 1, end + 2)]
+
+
+def engagement_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The engagement fact as it stood after each calendar quarter, from one lake refreshed quarter by quarter.
+
+    ``root`` is the lake, a new one by default.  Each refresh loads only the files that its ledgers lack; with a
+    lake that already has a quarter, that quarter's snapshot comes out the same again.
+    """
+    g, root = Layers(spark, data_dir), root or new_run_dir(spark, "snapshots")
+    activities, enrollments = g.bronze("activities"), g.bronze("enrollments")
+    stamps = activities.select("filename").union(enrollments.select("filename")).select(load_stamp("filename").alias("s"))
+    first, last = stamps.where("s <> ''").agg(F.min("s"), F.max("s")).first()
+    for as_of in quarters_between(first, last) if first else []:
+        landed = load_stamp("filename") < F.lit(as_of.strftime("%Y%m%d000000"))
+        ingest.run_enrollment_increment(spark, enrollments.where(landed), f"{root}/enrollments",
+                                        f"{root}/ledger/enrollments", RUN_TS)
+        ingest.run_activity_increment(spark, activities.where(landed), f"{root}/activities",
+                                      f"{root}/ledger/activities", RUN_TS)
+        if folder_exists(spark, f"{root}/activities") and folder_exists(spark, f"{root}/enrollments"):
+            fact = gold.fact_engagement_summary(read_folder(spark, f"{root}/activities"),
+                                                read_folder(spark, f"{root}/enrollments"), as_of)
+            write_batch(fact.withColumn("as_of", F.lit(as_of)), f"{root}/snapshots", "as_of")
+    if not folder_exists(spark, f"{root}/snapshots"):
+        return g.fact.limit(0).select(F.lit(None).cast("date").alias("as_of"), "*")
+    return read_folder(spark, f"{root}/snapshots").select(F.col("as_of").cast("date").alias("as_of"), *g.fact.columns)
+
+
 # Reference SQL (DuckDB) for the jobs above.
+ENGAGEMENT_SNAPSHOTS_SQL = LAYERS_SQL + f""",
+stamps AS (
+  SELECT try_strptime(nullif({STAMP}, ''), '%Y%m%d%H%M%S') AS t
+  FROM (SELECT filename FROM bronze_activities UNION ALL SELECT filename FROM bronze_enrollments)
+),
+quarters AS (
+  SELECT CAST(unnest(generate_series(date_trunc('quarter', min(t)) + INTERVAL 3 MONTH,
+                                     date_trunc('quarter', max(t)) + INTERVAL 3 MONTH, INTERVAL 3 MONTH)) AS DATE) AS as_of
+  FROM stamps
+),
+pairs AS (
+  SELECT student_id, course_id, min({STAMP}) AS since FROM bronze_enrollments GROUP BY student_id, course_id
+)
+SELECT *, CASE WHEN days_inactive > 365 THEN 'At-Risk' ELSE 'Active' END AS status
+FROM (SELECT as_of, a.student_id, a.course_id, CAST(sum(duration_min) AS BIGINT) AS total_time_spent,
+             count(*) AS activity_count, total_time_spent * activity_count AS engagement_score,
+             max("timestamp") AS last_activity,
+             CAST(date_diff('day', CAST(max("timestamp") AS DATE), as_of) AS INTEGER) AS days_inactive
+      FROM quarters JOIN silver_activities a ON {STAMP} < strftime(as_of, '%Y%m%d000000')
+      JOIN pairs p ON a.student_id = p.student_id AND a.course_id = p.course_id
+                   AND p.since < strftime(as_of, '%Y%m%d000000')
+      GROUP BY as_of, a.student_id, a.course_id)"""
+
 STUDENT_HISTORY_AS_OF_SQL = LAYERS_SQL + """
 SELECT student_id, name, email, signup_date, location, start_date, end_date FROM silver_students
 WHERE start_date <= TIMESTAMP '2025-01-01 00:00:00' AND end_date > TIMESTAMP '2025-01-01 00:00:00'"""

@@ -8,8 +8,9 @@ from learnlake.jobs.context import Layers
 from learnlake.jobs.layers_sql import LAYERS_SQL
 from learnlake.operators.dedupe import distinct_history
 from learnlake.plans import reports
-from learnlake.plans.sql_functions import register_report_functions, register_views, report_sql
+from learnlake.plans.sql_functions import register_report_functions, report_sql
 from learnlake.session import checkpoint_dir
+from learnlake.sources.tables import register_tables
 
 # Student followed by the history reports (the shared account that is active in every load).
 HISTORY_STUDENT = 2
@@ -169,7 +170,7 @@ def instructor_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _register(g: Layers) -> None:
-    register_views(g.spark, {
+    register_tables(g.spark, {
         "student_profile": _profile(g), "instructor_profile": reports.instructor_profile(g.fact, g.dim_course),
         "instructor_courses": reports.instructor_courses(g.fact, g.dim_course),
         "top_students_by_average": reports.top_students_by_average(g.fact, g.dim_student),

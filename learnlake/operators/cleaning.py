@@ -17,17 +17,6 @@ OPEN_END = dt.datetime(9999, 12, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
 ACTIVITY_DEFAULTS = {"duration_min": 0, "activity_type": "unknown"}
 
 
-def project(df: DataFrame, columns: list[str] | None = None, rename: dict[str, str] | None = None,
-            drop: list[str] | None = None) -> DataFrame:
-    """Select, rename and drop columns."""
-    out = df.select(*columns) if columns else df
-    if rename:
-        out = out.withColumnsRenamed(rename)
-    if drop:
-        out = out.drop(*drop)
-    return out
-
-
 def lookup(df: DataFrame, **keys) -> DataFrame:
     """Equality filter on one or more columns; values are bound as literals."""
     cond = F.lit(True)
@@ -52,15 +41,6 @@ def fill_defaults(df: DataFrame, defaults: dict[str, object] | None = None) -> D
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
-def stamp_validity(df: DataFrame, run_ts: dt.datetime | Column | None = None, dated: bool = False) -> DataFrame:
-    """Mark rows current; dated tables also get ``start_date`` = run time and an open ``end_date``."""
-    out = df.withColumn("is_current", F.lit(True))
-    if dated:
-        start = run_ts if isinstance(run_ts, Column) else utc_timestamp(run_ts)
-        out = out.withColumns({"start_date": start, "end_date": open_end()})
-    return out
-
-
 def open_end() -> Column:
     """End date of a version that is still open."""
     return utc_timestamp(OPEN_END)

@@ -48,11 +48,6 @@ def star_join(fact: DataFrame, *dims: tuple[DataFrame, str]) -> DataFrame:
     return out
 
 
-def courses_with_engagement(courses: DataFrame, fact: DataFrame) -> DataFrame:
-    """Every course, with its fact rows when it has any."""
-    return courses.join(fact, "course_id", "left")
-
-
 def students_with_enrollments(students: DataFrame, enrollments: DataFrame, courses: DataFrame,
                               fact: DataFrame) -> DataFrame:
     """Students, their enrollments, those courses and the matching fact rows, all left joins."""

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from learnlake.operators.cleaning import current_rows, require_key
 from learnlake.operators.dedupe import nulls_last, pick_one
 from learnlake.operators.joins import PAIR, activity_since_launch
 from learnlake.operators.metrics import completion_of, engagement_measures, with_inactivity
@@ -15,20 +16,20 @@ from learnlake.schemas import MONEY
 
 def dim_student(students: DataFrame) -> DataFrame:
     """Current student rows with ``student_is_current``."""
-    return students.filter(F.col("is_current")).select(
+    return current_rows(students).select(
         "student_id", "name", "email", "signup_date", "location", F.col("is_current").alias("student_is_current"))
 
 
 def dim_course(courses: DataFrame) -> DataFrame:
     """Current course rows with ``course_is_current``."""
-    return courses.filter(F.col("is_current")).select(
+    return current_rows(courses).select(
         "course_id", "course_name", "category", "instructor", "launch_date", "course_duration",
         F.col("is_current").alias("course_is_current"))
 
 
 def fact_enrollment(enrollments: DataFrame) -> DataFrame:
     """One current row per enrollment id; shared ids keep the smallest student, then course."""
-    current = enrollments.filter(F.col("is_current")).select(
+    current = current_rows(enrollments).select(
         "enrollment_id", "student_id", "course_id", "enrollment_date")
     picked = pick_one(current, ["enrollment_id"], [*nulls_last("student_id"), *nulls_last("course_id")])
     return picked.withColumn("enroll_is_current", F.lit(True))
@@ -36,7 +37,7 @@ def fact_enrollment(enrollments: DataFrame) -> DataFrame:
 
 def fact_enrollments_view(enrollments: DataFrame) -> DataFrame:
     """Every stored enrollment that has an id, four columns, no dedup."""
-    return enrollments.filter(F.col("enrollment_id").isNotNull()).select(
+    return require_key(enrollments, "enrollment_id").select(
         "enrollment_id", "student_id", "course_id", "enrollment_date")
 
 

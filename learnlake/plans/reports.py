@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnlake.operators.cleaning import lookup, require_key
+from learnlake.operators.joins import star_join, students_with_enrollments
 from learnlake.operators.metrics import ACTIVE, AT_RISK, decimal_mean
 from learnlake.schemas import MEAN
 
@@ -110,15 +112,13 @@ def approx_course_reach(activities: DataFrame) -> DataFrame:
 
 def resolve_student(students: DataFrame, name: str | None = None) -> DataFrame:
     """Each display name with the lowest student id carrying it."""
-    named = students.filter(F.col("name").isNotNull())
-    if name is not None:
-        named = named.filter(F.col("name") == F.lit(name))
+    named = require_key(students, "name") if name is None else lookup(students, name=name)
     return named.groupBy("name").agg(F.min("student_id").alias("student_id"))
 
 
 def student_time_by_course(fact: DataFrame, students: DataFrame, courses: DataFrame) -> DataFrame:
-    joined = fact.join(students.select("student_id"), "student_id", "inner") \
-        .join(courses.select("course_id", "course_name", "category"), "course_id", "inner")
+    joined = star_join(fact, (students.select("student_id"), "student_id"),
+                       (courses.select("course_id", "course_name", "category"), "course_id"))
     return joined.groupBy("student_id", "course_name", "category").agg(
         F.sum("total_time_spent").cast("long").alias("total_time_spent"))
 
@@ -139,15 +139,10 @@ def student_profile(students: DataFrame, enrollments: DataFrame, courses: DataFr
     """One row per enrollment of every current student (one row for a student without any)."""
     s = students.select("student_id", "name", "email", "location", "signup_date")
     if student_id is not None:
-        s = s.filter(F.col("student_id") == F.lit(student_id))
-    e = enrollments.select("student_id", "course_id", "enrollment_id", "enrollment_date")
-    c = courses.select(F.col("course_id").alias("_c_id"), "course_name", "category", "instructor", "course_duration")
-    f = fact.select(F.col("student_id").alias("_f_s"), F.col("course_id").alias("_f_c"), "total_time_spent",
-                    "activity_count", "engagement_score", "last_activity", "days_inactive", "status")
-    out = s.join(e, "student_id", "left")
-    out = out.join(c, out["course_id"] == c["_c_id"], "left")
-    out = out.join(f, (out["student_id"] == f["_f_s"]) & (out["course_id"] == f["_f_c"]), "left")
-    return out.select(*PROFILE_COLUMNS)
+        s = lookup(s, student_id=student_id)
+    return students_with_enrollments(
+        s, enrollments.select("student_id", "course_id", "enrollment_id", "enrollment_date"),
+        courses.select("course_id", "course_name", "category", "instructor", "course_duration"), fact).select(*PROFILE_COLUMNS)
 
 
 ENGAGEMENT_COLUMNS = ["student_id", "name", "email", "location", "course_id", "course_name", "category", "instructor",
@@ -158,18 +153,17 @@ ENGAGEMENT_COLUMNS = ["student_id", "name", "email", "location", "course_id", "c
 def student_engagement(fact: DataFrame, students: DataFrame, courses: DataFrame,
                        student_id: int | None = None) -> DataFrame:
     """One row per course with engagement for every current student."""
-    f = fact if student_id is None else fact.filter(F.col("student_id") == F.lit(student_id))
-    joined = f.join(students.select("student_id", "name", "email", "location"), "student_id", "inner") \
-        .join(courses.select("course_id", "course_name", "category", "instructor", "course_duration"),
-              "course_id", "inner")
-    return joined.select(*ENGAGEMENT_COLUMNS)
+    f = fact if student_id is None else lookup(fact, student_id=student_id)
+    return star_join(
+        f, (students.select("student_id", "name", "email", "location"), "student_id"),
+        (courses.select("course_id", "course_name", "category", "instructor", "course_duration"), "course_id")).select(*ENGAGEMENT_COLUMNS)
 
 
 def instructor_profile(fact: DataFrame, courses: DataFrame, instructor: str | None = None) -> DataFrame:
     """Per instructor and course name: students, exact mean score, minutes, activities (active courses)."""
     c = courses.select("course_id", "instructor", "course_name", "category")
     if instructor is not None:
-        c = c.filter(F.col("instructor") == F.lit(instructor))
+        c = lookup(c, instructor=instructor)
     joined = fact.join(c, "course_id", "inner")
     return joined.groupBy("instructor", "course_name", "category").agg(
         F.count_distinct("student_id").alias("total_students"),
@@ -182,7 +176,7 @@ def instructor_courses(fact: DataFrame, courses: DataFrame, instructor: str | No
     """Per instructor and course name, keeping courses without engagement (0 students, NULL measures)."""
     c = courses.select("course_id", "instructor", "course_name", "category")
     if instructor is not None:
-        c = c.filter(F.col("instructor") == F.lit(instructor))
+        c = lookup(c, instructor=instructor)
     keys = ["instructor", "course_name", "category"]
     measured = fact.join(c, "course_id").groupBy(*keys).agg(
         F.count_distinct("student_id").alias("_students"),

@@ -10,11 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def register_views(spark: SparkSession, frames: dict[str, DataFrame]) -> None:
-    for name, df in frames.items():
-        df.createOrReplaceTempView(name)
-
-
 # Table functions: name, typed arguments, and the report view and filter that answer a call.
 REPORT_FUNCTIONS = {
     "get_student_profile": ("stu_id BIGINT", "student_profile", "student_id = stu_id"),
