@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from learnlake.functions.numbers import kpi_number
 from learnlake.operators.cleaning import lookup, require_key
 from learnlake.operators.joins import star_join, students_with_enrollments
 from learnlake.operators.metrics import ACTIVE, AT_RISK, decimal_mean
@@ -40,9 +41,9 @@ def top_students_by_total(fact: DataFrame, students: DataFrame, k: int = LEADERB
     """Student groups (display name, location) by summed engagement score."""
     joined = fact.join(students.select("student_id", "name", "location"), "student_id", "inner")
     return joined.groupBy("name", "location").agg(
-        F.sum("engagement_score").cast("long").alias("total_score"),
-        F.sum("total_time_spent").cast("long").alias("total_time"),
-        F.sum("activity_count").cast("long").alias("activities"),
+        kpi_number(F.sum("engagement_score")).alias("total_score"),
+        kpi_number(F.sum("total_time_spent")).alias("total_time"),
+        kpi_number(F.sum("activity_count")).alias("activities"),
     ).orderBy(F.desc("total_score"), _asc("name"), _asc("location")).limit(k)
 
 
@@ -50,9 +51,9 @@ def top_students_by_average(fact: DataFrame, students: DataFrame, k: int = LEADE
     """Student names by mean engagement score per enrolled course (namesakes merge)."""
     joined = fact.join(students.select("student_id", "name"), "student_id", "inner")
     return joined.groupBy(F.col("name").alias("student_name")).agg(
-        F.sum("total_time_spent").cast("long").alias("total_time_spent"),
+        kpi_number(F.sum("total_time_spent")).alias("total_time_spent"),
         decimal_mean("engagement_score").alias("avg_engagement_score"),
-        F.sum("activity_count").cast("long").alias("activity_count"),
+        kpi_number(F.sum("activity_count")).alias("activity_count"),
     ).orderBy(F.desc("avg_engagement_score"), _asc("student_name")).limit(k)
 
 
@@ -62,8 +63,8 @@ def top_instructors_by_total(fact: DataFrame, courses: DataFrame, k: int = LEADE
     return joined.groupBy("instructor").agg(
         F.count_distinct("student_id").alias("total_students"),
         F.sum("engagement_score").cast(MEAN).alias("total_score"),
-        F.sum("total_time_spent").cast("long").alias("total_time"),
-        F.sum("activity_count").cast("long").alias("activities"),
+        kpi_number(F.sum("total_time_spent")).alias("total_time"),
+        kpi_number(F.sum("activity_count")).alias("activities"),
     ).orderBy(F.desc("total_score"), _asc("instructor")).limit(k)
 
 
@@ -73,7 +74,7 @@ def top_instructors_by_average(fact: DataFrame, courses: DataFrame, k: int = LEA
     measured = fact.join(courses.select("course_id", "instructor"), "course_id").groupBy("instructor").agg(
         F.count_distinct("student_id").alias("_students"),
         F.avg("engagement_score").alias("avg_engagement_score"),
-        F.sum("total_time_spent").cast("long").alias("total_time_spent"))
+        kpi_number(F.sum("total_time_spent")).alias("total_time_spent"))
     groups = courses.groupBy("instructor").agg(F.count_distinct("course_id").alias("total_courses"))
     avg_order = F.col("avg_engagement_score").desc_nulls_first() if nulls_first \
         else F.col("avg_engagement_score").desc_nulls_last()
@@ -120,13 +121,13 @@ def student_time_by_course(fact: DataFrame, students: DataFrame, courses: DataFr
     joined = star_join(fact, (students.select("student_id"), "student_id"),
                        (courses.select("course_id", "course_name", "category"), "course_id"))
     return joined.groupBy("student_id", "course_name", "category").agg(
-        F.sum("total_time_spent").cast("long").alias("total_time_spent"))
+        kpi_number(F.sum("total_time_spent")).alias("total_time_spent"))
 
 
 def instructor_time_by_course(fact: DataFrame, courses: DataFrame) -> DataFrame:
     joined = fact.join(courses.select("course_id", "instructor", "course_name", "category"), "course_id", "inner")
     return joined.groupBy("instructor", "course_name", "category").agg(
-        F.sum("total_time_spent").cast("long").alias("total_time_spent"))
+        kpi_number(F.sum("total_time_spent")).alias("total_time_spent"))
 
 
 PROFILE_COLUMNS = ["student_id", "name", "email", "location", "signup_date", "course_name", "category", "instructor",
@@ -168,8 +169,8 @@ def instructor_profile(fact: DataFrame, courses: DataFrame, instructor: str | No
     return joined.groupBy("instructor", "course_name", "category").agg(
         F.count_distinct("student_id").alias("total_students"),
         decimal_mean("engagement_score").alias("avg_engagement_score"),
-        F.sum("total_time_spent").cast("long").alias("total_time_spent"),
-        F.sum("activity_count").cast("long").alias("activity_count"))
+        kpi_number(F.sum("total_time_spent")).alias("total_time_spent"),
+        kpi_number(F.sum("activity_count")).alias("activity_count"))
 
 
 def instructor_courses(fact: DataFrame, courses: DataFrame, instructor: str | None = None) -> DataFrame:
@@ -181,8 +182,8 @@ def instructor_courses(fact: DataFrame, courses: DataFrame, instructor: str | No
     measured = fact.join(c, "course_id").groupBy(*keys).agg(
         F.count_distinct("student_id").alias("_students"),
         F.avg("engagement_score").alias("avg_engagement_score"),
-        F.sum("total_time_spent").cast("long").alias("total_time_spent"),
-        F.sum("activity_count").cast("long").alias("activity_count"))
+        kpi_number(F.sum("total_time_spent")).alias("total_time_spent"),
+        kpi_number(F.sum("activity_count")).alias("activity_count"))
     return _for_all(c.select(*keys).distinct(), measured, keys).select(
         *keys, _zero("_students").alias("total_students"), "avg_engagement_score", "total_time_spent", "activity_count")
 
@@ -195,8 +196,8 @@ def student_kpis(profile: DataFrame) -> DataFrame:
     """Per student: contact details, totals and mean score with NULL read as 0."""
     return profile.groupBy("student_id").agg(
         F.first("email").alias("email"), F.first("location").alias("location"),
-        F.sum(_zero("total_time_spent")).cast("long").alias("total_time"),
-        F.sum(_zero("activity_count")).cast("long").alias("total_activities"),
+        kpi_number(F.sum(_zero("total_time_spent"))).alias("total_time"),
+        kpi_number(F.sum(_zero("activity_count"))).alias("total_activities"),
         F.avg(_zero("engagement_score").cast("double")).alias("avg_score"))
 
 
@@ -231,7 +232,7 @@ def instructor_kpis(courses_report: DataFrame) -> DataFrame:
     """Per instructor: distinct course names, summed per-course students, mean of course means two ways."""
     return courses_report.groupBy("instructor").agg(
         F.count_distinct("course_name").alias("total_courses"),
-        F.sum("total_students").cast("long").alias("total_students"),
+        kpi_number(F.sum("total_students")).alias("total_students"),
         F.avg("avg_engagement_score").alias("avg_score_skip_null"),
         F.avg(F.coalesce(F.col("avg_engagement_score"), F.lit(0.0))).alias("avg_score_null_as_zero"))
 
@@ -244,8 +245,8 @@ def instructor_category_engagement(courses_report: DataFrame) -> DataFrame:
 def student_dashboard(students: DataFrame, profile: DataFrame, engagement: DataFrame) -> DataFrame:
     """Per current student: KPIs with both status summaries, in one aggregate over the profile."""
     per_student = profile.groupBy("student_id", "name").agg(
-        F.sum(_zero("total_time_spent")).cast("long").alias("total_time"),
-        F.sum(_zero("activity_count")).cast("long").alias("total_activities"),
+        kpi_number(F.sum(_zero("total_time_spent"))).alias("total_time"),
+        kpi_number(F.sum(_zero("activity_count"))).alias("total_activities"),
         F.avg(_zero("engagement_score").cast("double")).alias("avg_score"),
         status_all(F.col("status")).alias("status_all"))
     mode = engagement.groupBy("student_id").agg(status_mode(F.col("status")).alias("_mode"))
@@ -259,7 +260,7 @@ def instructor_dashboard(fact: DataFrame, courses: DataFrame) -> DataFrame:
     kpis = instructor_kpis(instructor_courses(fact, courses))
     reach = fact.join(courses.select("course_id", "instructor"), "course_id").groupBy("instructor").agg(
         F.count_distinct("student_id").alias("reach"),
-        F.sum("total_time_spent").cast("long").alias("total_time"))
+        kpi_number(F.sum("total_time_spent")).alias("total_time"))
     return _for_all(kpis, reach, ["instructor"]).select(
         "instructor", "total_courses", "total_students", "avg_score_skip_null",
         "avg_score_null_as_zero", _zero("reach").alias("reach"), "total_time")
