@@ -13,7 +13,7 @@ from learnlake.llm.bpe import byte_letters
 #: How byte-level vocabularies of this kind cut a text before merging; merges never cross a cut.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 250_000
 
 
 class ByteEncoder(dict):

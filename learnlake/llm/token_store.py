@@ -25,7 +25,7 @@ MAGIC = b"LLTOKENS"
 FOOTER = "<qqqqq8s"
 FOOTER_BYTES = struct.calcsize(FOOTER)
 SAMPLE = 256
-READ_IDS = 4_000_000
+READ_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
