@@ -40,7 +40,10 @@ def byte_letters() -> list[str]:
 
 
 class WordBpe(dict):
-    """Encoder for a tokenizer file of kind BPE with lower-cased words that end in a suffix.  It maps words to their packed ids."""
+    """Encoder for a tokenizer file of kind BPE with lower-cased words that end in a suffix.
+
+    As a dictionary it maps the words seen so far to their packed ids.
+    """
 
     def __init__(self, spec: str):
         super().__init__()

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from learnlake.llm import byte_tokens
 
@@ -119,33 +120,28 @@ def conversation_digests(formatted: DataFrame, spec: str, template: ChatTemplate
     """
     ordered = formatted.select(F.col(id_column).alias("conv"), "position", "ids", "mask").repartition(
         "conv").sortWithinPartitions("conv", "position")
-    names = ["conv", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    kind = to_arrow_type(ordered.schema["conv"].dataType)
+    schema = pa.schema([("conv", kind), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                        ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_tokens.load(spec, special_as_text=True)
-        current, open_one = None, None
-        kind = None
+        current, digest = None, None
         for batch in batches:
-            kind, rows = batch.schema.field("conv").type, []
+            done = []
             for conv, ids, mask in zip(batch.column("conv").to_pylist(), batch.column("ids"), batch.column("mask")):
-                if open_one is None or conv != current:
-                    if open_one:
-                        rows.append(open_one.row(current))
-                    current, open_one = conv, Digest()
-                open_one.add(*read_turn(encoder, template, np.array(ids.values), np.array(mask.values)))
-            yield batch_of(rows, names, kind)
-        if open_one:
-            yield batch_of([open_one.row(current)], names, kind)
+                if digest is None or conv != current:
+                    if digest:
+                        done.append({"conv": current} | digest.row())
+                    current, digest = conv, Digest()
+                digest.add(*read_turn(encoder, template, np.array(ids.values), np.array(mask.values)))
+            yield pa.RecordBatch.from_pylist(done, schema)
+        if digest:
+            yield pa.RecordBatch.from_pylist([{"conv": current} | digest.row()], schema)
 
-    kind = dict(ordered.dtypes)["conv"]
-    return ordered.mapInArrow(work, f"conv {kind}, n_turns long, turns_sha256 string, loss_chars long, "
-                                    "loss_sha256 string, formatted_chars long").withColumnRenamed("conv", id_column)
-
-
-def batch_of(rows: list[tuple], names: list[str], kind: pa.DataType) -> pa.RecordBatch:
-    types = [kind, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-    columns = list(zip(*rows)) or [()] * len(names)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+    return ordered.mapInArrow(work, f"conv {dict(ordered.dtypes)['conv']}, n_turns long, turns_sha256 string, "
+                                    "loss_chars long, loss_sha256 string, formatted_chars long").withColumnRenamed(
+        "conv", id_column)
 
 
 class Digest:
@@ -162,5 +158,6 @@ class Digest:
         self.learnt_chars += len(learnt)
         self.chars += len(formatted)
 
-    def row(self, conv: object) -> tuple:
-        return (conv, self.count, self.turns.hexdigest(), self.learnt_chars, self.learnt.hexdigest(), self.chars)
+    def row(self) -> dict[str, int | str]:
+        return {"n_turns": self.count, "turns_sha256": self.turns.hexdigest(), "loss_chars": self.learnt_chars,
+                "loss_sha256": self.learnt.hexdigest(), "formatted_chars": self.chars}
