@@ -143,7 +143,8 @@ def student_profile(students: DataFrame, enrollments: DataFrame, courses: DataFr
         s = lookup(s, student_id=student_id)
     return students_with_enrollments(
         s, enrollments.select("student_id", "course_id", "enrollment_id", "enrollment_date"),
-        courses.select("course_id", "course_name", "category", "instructor", "course_duration"), fact).select(*PROFILE_COLUMNS)
+        courses.select("course_id", "course_name", "category", "instructor", "course_duration"), fact,
+    ).select(*PROFILE_COLUMNS)
 
 
 ENGAGEMENT_COLUMNS = ["student_id", "name", "email", "location", "course_id", "course_name", "category", "instructor",

@@ -1,6 +1,5 @@
 """Building blocks on small frames made up for the test."""
 
-import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
