@@ -27,7 +27,7 @@ SIMILARITY = 0.8
 RADIUS = 7
 BLOCKS = 4
 #: One window length and stride serve all items up to this factor longer.
-LENGTH_STEP = 1.25
+LENGTH_STEP = 1.35
 ITEMS_AT_ONCE = 5_000
 BLOCK_WORDS = 32_768
 PUNCTUATION = re.compile(r"[\W_]+")
@@ -124,17 +124,26 @@ class BenchmarkIndex:
             if len(self.items[i]) >= LENGTH_STEP * shortest:
                 shortest = len(self.items[i])
             # Documents are read at every ``stride``-th word.  Wherever an item stands in them, one of its
-            # first ``stride`` windows starts at such a word.
+            # first ``stride`` windows starts at such a word.  Most often one of the next windows does too,
+            # which finds the item if a changed word spoils the first.
             stride = max(1, shortest // 4)
-            length = shortest - stride + 1
+            length = -(-2 * shortest // 3)
+            offsets = min(2 * stride, len(self.items[i]) - length + 1)
             codes, _, distinct = word_codes([self.items[i]])
-            prints = window_prints(running_sums(word_bits(distinct)[codes]), length, 1, stride)
+            prints = window_prints(running_sums(word_bits(distinct)[codes]), length, 1, offsets)
             rows.setdefault((length, stride), []).extend((int(p), i, offset) for offset, p in enumerate(prints))
         self.tables = [WindowTable.build(*key, part) for key, part in rows.items()]
 
-    def similarity(self, item: int, window: list[bytes]) -> float:
-        """Weighted Jaccard similarity of the shingles of an item and of a window."""
-        mine, other = self.shingles[item], shingle_counts(window)
+    def similarity(self, item: int, passage: list[bytes]) -> float:
+        """Weighted Jaccard similarity of the shingles of an item and of a passage.
+
+        The passage counts from its first to its last shingle that the item has too, so the words around a
+        copy don't matter.
+        """
+        mine = self.shingles[item]
+        runs = list(zip(*(passage[i:] for i in range(SHINGLE_WORDS))))
+        common = [i for i, s in enumerate(runs) if s in mine]
+        other = Counter(runs[common[0]:common[-1] + 1]) if common else Counter()
         both = either = 0.0
         for s in mine.keys() | other.keys():
             weight = self.weight.get(s, 1.0)
@@ -164,11 +173,14 @@ class BenchmarkIndex:
                         if item in found[text] or (item, start) in tried:
                             continue
                         tried.add((item, start))
-                        end = start + len(self.items[item])
-                        where = np.arange(max(start, 0), min(end, len(codes)))
-                        where = where[owner[where] == text]
-                        if self.similarity(item, [plains[c] for c in codes[where]]) >= SIMILARITY:
-                            found[text].add(item)
+                        # Added words make a copy longer than the item, and move its start.
+                        size = len(self.items[item])
+                        for slack in (0, size // 5):
+                            where = np.arange(max(start - slack, 0), min(start + size + slack, len(codes)))
+                            where = where[owner[where] == text]
+                            if self.similarity(item, [plains[c] for c in codes[where]]) >= SIMILARITY:
+                                found[text].add(item)
+                                break
         return found
 
 

@@ -43,6 +43,23 @@ def test_all_leaks_and_only_leaks(spark, monkeypatch):
     assert {r.doc_id for r in clean.collect()} == {i for i, _ in docs} - {d for d, _ in leaks}
 
 
+def test_edited_copies():
+    """Made-up items with a word changed, added or taken out are found if enough of their shingles stay."""
+    items = [passage(n) for n in range(45, 75)]
+    index = decontaminate.BenchmarkIndex([" ".join(ws) for ws in items])
+    texts, expected = [], []
+    for i, ws in enumerate(items):
+        for at in range(0, len(ws), 4):
+            for edited in (ws[:at] + ["new"] + ws[at + 1:], ws[:at] + ["new"] + ws[at:], ws[:at] + ws[at + 1:]):
+                if index.similarity(i, decontaminate.plain_words(" ".join(edited))) >= decontaminate.SIMILARITY:
+                    texts.append(" ".join(passage(at + 7) + edited + passage(20)))
+                    expected.append({i})
+    found = index.search(texts)
+    assert len(texts) > 900
+    assert sum(f == e for f, e in zip(found, expected)) >= 0.995 * len(texts)
+    assert all(f <= e for f, e in zip(found, expected))
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
