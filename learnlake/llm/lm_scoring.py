@@ -1,136 +1,308 @@
-"""Score documents by how well each word can be predicted from the words on both sides.
+"""Score documents by how well each token can be predicted from the tokens on both sides.
 
-A word's probability is that of its class, given the classes of its neighbours, times its share of the class.
-A small network predicts the class.  All it can learn from the corpus is how often each class stands
-between each pair of classes, so Spark counts that over every document and numpy trains on the counts:
-the result is that of training on every single word.
+Frequent words are tokens of their own; other words are spelled with frequent parts of words, characters or
+bytes, so every text can be told apart from every other.  A network predicts each token from the embeddings
+of its neighbours.  Spark counts the words of all documents, from which the vocabulary is made, and draws the
+documents that the network is trained on; their number grows with the corpus.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from learnlake.llm.text import batch_column, slices, words
-
-#: Words are told apart by a hash of so many values, which bounds what reaches the driver.
-VOCABULARY = 1 << 18
-CLASSES = 64
-#: The class beside the first and last word of a text.
-EDGE = CLASSES
-HIDDEN = 48
-
-
-def word_numbers(word_lists: list[list[bytes]]) -> np.ndarray:
-    """A number below VOCABULARY for each word, all texts in one array."""
-    return np.fromiter((zlib.crc32(w) for ws in word_lists for w in ws), np.int64) & (VOCABULARY - 1)
-
-
-def word_classes(counts: np.ndarray) -> np.ndarray:
-    """Half of the classes hold one frequent word each; the others share the rest, each with equal mass."""
-    order = np.argsort(-counts, kind="stable")
-    own = CLASSES // 2
-    classes = np.empty(VOCABULARY, np.int64)
-    classes[order[:own]] = np.arange(own)
-    mass = np.cumsum(counts[order[own:]])
-    share = (mass - counts[order[own:]]) * own // max(1, int(mass[-1]))
-    classes[order[own:]] = own + np.minimum(share, own - 1)
-    return classes
-
-
-def contexts(word_lists: list[list[bytes]], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers, and for each word the cell (class before, class after, class) and its text."""
-    sizes = np.fromiter(map(len, word_lists), np.int64, len(word_lists))
-    owner = np.repeat(np.arange(len(word_lists)), sizes)
-    numbers = word_numbers(word_lists)
-    own = classes[numbers]
-    before, after = np.full(len(own), EDGE), np.full(len(own), EDGE)
-    same = owner[1:] == owner[:-1]
-    before[1:][same] = own[:-1][same]
-    after[:-1][same] = own[1:][same]
-    return numbers, (before * (CLASSES + 1) + after) * CLASSES + own, owner
-
-
-def count_over(documents: DataFrame, text_column: str, size: int,
-               cells: Callable[[list[list[bytes]]], np.ndarray]) -> np.ndarray:
-    """How often each cell below ``size`` occurs in all texts: counted in each task, then summed."""
+from learnlake.llm.text import batch_column, slices, word_codes, words
+
+FREQUENT_WORDS = 12_000
+FREQUENT_PARTS = 4_000
+PART_CHARS = 3
+#: Parts start with a space, which no word has.
+PART = b" "
+#: So many tokens on each side are seen.
+REACH = 3
+PLACES = [p for p in range(-REACH, REACH + 1) if p]
+SIZE = 32
+#: Tokens are predicted in two steps, group and member, which together give each token's own probability.
+GROUPS = 128
+BATCH = 4_096
+#: Training sees this share of the corpus's words, and no fewer than LEAST_WORDS, if need be by repetition.
+SHARE = 0.01
+LEAST_WORDS = 1_000_000
+#: A task hands on its counts when it holds so many distinct words.
+HELD_WORDS = 500_000
+
+
+def parts(word: bytes) -> list[str]:
+    text = word.decode("utf-8", "surrogatepass")
+    return [text[i:i + PART_CHARS] for i in range(0, len(text), PART_CHARS)]
+
+
+def as_part(text: str) -> bytes:
+    return PART + text.encode("utf-8", "surrogatepass")
+
+
+def count_batch(counts: Counter) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["token", "n"])
+
+
+def word_counts(documents: DataFrame, text_column: str) -> DataFrame:
+    """One row (token, n) for each distinct word of all texts."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
+        counts: Counter = Counter()
         for batch in batches:
             for texts in slices(batch.column(0), 2_000_000):
-                counts += np.bincount(cells([words(t) for t in texts]), minlength=size)
-        used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
+                for text in texts:
+                    counts.update(words(text))
+                if len(counts) > HELD_WORDS:
+                    yield count_batch(counts)
+                    counts = Counter()
+        yield count_batch(counts)
 
-    summed = (documents.select(text_column).mapInArrow(work, "cell long, n long")
-              .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    total = np.zeros(size, np.int64)
-    total[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    return total
+    return documents.select(text_column).mapInArrow(work, "token binary, n long").groupBy("token").agg(
+        F.sum("n").alias("n"))
 
 
-def train(counts: np.ndarray, steps: int = 300, rate: float = 0.02, seed: int = 0) -> np.ndarray:
-    """Log probabilities of each class between each pair of neighbours, from a network with one hidden layer.
+def part_counts(counted: DataFrame, whole: set[bytes]) -> DataFrame:
+    """How often each part, and each character, occurs in the words that are not in ``whole``."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if word not in whole:
+                    for part in parts(word):
+                        for piece in {part, *part}:
+                            counts[as_part(piece)] += n
+            if len(counts) > HELD_WORDS:
+                yield count_batch(counts)
+                counts = Counter()
+        yield count_batch(counts)
 
-    ``counts`` has the axes before, after, class.  Adam minimises the cross entropy over all counted words.
-    """
-    rng = np.random.default_rng(seed)
-    sides, weight = CLASSES + 1, counts.sum(axis=2, keepdims=True) / max(1, counts.sum())
-    target = counts / max(1, counts.sum())
-    params = [rng.normal(0, 0.1, s) for s in ((sides, HIDDEN), (sides, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))]
-    first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-
-    def forward() -> tuple[np.ndarray, np.ndarray]:
-        before, after, out, bias = params
-        hidden = np.tanh(before[:, None] + after[None])
-        score = hidden @ out + bias
-        score -= score.max(axis=2, keepdims=True)
-        return hidden, score - np.log(np.exp(score).sum(axis=2, keepdims=True))
-
-    for step in range(1, steps + 1):
-        hidden, chance = forward()
-        error = weight * np.exp(chance) - target
-        inner = (error @ params[2].T) * (1 - hidden ** 2)
-        gradients = [inner.sum(axis=1), inner.sum(axis=0),
-                     hidden.reshape(-1, HIDDEN).T @ error.reshape(-1, CLASSES), error.sum(axis=(0, 1))]
-        for p, g, m, v in zip(params, gradients, first, second):
-            m += 0.1 * (g - m)
-            v += 0.001 * (g * g - v)
-            p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-    return forward()[1]
+    return counted.mapInArrow(work, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
+
+
+def most_frequent(counted: DataFrame, limit: int) -> dict[bytes, int]:
+    return {bytes(r.token): r.n for r in counted.orderBy(F.desc("n"), "token").limit(limit).collect()}
+
+
+@dataclass
+class Vocabulary:
+    """Tokens numbered by falling frequency; the number after the last stands beside the ends of a text."""
+
+    numbers: dict[bytes, int]
+
+    @classmethod
+    def build(cls, counts: dict[bytes, int]) -> tuple[Vocabulary, np.ndarray]:
+        """The vocabulary and the frequency of each token.  All single bytes are in it."""
+        counts = {PART * 2 + bytes([b]): 1 for b in range(256)} | counts
+        order = sorted(counts, key=lambda t: (-counts[t], t))
+        return cls({t: i for i, t in enumerate(order)}), np.array([counts[t] for t in order], float)
+
+    def spell(self, word: bytes) -> list[int]:
+        whole = self.numbers.get(word)
+        if whole is not None:
+            return [whole]
+        found = []
+        for part in parts(word):
+            number = self.numbers.get(as_part(part))
+            if number is not None:
+                found.append(number)
+                continue
+            for char in map(as_part, part):
+                number = self.numbers.get(char)
+                found += [number] if number is not None else [
+                    self.numbers[PART * 2 + bytes([b])] for b in char[len(PART):]]
+        return found
+
+    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All texts as one row of tokens with REACH edges around each; where tokens stand, their texts; words a text."""
+        codes, owner, distinct = word_codes([words(t) for t in texts])
+        spelled = [self.spell(w) for w in distinct]
+        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        flat = np.fromiter((n for s in spelled for n in s), np.int64, int(sizes.sum()))
+        each = sizes[codes]
+        first = (np.cumsum(sizes) - sizes)[codes]
+        tokens = flat[np.repeat(first - (np.cumsum(each) - each), each) + np.arange(int(each.sum()))]
+        text = np.repeat(owner, each)
+        at = np.arange(len(tokens)) + REACH * (text + 1)
+        row = np.full(len(tokens) + REACH * (len(texts) + 1), len(self.numbers))
+        row[at] = tokens
+        return row, at, text, np.bincount(owner, minlength=len(texts))
+
+
+def log_totals(scores: np.ndarray) -> np.ndarray:
+    """Log of the summed exponentials of each row; ``scores`` becomes the exponentials over their sum."""
+    kept = scores.copy() if np.abs(scores).max() > 80 else None
+    if kept is not None:
+        scores -= kept.max(axis=1, keepdims=True)
+    np.exp(scores, out=scores)
+    total = scores @ np.ones(scores.shape[1], np.float32)
+    scores *= (1 / total)[:, None]
+    return np.log(total) if kept is None else np.log(total) + kept.max(axis=1)
+
+
+@dataclass
+class TokenNetwork:
+    """Embeddings, weighted by place and summed, give a hidden layer that predicts the group and the token in it."""
+
+    bounds: np.ndarray
+    params: list[np.ndarray]
+    squares: list[np.ndarray] = field(default_factory=list)
+
+    @classmethod
+    def start(cls, counts: np.ndarray, seed: int = 0) -> TokenNetwork:
+        """A network that predicts each token by its frequency alone.
+
+        Groups are runs of tokens, shorter where tokens are frequent.
+        """
+        mass = np.cumsum(np.sqrt(counts))
+        bounds = np.unique(np.r_[0, np.searchsorted(mass, mass[-1] * np.arange(1, GROUPS) / GROUPS), len(counts)])
+        group = np.add.reduceat(counts, bounds[:-1])
+        rng = np.random.default_rng(seed)
+        params = [rng.normal(0, 0.3, (len(counts) + 1, SIZE)), np.ones((2 * REACH, SIZE)),
+                  rng.normal(0, 0.05, (SIZE, len(group))), np.log(group / group.sum()),
+                  rng.normal(0, 0.05, (len(counts), SIZE)), np.log(counts / np.repeat(group, np.diff(bounds)))]
+        params[1] += rng.normal(0, 0.5, params[1].shape)
+        return cls(bounds, [p.astype(np.float32) for p in params])
+
+    def hidden(self, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        embedded = self.params[0][row]
+        inner = np.zeros_like(embedded)
+        for place, weight in zip(PLACES, self.params[1]):
+            inner[REACH:-REACH] += weight * embedded[REACH + place:len(row) - REACH + place]
+        return embedded, np.tanh(inner[at])
+
+    def by_group(self, tokens: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[int, int, np.ndarray]]]:
+        """Each token's group, and for each group its first and last token and where its tokens stand."""
+        group = np.searchsorted(self.bounds, tokens, "right") - 1
+        order = np.argsort(group.astype(np.int16), kind="stable")
+        ends = np.searchsorted(group[order], np.arange(len(self.bounds)))
+        return group, ((self.bounds[g], self.bounds[g + 1], order[ends[g]:ends[g + 1]])
+                       for g in np.flatnonzero(np.diff(ends)))
+
+    def log_chances(self, row: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Log probability of each token at ``at``, given its neighbours."""
+        _, _, out, out_bias, member, member_bias = self.params
+        tokens = row[at]
+        group, runs = self.by_group(tokens)
+        hidden, chances = np.empty((len(at), SIZE), np.float32), np.empty(len(at), np.float32)
+        for k, (part, places) in zip(range(0, len(at), BATCH), cut(row, at)):
+            here, own = self.hidden(part, places)[1], group[k:k + BATCH]
+            scores = here @ out + out_bias
+            chances[k:k + BATCH] = scores[np.arange(len(own)), own] - log_totals(scores)
+            hidden[k:k + BATCH] = here
+        for low, high, where in runs:
+            if high - low == 1:
+                continue
+            for k in range(0, len(where), BATCH):
+                part = where[k:k + BATCH]
+                scores = hidden[part] @ member[low:high].T + member_bias[low:high]
+                chances[part] += scores[np.arange(len(part)), tokens[part] - low] - log_totals(scores)
+        return chances
+
+    def learn(self, row: np.ndarray, at: np.ndarray, rate: float = 0.1) -> None:
+        """One step of Adagrad on the cross entropy of the tokens at ``at``."""
+        table, weights, out, out_bias, member, member_bias = self.params
+        self.squares = self.squares or [np.full_like(p, 1e-6) for p in self.params]
+
+        def step(k: int, rows: slice | np.ndarray, gradient: np.ndarray) -> None:
+            gradient = gradient / np.float32(len(at))
+            squares = self.squares[k][rows] + gradient * gradient
+            self.squares[k][rows] = squares
+            self.params[k][rows] -= np.float32(rate) * gradient / np.sqrt(squares)
+
+        tokens, (embedded, hidden) = row[at], self.hidden(row, at)
+        group, runs = self.by_group(tokens)
+        error = hidden @ out + out_bias
+        log_totals(error)
+        error[np.arange(len(at)), group] -= 1
+        back = error @ out.T
+        step(2, slice(None), hidden.T @ error)
+        step(3, slice(None), error.sum(axis=0))
+        for low, high, where in runs:
+            if high - low == 1:
+                continue
+            here = hidden[where]
+            error = here @ member[low:high].T + member_bias[low:high]
+            log_totals(error)
+            error[np.arange(len(where)), tokens[where] - low] -= 1
+            back[where] += error @ member[low:high]
+            step(4, slice(low, high), error.T @ here)
+            step(5, slice(low, high), error.sum(axis=0))
+        inner = np.zeros_like(embedded)
+        inner[at] = back * (1 - hidden ** 2)
+        inner, spread = inner[REACH:-REACH], np.zeros_like(embedded)
+        moved = np.empty_like(weights)
+        for k, place in enumerate(PLACES):
+            seen = slice(REACH + place, len(row) - REACH + place)
+            moved[k] = np.einsum("ij,ij->j", inner, embedded[seen])
+            spread[seen] += weights[k] * inner
+        step(1, slice(None), moved)
+        order = np.argsort(row, kind="stable")
+        used, first = np.unique(row[order], return_index=True)
+        step(0, used, np.add.reduceat(spread[order], first))
+
+
+def training_texts(documents: DataFrame, text_column: str, n_words: int) -> Iterator[str]:
+    """Texts drawn from all documents in random order, with about as many words as training needs."""
+    wanted = max(LEAST_WORDS, SHARE * n_words)
+    drawn = documents.select(text_column).where(F.rand(1) < min(1.0, wanted / n_words)).orderBy(F.rand(2))
+    for _ in range(max(1, round(wanted / n_words))):
+        for row in drawn.toLocalIterator(prefetchPartitions=True):
+            yield row[0]
+
+
+def batches(texts: Iterable[str | None], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of tokens, as the network takes them, of BATCH tokens each; long texts are spread over several."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text or "")
+        if size > 50 * BATCH:
+            yield from cut(*vocabulary.read(held)[:2])
+            held, size = [], 0
+    if held:
+        yield from cut(*vocabulary.read(held)[:2])
+
+
+def cut(row: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for k in range(0, len(at), BATCH):
+        part = at[k:k + BATCH]
+        yield row[part[0] - REACH:part[-1] + REACH + 1], part - part[0] + REACH
 
 
 @dataclass(frozen=True)
 class WindowModel:
-    """Log probabilities by word: of its class between two others, and of the word within its class."""
+    """Log probability of every token of a text, given the tokens on both sides."""
 
-    classes: np.ndarray
-    in_context: np.ndarray
-    in_class: np.ndarray
+    vocabulary: Vocabulary
+    network: TokenNetwork
 
     @classmethod
     def fit(cls, documents: DataFrame, text_column: str = "text") -> WindowModel:
-        """Train on every word of every document."""
-        seen = count_over(documents, text_column, VOCABULARY, word_numbers)
-        classes = word_classes(seen)
-        cells = count_over(documents, text_column, (CLASSES + 1) ** 2 * CLASSES, lambda ws: contexts(ws, classes)[1])
-        smooth = seen + 1.0
-        in_class = np.log(smooth / np.bincount(classes, smooth, CLASSES)[classes])
-        in_context = train(cells.reshape(CLASSES + 1, CLASSES + 1, CLASSES))
-        return cls(classes.astype(np.uint8), in_context.ravel().astype(np.float32), in_class.astype(np.float32))
+        """Count the words of every document and train on batches drawn from all of them."""
+        counted = word_counts(documents, text_column).persist()
+        n_words = counted.agg(F.sum("n")).first()[0] or 0
+        whole = most_frequent(counted, FREQUENT_WORDS)
+        pieces = most_frequent(part_counts(counted, set(whole)), FREQUENT_PARTS)
+        counted.unpersist()
+        vocabulary, counts = Vocabulary.build(whole | pieces)
+        network = TokenNetwork.start(counts)
+        if n_words:
+            for row, at in batches(training_texts(documents, text_column, n_words), vocabulary):
+                network.learn(row, at)
+        return cls(vocabulary, TokenNetwork(network.bounds, network.params))
 
     def score(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Number of words and summed log probability of each text."""
-        word_lists = [words(t) for t in texts]
-        numbers, cells, owner = contexts(word_lists, self.classes.astype(np.int64))
-        each = self.in_context[cells].astype(float) + self.in_class[numbers]
-        return np.bincount(owner, minlength=len(texts)), np.bincount(owner, each, len(texts))
+        row, at, text, sizes = self.vocabulary.read(texts)
+        return sizes, np.bincount(text, self.network.log_chances(row, at), len(texts))
 
 
 def score_column(model: WindowModel):
@@ -140,7 +312,7 @@ def score_column(model: WindowModel):
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(sums, pa.float64())],
                                           ["n_words", "log_likelihood"])
 
-    return batch_column(lambda: work, "n_words long, log_likelihood double", max_chars=2_000_000)
+    return batch_column(lambda: work, "n_words long, log_likelihood double", max_chars=1_000_000)
 
 
 def score_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

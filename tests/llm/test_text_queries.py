@@ -122,6 +122,24 @@ def test_language_scores_prefer_text_in_order(spark, tmp_path):
     assert score_documents(train.where("doc_id < 0")).count() == 0
 
 
+def test_language_scores_see_exchanged_content_words(spark):
+    """Made-up texts on one subject each score higher than with their content words exchanged for equally frequent ones."""
+    from learnlake.llm.lm_scoring import WindowModel
+
+    rng = np.random.default_rng(2)
+    subjects = rng.permutation([f"noun{i}" for i in range(600)]).reshape(10, 60)
+
+    def text(subject):
+        return [w for _ in range(40) for w in (str(rng.choice(["the", "a", "of"])), str(rng.choice(subjects[subject])))]
+
+    texts = [text(k % 10) for k in range(1_000)]
+    held_out = [text(k % 10) for k in range(50)]
+    exchanged = [[str(rng.choice(subjects.ravel())) if w.startswith("noun") else w for w in ws] for ws in held_out]
+    model = WindowModel.fit(spark.createDataFrame([(" ".join(ws),) for ws in texts], "text string"))
+    real, other = (model.score([" ".join(ws) for ws in part])[1] for part in (held_out, exchanged))
+    assert (real > other).mean() > 0.95
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     for query in (queries.shuffled_shards, queries.word_tokens, queries.stored_tokens, queries.repetition_quality):
