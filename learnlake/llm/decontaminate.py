@@ -2,8 +2,9 @@
 
 Every window of about an item's length gets a SimHash fingerprint, made from running sums over the words.
 A window within ``radius`` bits of an item's fingerprint must agree with it, up to one bit, in one of
-four 16-bit blocks; tables by block value therefore return every such item.  Each find is verified by the
-exact weighted similarity of its five-word shingles.
+four 16-bit blocks; tables by block value therefore return every such item.  Shorter windows from all over an
+item are looked up as they are: they find copies into which a passage was put, or from which one was taken.
+Each find is verified by the exact weighted similarity of its five-word shingles.
 """
 
 from __future__ import annotations
@@ -95,8 +96,8 @@ class WindowTable:
             members.append(np.repeat(np.arange(len(prints)), len(variants))[order])
         return cls(length, stride, prints, items, offsets, heads, members)
 
-    def within(self, prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs (window, entry) whose fingerprints differ in at most ``radius`` bits."""
+    def matches(self, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (window, entry) whose fingerprints differ in at most ``RADIUS`` bits."""
         for k in range(BLOCKS):
             value = (prints >> np.uint64(16 * k)).astype(np.int64) & 0xFFFF
             first = self.heads[k][value]
@@ -104,10 +105,37 @@ class WindowTable:
             window = np.repeat(np.arange(len(prints)), count)
             step = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
             entry = self.members[k][first[window] + step]
-            close = np.bitwise_count(prints[window] ^ self.prints[entry]) <= radius
+            close = np.bitwise_count(prints[window] ^ self.prints[entry]) <= RADIUS
             yield window[close], entry[close]
 
 
+@dataclass
+class RunTable:
+    """The fingerprints of all short windows of the items searched with one window length, in order."""
+
+    length: int
+    stride: int
+    prints: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def build(cls, length: int, stride: int, rows: list[tuple[int, np.ndarray]]) -> RunTable:
+        prints = np.concatenate([p for _, p in rows])
+        items = np.repeat([i for i, _ in rows], [len(p) for _, p in rows])
+        offsets = np.concatenate([np.arange(len(p)) for _, p in rows])
+        order = np.argsort(prints, kind="stable")
+        return cls(length, stride, prints[order], items[order], offsets[order])
+
+    def matches(self, prints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (window, entry) with equal fingerprints."""
+        first = np.searchsorted(self.prints, prints)
+        known = np.flatnonzero(self.prints[np.minimum(first, len(self.prints) - 1)] == prints)
+        first, count = first[known], np.searchsorted(self.prints, prints[known], "right") - first[known]
+        step = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+        yield np.repeat(known, count), np.repeat(first, count) + step
+
+
 class BenchmarkIndex:
     """Search structure over a bounded number of benchmark items."""
 
@@ -118,6 +146,7 @@ class BenchmarkIndex:
         #: A shingle that many items share says less about each of them.
         self.weight = {s: 1 / n for s, n in spread.items()}
         rows: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+        runs: dict[tuple[int, int], list[tuple[int, np.ndarray]]] = {}
         shortest = 0
         for i in sorted((i for i, ws in enumerate(self.items) if len(ws) >= SHINGLE_WORDS),
                         key=lambda i: len(self.items[i])):
@@ -130,9 +159,17 @@ class BenchmarkIndex:
             length = -(-2 * shortest // 3)
             offsets = min(2 * stride, len(self.items[i]) - length + 1)
             codes, _, distinct = word_codes([self.items[i]])
-            prints = window_prints(running_sums(word_bits(distinct)[codes]), length, 1, offsets)
+            sums = running_sums(word_bits(distinct)[codes])
+            prints = window_prints(sums, length, 1, offsets)
             rows.setdefault((length, stride), []).extend((int(p), i, offset) for offset, p in enumerate(prints))
+            # A copy that is similar enough and was edited in one place has, before or after it, an unchanged
+            # run of two fifths of the item and four words.  One short window at a word that is read lies in it.
+            stride = max(1, shortest // 5)
+            length = min(stride + SHINGLE_WORDS - 1, len(self.items[i]))
+            prints = window_prints(sums, length, 1, len(self.items[i]) - length + 1)
+            runs.setdefault((length, stride), []).append((i, prints))
         self.tables = [WindowTable.build(*key, part) for key, part in rows.items()]
+        self.tables += [RunTable.build(*key, part) for key, part in runs.items()]
 
     def similarity(self, item: int, passage: list[bytes]) -> float:
         """Weighted Jaccard similarity of the shingles of an item and of a passage.
@@ -166,7 +203,7 @@ class BenchmarkIndex:
             sums = running_sums(bits[part])
             for table in self.tables:
                 prints = window_prints(sums, table.length, table.stride, BLOCK_WORDS)
-                for window, entry in table.within(prints, RADIUS):
+                for window, entry in table.matches(prints):
                     for w, e in zip(window.tolist(), entry.tolist()):
                         item, at = int(table.items[e]), begin + w * table.stride
                         start, text = at - int(table.offsets[e]), int(owner[at])
@@ -175,7 +212,7 @@ class BenchmarkIndex:
                         tried.add((item, start))
                         # Added words make a copy longer than the item, and move its start.
                         size = len(self.items[item])
-                        for slack in (0, size // 5):
+                        for slack in (0, size // 5, size // 4):
                             where = np.arange(max(start - slack, 0), min(start + size + slack, len(codes)))
                             where = where[owner[where] == text]
                             if self.similarity(item, [plains[c] for c in codes[where]]) >= SIMILARITY:

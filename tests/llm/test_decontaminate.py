@@ -60,6 +60,24 @@ def test_edited_copies():
     assert all(f <= e for f, e in zip(found, expected))
 
 
+def test_copies_with_a_passage_put_in_or_taken_out():
+    """Made-up items with a block of words added or missing are found if enough of their shingles stay."""
+    items = [passage(n) for n in (45, 59, *range(100, 401, 20))]
+    index = decontaminate.BenchmarkIndex([" ".join(ws) for ws in items])
+    texts, expected = [], []
+    for i, ws in enumerate(items):
+        for part in (0.05, 0.1, 0.15, 0.2):
+            block = int(part * len(ws))
+            for at in range(len(ws) // 8, len(ws) - block, len(ws) // 8):
+                for edited in (ws[:at] + passage(block) + ws[at:], ws[:at] + ws[at + block:]):
+                    kept = decontaminate.plain_words(" ".join(edited))
+                    if index.similarity(i, kept) >= decontaminate.SIMILARITY:
+                        texts.append(" ".join(passage(at + 7) + edited + passage(20)))
+                        expected.append({i})
+    assert len(texts) > 500
+    assert index.search(texts) == expected
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
