@@ -11,17 +11,16 @@ from __future__ import annotations
 import functools
 import heapq
 import json
-import unicodedata
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.llm.text import slices
+from learnlake.llm.word_cut import WordCutter, byte_letters
 
 SHORT_WORD = 64
 REMEMBERED_WORDS = 400_000
@@ -29,16 +28,6 @@ NO_MERGE = 1 << 60
 BATCH_CHARS = 1_000_000
 
 
-def byte_letters() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary.
-
-    Printable Latin-1 characters stand for themselves; the others take the characters from 256 on.
-    """
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(256, 512))
-    return [chr(b if b in printable else next(spare)) for b in range(256)]
-
-
 class WordBpe(dict):
     """Encoder for a tokenizer file of kind BPE with lower-cased words that end in a suffix.
 
@@ -53,10 +42,9 @@ class WordBpe(dict):
         self.suffix: str = model["end_of_word_suffix"] or ""
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
         self.tokens = {i: token for token, i in self.vocab.items()}
-        self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
+        self.cutter = WordCutter(spec)
+        self.special = self.cutter.special
         self.tokens |= {i: token for token, i in self.special.items()}
-        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.word_pattern = regex.compile(parsed["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = byte_letters()
 
     def parts(self, word: str) -> list[str]:
@@ -113,16 +101,12 @@ class WordBpe(dict):
         return ids
 
     def encode_plain(self, text: str) -> bytes:
-        # Runs of white space need no collapsing: they never belong to a word.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return b"".join(map(self.__getitem__, self.word_pattern.findall(text)))
+        return b"".join(map(self.__getitem__, self.cutter.words(text)))
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers; the names of special tokens keep their ids."""
-        if not self.special or not any(name in text for name in self.special):
-            return self.encode_plain(text)
         return b"".join(array("I", [self.special[part]]).tobytes() if part in self.special
-                        else self.encode_plain(part) for part in self.special_pattern.split(text))
+                        else self.encode_plain(part) for part in self.cutter.split_special(text))
 
     def decode(self, ids: bytes) -> str:
         """The tokens with a space between them, special ones included."""

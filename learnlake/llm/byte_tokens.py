@@ -8,7 +8,7 @@ from array import array
 
 import regex
 
-from learnlake.llm.bpe import byte_letters
+from learnlake.llm.word_cut import byte_letters
 
 #: How byte-level vocabularies of this kind cut a text before merging; merges never cross a cut.
 PIECES = regex.compile(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ BATCH = 4_096
 #: Training sees this share of the corpus's words, and no fewer than LEAST_WORDS, if need be by repetition.
 SHARE = 0.01
 LEAST_WORDS = 1_000_000
+#: A text is repeated so many times at most.
+MOST_PASSES = 100
 #: A task hands on its counts when it holds so many distinct words.
 HELD_WORDS = 500_000
 
@@ -253,9 +256,10 @@ def training_texts(documents: DataFrame, text_column: str, n_words: int) -> Iter
     """Texts drawn from all documents in random order, with about as many words as training needs."""
     wanted = max(LEAST_WORDS, SHARE * n_words)
     drawn = documents.select(text_column).where(F.rand(1) < min(1.0, wanted / n_words)).orderBy(F.rand(2))
-    for _ in range(max(1, round(wanted / n_words))):
-        for row in drawn.toLocalIterator(prefetchPartitions=True):
-            yield row[0]
+    texts = (row[0] for row in drawn.toLocalIterator(prefetchPartitions=True))
+    passes = min(MOST_PASSES, max(1, round(wanted / n_words)))
+    # Only a corpus of fewer than LEAST_WORDS words is repeated, so it fits in memory.
+    yield from texts if passes == 1 else chain.from_iterable(repeat(list(texts), passes))
 
 
 def batches(texts: Iterable[str | None], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -69,7 +69,8 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
         return []
     found = [(a, b, 0) for a, b in emails(text)]
     for m in ADDRESS.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") or "0" for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p) <= 255 for p in parts):
             found.append((m.start(), m.end(), 1))
     for m in CARD.finditer(text):
         digits = NOT_DIGIT.sub("", m[0])
@@ -297,7 +298,10 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def mask_pii(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """``documents`` with personal data in the text replaced by its kind; all else unchanged."""
+    """``documents`` with personal data in the text replaced by its kind; all else unchanged.
+
+    Null and empty texts stay as they are, and a repeated row gives the same result each time.
+    """
     name = free_name(documents, "spans")
     spans = span_column(learn(documents, text_column))
     found = documents.withColumn(name, spans(F.col(text_column)))

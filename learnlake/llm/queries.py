@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnlake.llm import bpe, decontaminate, lm_scoring, pii, repetition, sharding, simhash, token_store, warc
+from learnlake.llm import (bpe, decontaminate, lm_scoring, pii, repetition, sharding, simhash, token_counts, token_store,
+                           warc)
 from learnlake.session import new_run_dir
 
 SHARDS = 40
+CONTEXT_TOKENS = 2048
 
 
 def tokenizer_spec(name: str) -> str:
@@ -103,3 +105,10 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return repetition.score_documents(table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "longest_repeat")
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it is too long for the context of a model."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(documents, tokenizer_spec("word_bpe_49k.json"), limit=CONTEXT_TOKENS).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens", "over_limit")

@@ -205,30 +205,41 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     like others.  Null ids are kept and never name a component unless it has no other.  Copies fall
     together by aggregation before anything is compared, so a group of any size costs one fingerprint.
     """
-    checkpoint_dir(documents.sparkSession)
-    prints = documents.select(F.col(id_column).alias("id"),
-                              fingerprint_column(shingle_words)(F.col(text_column)).alias("fingerprint")).checkpoint()
+    rows = documents.select(F.col(id_column).alias("id"), F.lit(0).alias("tie"), F.col(text_column).alias("text"))
+    return group_rows(rows, shingle_words, max_bits, shard_size).select(
+        F.col("id").alias(id_column), "fingerprint", "component_id")
+
+
+def group_rows(rows: DataFrame, shingle_words: int, max_bits: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+    """(id, tie, fingerprint, root, component_id) for rows of (id, tie, text).
+
+    ``root`` is a fingerprint that stands for the component, also where no row of it has an id.
+    """
+    checkpoint_dir(rows.sparkSession)
+    prints = rows.select("id", "tie", fingerprint_column(shingle_words)(F.col("text")).alias("fingerprint")).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")).checkpoint()
     roots = connected_components(link_fingerprints(distinct, max_bits, shard_size))
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = rooted.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint", "left").select(
-        F.col("id").alias(id_column), "fingerprint", "component_id")
+    labels = rooted.join(named, "root").select("fingerprint", "root", "component_id")
+    return prints.join(labels, "fingerprint", "left")
 
 
 def keep_one_per_group(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``documents``, all columns unchanged, with one document left of each near-duplicate group.
+    """The rows of ``documents``, all columns unchanged, with one row left of each near-duplicate group.
 
-    The smallest id stays; of rows that repeat it, one.  Rows without an id all stay, as no group is named
-    after them.
+    The row with the smallest id stays, rows without an id coming last.  Unlike texts under one id are judged
+    apart.  Null, empty and blank texts form one group.
     """
-    groups = near_duplicate_groups(documents, id_column, text_column, shingle_words, max_bits)
-    chosen = groups.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    place = free_name(documents, "place")
-    same_id = Window.partitionBy(id_column).orderBy(F.xxhash64(text_column))
-    named = (documents.where(F.col(id_column).isNotNull()).join(chosen, id_column, "left_semi")
-             .withColumn(place, F.row_number().over(same_id)).where(F.col(place) == 1).drop(place))
-    return named.unionByName(documents.where(F.col(id_column).isNull()))
+    text_hash, place = free_name(documents, "text_hash"), free_name(documents, "place")
+    hashed = documents.withColumn(text_hash, F.xxhash64(text_column))
+    rows = hashed.select(F.col(id_column).alias("id"), F.col(text_hash).alias("tie"), F.col(text_column).alias("text"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "tie")).alias("first")
+    chosen = group_rows(rows, shingle_words, max_bits).groupBy("root").agg(first).select("first.id", "first.tie")
+    found = hashed.join(chosen, hashed[id_column].eqNullSafe(chosen["id"]) & (hashed[text_hash] == chosen["tie"]),
+                        "left_semi")
+    # What is left twice now has the same id and text; Spark drops all but the first before it shuffles.
+    same = Window.partitionBy(id_column, text_hash).orderBy(F.lit(0))
+    return found.withColumn(place, F.row_number().over(same)).where(F.col(place) == 1).drop(text_hash, place)

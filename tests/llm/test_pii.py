@@ -36,6 +36,11 @@ def test_base_spans_match_the_plain_patterns():
         assert pii.base_spans(text) == plain_spans(text), text
 
 
+def test_long_runs_of_digits_are_numbers():
+    for text, found in (("0" * 5000 + "1.0.0.1", True), ("9" * 5000 + ".0.0.1", False), ("1.2.3." + "0" * 5000, True)):
+        assert [s[2] for s in pii.base_spans(text)] == [1] * found
+
+
 def test_long_runs_are_read_once():
     for text in ("7" * 300_000, "a" * 300_000 + "@", "1." * 150_000, "a@" * 100_000, "+1" + ") " * 100_000):
         pii.mentions(text)

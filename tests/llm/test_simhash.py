@@ -105,7 +105,16 @@ def test_groups_match_brute_force_even_over_many_shards(spark):
     assert got == expected
     kept = simhash.keep_one_per_group(df)
     assert kept.columns == df.columns
-    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted([*map(str, set(smallest.values())), "None"])
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, smallest.values()))
+
+
+def test_unlike_texts_under_one_id_are_judged_apart(spark):
+    first, second = made_up_rows()[0][1], made_up_rows()[1][1]
+    rows = [(1, first, "a"), (1, second, "a"), (2, second, "b"), (1, first, "a"), (None, None, "c"), (None, "", "c"),
+            (None, "alone and without an id", "c")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string, id string"))
+    got = sorted((str(r.doc_id), r.text or "") for r in kept.collect())
+    assert got == sorted([("1", first), ("1", second), ("None", ""), ("None", "alone and without an id")])
 
 
 def test_empty_table(spark):

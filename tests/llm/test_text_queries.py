@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -122,6 +123,36 @@ def test_language_scores_prefer_text_in_order(spark, tmp_path):
     assert score_documents(train.where("doc_id < 0")).count() == 0
 
 
+def test_language_scores_of_a_tiny_table(spark):
+    df = spark.createDataFrame([(1, "one two three four five"), (2, "one two three four six")], "doc_id long, text string")
+    from learnlake.llm.lm_scoring import score_documents
+
+    start = time.monotonic()
+    assert [r.n_words for r in score_documents(df).collect()] == [5, 5]
+    assert time.monotonic() - start < 60
+
+
+def test_language_chances_equal_a_plain_softmax():
+    """The chance of a token is that of its group times that within the group; all tokens' chances add up to one."""
+    from learnlake.llm.lm_scoring import REACH, TokenNetwork
+
+    rng = np.random.default_rng(3)
+    counts = np.sort(rng.integers(1, 500, 40))[::-1].astype(float)
+    network = TokenNetwork.start(counts)
+    network.params = [p + rng.normal(0, 0.5, p.shape).astype(np.float32) for p in network.params]
+    row = np.r_[[40] * REACH, rng.integers(0, 40, 30), [40] * REACH]
+    table, weights, out, out_bias, member, member_bias = (p.astype(float) for p in network.params)
+    for at in range(REACH, REACH + 30):
+        places = [p for p in range(-REACH, REACH + 1) if p]
+        hidden = np.tanh(sum(w * table[row[at + p]] for p, w in zip(places, weights)))
+        group = np.exp(hidden @ out + out_bias)
+        chances = np.concatenate([
+            g / group.sum() * (e := np.exp(member[a:b] @ hidden + member_bias[a:b])) / e.sum()
+            for g, a, b in zip(group, network.bounds, network.bounds[1:])])
+        assert abs(chances.sum() - 1) < 1e-9
+        assert abs(network.log_chances(row, np.array([at]))[0] - np.log(chances[row[at]])) < 1e-3
+
+
 def test_language_scores_see_exchanged_content_words(spark):
     """Made-up texts on one subject each score higher than with their content words exchanged for equally frequent ones."""
     from learnlake.llm.lm_scoring import WindowModel
@@ -140,6 +171,16 @@ def test_language_scores_see_exchanged_content_words(spark):
     assert (real > other).mean() > 0.95
 
 
+def test_new_characters_are_cut_as_the_library_does():
+    from learnlake.llm import bpe
+
+    spec = queries.tokenizer_spec("word_bpe_49k.json")
+    library, encoder = tokenizer("word_bpe_49k.json"), bpe.load(spec)
+    for code in (0x088F, 0x0C5C, 0x1C89, 0xA7CB, 0x105C0, 0x2FFFF):
+        text = f"Ab{chr(code)}cd <|endoftext|> {chr(code)}7 é"
+        assert encoder.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     for query in (queries.shuffled_shards, queries.word_tokens, queries.stored_tokens, queries.repetition_quality):
