@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.llm import (bpe, decontaminate, lm_scoring, pii, repetition, sharding, simhash, token_counts, token_store,
-                           warc)
+                           warc, whitening)
 from learnlake.session import new_run_dir
 
 SHARDS = 40
@@ -112,3 +112,16 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
     return token_counts.count_tokens(documents, tokenizer_spec("word_bpe_49k.json"), limit=CONTEXT_TOKENS).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens", "over_limit")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first components of every embedding after whitening, a row each, with the figures of the whole fit."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.Whitening.fit(vectors)
+    error = model.identity_error(vectors)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    found = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened", explained[F.col("at")].alias("explained"),
+        F.lit(error).alias("identity_error"))
