@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import csv
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.jobs.context import RUN_TS, Layers
@@ -13,7 +11,7 @@ from learnlake.plans import gold, ingest, silver
 from learnlake.plans.routing import route_files, route_plan
 from learnlake.schemas import RAW_ACTIVITIES
 from learnlake.session import new_run_dir
-from learnlake.sources.csv import CSV_OPTIONS, read_quoted_csv, write_quoted_csv
+from learnlake.sources.csv import header_names, read_quoted_csv, rows_by_header, write_quoted_csv
 from learnlake.sources.tables import publish_tables, read_folder
 
 
@@ -110,34 +108,15 @@ def refresh_medallion(spark: SparkSession, data_dir: str, root: str | None = Non
     return read_folder(spark, written["fact_engagement_summary"])
 
 
-def _number(text: str, kind: str) -> Column:
-    """A plain whole number; NULL for anything else."""
-    return F.when(F.col(text).rlike("^[+-]?[0-9]+$"), F.col(text)).try_cast(kind)
-
-
 def landed_activities(files: DataFrame) -> DataFrame:
     """Raw activity rows of files given as (filename, lines), each read by its own header.
 
-    Files are read together by header text; there are as many headers as there are versions of the export.
     Columns that a header lacks are NULL, further ones are kept as text.
     """
-    lines = files.where(F.size("lines") > 1).select(
-        "filename", F.element_at("lines", 1).alias("header"), F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
-    lines = lines.where(F.col("line").rlike(r"\S"))
-    rows = None
-    for (header,) in lines.select("header").distinct().collect():
-        names = next(csv.reader([header], escapechar="\\"))
-        schema = ", ".join(f"`{n}` string" for n in names)
-        options = {k: v for k, v in CSV_OPTIONS.items() if k != "header"}
-        part = lines.where(F.col("header") == header).select("filename", F.from_csv("line", schema, options).alias("r")).select(
-            "filename", *[F.when(F.col("r")[n] != "", F.col("r")[n]).alias(n) for n in names])
-        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
-    if rows is None:
-        return files.sparkSession.createDataFrame([], RAW_ACTIVITIES).withColumn("filename", F.lit(""))
-    kinds = {f.name: f.dataType.simpleString() for f in RAW_ACTIVITIES.fields}
-    missing = {n: F.lit(None).cast("string") for n in kinds if n not in rows.columns}
-    rows = rows.withColumns(missing)
-    return rows.withColumns({n: _number(n, kind) for n, kind in kinds.items() if kind != "string"})
+    headed = files.where(F.size("lines") > 1).withColumn("header", F.element_at("lines", 1))
+    named, width, names = header_names(headed)
+    lines = named.select("filename", "names", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
+    return rows_by_header(lines, RAW_ACTIVITIES, width, [n for n in names if n not in RAW_ACTIVITIES.fieldNames()])
 
 
 def load_landed_activities(spark: SparkSession, data_dir: str) -> DataFrame:
