@@ -5,6 +5,10 @@ opens a new version exactly when its row differs (null-safely) from its row in t
 load, because an unchanged row leaves the current version equal to that previous row.  That is a
 ``lag`` over each key's loads, so the whole history is one shuffle by key with no driver loop.
 
+``splice_loads`` does the same for tables that grow run by run, whatever the order in which loads arrive.
+Beside each version it keeps the load times at which the row was seen so.  Together with the version's values
+that is all the loads said, so a late load can be put in its place without reading old files again.
+
 ``scd2_merge`` applies a single load to an existing table, for incremental runs; its options give
 the literal behaviour of a MERGE whose changed rows cannot reach the insert clause and whose
 comparisons use plain (NULL-blind) equality.  ``literal_versions`` replays that literal rule over
@@ -55,6 +59,41 @@ def versions_from_loads(loads: DataFrame, key: str, tracked: list[str], load_ord
     return opened.select(*cols)
 
 
+# Column of a stored history with the loads that each version was seen in.
+SEEN_IN = "seen_in"
+
+
+def splice_loads(existing: DataFrame | None, loads: DataFrame, key: str, tracked: list[str], load_order: list[str],
+                 load_time: str) -> DataFrame:
+    """Next state of a history table after adding loads from any time, as if all had been applied in order.
+
+    The table carries ``seen_in``: for each version, the ``load_order`` and ``load_time`` of every load that had
+    the key with these values.  Keys without new loads are kept as they are.  A touched key's versions are
+    unfolded into its loads, the new ones are added, and equal neighbours fold into versions again.  A load that
+    is applied twice changes nothing.
+    """
+    load = F.struct(*load_order, load_time)
+    new = loads.select(key, *tracked, load.alias("load"))
+    if existing is not None:
+        touched = loads.select(F.col(key).alias("_k")).distinct()
+        same_key = existing[key].eqNullSafe(touched["_k"])
+        untouched = existing.join(touched, same_key, "left_anti")
+        seen = existing.join(touched, same_key, "left_semi").select(key, *tracked, F.explode(SEEN_IN).alias("load"))
+        new = seen.unionByName(new).dropDuplicates([key, "load"])
+    by_key = Window.partitionBy(key).orderBy("load")
+    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.lag(c).over(by_key)) for c in tracked])
+    opens = (F.row_number().over(by_key) == 1) | changed
+    numbered = new.withColumn("_opens", opens.cast("int")).withColumn("_version", F.sum("_opens").over(by_key))
+    versions = numbered.groupBy(key, *tracked, "_version").agg(F.array_sort(F.collect_list("load")).alias(SEEN_IN))
+    start, by_version = F.col(SEEN_IN)[0][load_time], Window.partitionBy(key).orderBy("_version")
+    following = F.lead(start).over(by_version)
+    state = versions.select(
+        key, *tracked, start.alias("start_date"), F.coalesce(following, open_end()).alias("end_date"),
+        F.lead(F.lit(True)).over(by_version).isNull().alias("is_current"), SEEN_IN)
+    # A table without validity dates stays without them.
+    return state if existing is None else untouched.unionByName(state.select(*existing.columns))
+
+
 def extend_history(existing: DataFrame, loads: DataFrame, key: str, tracked: list[str], load_order: list[str],
                    load_time: str | None = None) -> DataFrame:
     """Next state of a history table after applying any number of new loads, in one pass.

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from learnlake.functions.dates import utc_timestamp
-from learnlake.functions.files import load_stamp
-from learnlake.operators.history import extend_history, versions_from_loads
+from learnlake.operators.history import SEEN_IN, splice_loads
 from learnlake.operators.joins import new_files, rows_of_files
 from learnlake.plans import silver
 from learnlake.schemas import LEDGER, RAW_ACTIVITIES, SILVER_ACTIVITIES, SILVER_COURSES, SILVER_ENROLLMENTS, SILVER_STUDENTS
+from learnlake.session import checkpoint_dir
 from learnlake.sources.csv import read_listed
 from learnlake.sources.manifest import file_manifest
 from learnlake.sources.tables import folder_exists, read_folder, write_batch
@@ -126,6 +126,12 @@ def _empty_ledger(spark) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _stored_list(files: DataFrame) -> DataFrame:
+    """The short list of pending files, found once and used for the rows, the ledger and the end of the run."""
+    checkpoint_dir(files.sparkSession)
+    return files.checkpoint()
+
+
 def run_activity_increment(spark, bronze: DataFrame, table_path: str, ledger_path: str, run_ts: dt.datetime,
                            sizes: DataFrame | None = None, files: DataFrame | None = None) -> DataFrame:
     """One incremental activity run; returns the rows it stored (none when no file is new).
@@ -139,7 +145,7 @@ def run_activity_increment(spark, bronze: DataFrame, table_path: str, ledger_pat
     """
     batch_id, seen, table = _batch_state(spark, table_path, ledger_path)
     ledger = seen if seen is not None else _empty_ledger(spark)
-    pending = pending_files(bronze, ledger, "learning", files)
+    pending = _stored_list(pending_files(bronze, ledger, "learning", files))
     if pending.isEmpty():
         return spark.createDataFrame([], SILVER_ACTIVITIES)
     start_after = last_stored_id(spark, seen, table, batch_id)
@@ -172,7 +178,7 @@ def run_enrollment_increment(spark, bronze: DataFrame, table_path: str, ledger_p
     """One incremental enrollment run: pending files, pairs already stored skipped, then the ledger."""
     batch_id, ledger, table = _batch_state(spark, table_path, ledger_path)
     ledger = ledger if ledger is not None else _empty_ledger(spark)
-    pending = pending_files(bronze, ledger, "enrollment", files)
+    pending = _stored_list(pending_files(bronze, ledger, "enrollment", files))
     if pending.isEmpty():
         return spark.createDataFrame([], SILVER_ENROLLMENTS)
     stored_pairs = None
@@ -186,8 +192,7 @@ def run_enrollment_increment(spark, bronze: DataFrame, table_path: str, ledger_p
     return stored
 
 
-def latest_snapshot(spark, table_path: str) -> DataFrame | None:
-    """The newest state of a snapshot table (one ``batch_id`` partition per applied run)."""
+def _latest_rows(spark, table_path: str) -> DataFrame | None:
     if not folder_exists(spark, table_path):
         return None
     table = read_folder(spark, table_path)
@@ -195,49 +200,33 @@ def latest_snapshot(spark, table_path: str) -> DataFrame | None:
     return None if last is None else table.filter(F.col("batch_id") == last).drop("batch_id")
 
 
-def _any_late(pending: DataFrame, seen: DataFrame) -> bool:
-    """Whether a pending file comes before an applied one in load order."""
-    order = F.struct(load_stamp("filename").alias("stamp"), "filename")
-    first, last = pending.agg(F.min(order)).first()[0], seen.agg(F.max(order)).first()[0]
-    return last is not None and first is not None and tuple(first) < tuple(last)
+def latest_snapshot(spark, table_path: str) -> DataFrame | None:
+    """The newest state of a snapshot table (one ``batch_id`` partition per applied run)."""
+    rows = _latest_rows(spark, table_path)
+    return None if rows is None else rows.drop(SEEN_IN)
 
 
 def run_dimension_increment(spark, bronze: DataFrame, table_path: str, ledger_path: str, ledger: str,
-                            run_ts: dt.datetime) -> DataFrame | None:
-    """Apply the dimension loads not yet ledgered, in load order, in one pass; returns the new state.
-
-    ``ledger`` is ``student`` or ``course``.  A file stamped before one that is already applied changes the
-    past: the history of its keys is then built anew from all their rows in ``bronze``, so the order of
-    arrival leaves no trace.  The next state is written whole as the next
-    ``batch_id`` snapshot (the table is never overwritten while it is read), then the applied files
-    are ledgered with the rows each load contributed.  With no pending file nothing is written.
+                            run_ts: dt.datetime, files: DataFrame | None = None) -> DataFrame | None:
+    """Apply the dimension loads not yet ledgered, from whatever time, in one pass; returns the new state.
+
+    ``ledger`` is ``student`` or ``course``.  A file stamped before one that is already applied is put in its
+    place in the stored history, so the order of arrival leaves no trace, and ``bronze`` needs no rows of files
+    applied before.  The next state is written whole as the next ``batch_id`` snapshot (the table is never
+    overwritten while it is read), then the applied files are ledgered with the rows each load contributed.
+    ``files`` lists the files where some may hold no rows.  With no pending file nothing is written.
     """
     batch_id, seen, _ = _batch_state(spark, table_path, ledger_path)
-    seen = seen if seen is not None else _empty_ledger(spark)
-    pending = pending_files(bronze, seen, ledger)
+    pending = _stored_list(pending_files(bronze, seen if seen is not None else _empty_ledger(spark), ledger, files))
     if pending.isEmpty():
         return latest_snapshot(spark, table_path)
     if ledger == "student":
-        loads_of, key, tracked, load_time = silver.student_loads, "student_id", silver.STUDENT_TRACKED, "_load_time"
-        schema = SILVER_STUDENTS
+        loads_of, key, tracked, schema = silver.student_loads, "student_id", silver.STUDENT_TRACKED, SILVER_STUDENTS
     else:
-        loads_of, key, tracked, load_time = silver.course_loads, "course_id", silver.COURSE_TRACKED, None
-        schema = SILVER_COURSES
+        loads_of, key, tracked, schema = silver.course_loads, "course_id", silver.COURSE_TRACKED, SILVER_COURSES
     loads = loads_of(rows_of_files(bronze, pending))
-    existing = latest_snapshot(spark, table_path)
-    if existing is None:
-        state = versions_from_loads(loads, key, tracked, silver.LOAD_ORDER, load_time)
-    elif _any_late(pending, seen):
-        known = pending.select("filename").union(ledger_names(seen, ledger)).distinct()
-        touched = loads.select(F.col(key).alias("_k")).distinct()
-        rows = rows_of_files(bronze, known)
-        rows = rows.join(touched, rows[key].eqNullSafe(touched["_k"]), "left_semi")
-        rebuilt = versions_from_loads(loads_of(rows), key, tracked, silver.LOAD_ORDER, load_time)
-        others = existing.join(touched, existing[key].eqNullSafe(touched["_k"]), "left_anti")
-        state = others.unionByName(rebuilt)
-    else:
-        state = extend_history(existing, loads, key, tracked, silver.LOAD_ORDER, load_time)
-    state = state.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    state = splice_loads(_latest_rows(spark, table_path), loads, key, tracked, silver.LOAD_ORDER, "_load_time")
+    state = state.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], SEEN_IN)
     write_batch(state.withColumn("batch_id", F.lit(batch_id)), table_path)
     entries = ledger_rows(loads, pending, ledger, run_ts).withColumn("batch_id", F.lit(batch_id))
     write_batch(entries.repartition(1), ledger_path)

@@ -182,23 +182,35 @@ def test_a_file_that_arrives_during_a_run_is_loaded_by_the_next(spark, tmp_path)
 
 
 def test_dimension_files_may_arrive_in_any_order(spark, tmp_path):
-    import itertools
+    """After every run the table equals the history of the files so far; a run sees the rows of its own files only."""
+    import random
 
     schema = "student_id bigint, name string, email string, signup_date string, location string, filename string"
-    # Made-up student drops: a value changes and changes back.
-    loads = [[(1, "Ada", None, None, "Oslo", "s_20240101000000.csv"), (None, "x", None, None, None, "s_20240101000000.csv")],
-             [(1, "Ada", None, None, "Lima", "s_20240201000000.csv"), (None, "y", None, None, None, "s_20240201000000.csv")],
-             [(1, "Ada", None, None, "Oslo", "s_20240301000000.csv"), (2, "Bo", None, None, "Rome", "s_20240301000000.csv")]]
-    whole = spark.createDataFrame(sum(loads, []), schema)
-    state = None
-    for n, order in enumerate(itertools.permutations(range(3))):
-        arrived = []
-        for k in order:
-            arrived += loads[k]
-            state = ingest.run_dimension_increment(spark, spark.createDataFrame(arrived, schema), f"{tmp_path}/t{n}",
+    rng = random.Random(5)
+    # Made-up student drops: values change and change back, keys come and go.
+    loads = [[(rng.choice([None, 1, 2, 3]), rng.choice(["Ada", None]), None, "2024-01-02", rng.choice(["Oslo", "Lima"]),
+               f"s_202401{day:02}000000.csv") for _ in range(3)] for day in range(1, 8)]
+    for n in range(3):
+        order, arrived = rng.sample(range(7), 7), []
+        for run in (order[:1], order[1:4], order[4:], order[2:3]):
+            rows = [row for k in run for row in loads[k]]
+            arrived += [row for row in rows if row not in arrived]
+            state = ingest.run_dimension_increment(spark, spark.createDataFrame(rows, schema), f"{tmp_path}/t{n}",
                                                    f"{tmp_path}/l{n}", "student", RUN)
-        expected = silver.student_history(whole).select(*state.columns)
-        assert sorted(map(tuple, state.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+            expected = silver.student_history(spark.createDataFrame(arrived, schema)).select(*state.columns)
+            assert sorted(map(tuple, state.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_a_late_course_file_keeps_one_current_row(spark, tmp_path):
+    schema = ("course_id bigint, course_name string, category string, instructor string, launch_date string, "
+              "course_duration int, filename string")
+    # Made-up catalogue: the second file arrives last and changes the past only.
+    loads = [[(1, "Art", "a", teacher, "2024-01-01", 5, f"c_2024010{day}000000.csv")] for day, teacher in
+             ((1, "Ann"), (3, "Ann"), (2, "Bob"))]
+    for rows in loads:
+        state = ingest.run_dimension_increment(spark, spark.createDataFrame(rows, schema), f"{tmp_path}/t", f"{tmp_path}/l",
+                                               "course", RUN)
+    assert sorted((r.instructor, r.is_current) for r in state.collect()) == [("Ann", False), ("Ann", True), ("Bob", False)]
 
 
 def test_refreshing_a_lake_again_changes_nothing(spark, small_dir, tmp_path):
