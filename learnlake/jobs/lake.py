@@ -12,11 +12,13 @@ from learnlake.plans.engagement import engagement_fact, refresh_engagement, stor
 from learnlake.plans.routing import route_files
 from learnlake.schemas import RAW_SCHEMAS
 from learnlake.sources.csv import read_listed
-from learnlake.sources.tables import folder_exists, publish_tables, read_folder, write_batch
+from learnlake.sources.tables import folder_exists, publish_tables, read_folder, register_lasting, write_batch
 
 # For each entity: the routing category of its files and the name of its ledger.
 ENTITIES = {"students": ("student", "student"), "courses": ("course", "course"),
             "enrollments": ("enrollment", "enrollment"), "activities": ("learning", "learning")}
+# Names of the silver tables in the catalog.
+SILVER_NAMES = {"students": "students", "courses": "courses", "enrollments": "enrollment", "activities": "learning"}
 
 
 def land_files(spark: SparkSession, root: str, landing_dir: str, run_ts: dt.datetime) -> DataFrame | None:
@@ -60,6 +62,13 @@ def load_entity(spark: SparkSession, root: str, entity: str, landed: DataFrame |
         run(spark, rows, table_path, ledger_path, run_ts, files, files)
 
 
+def register_silver(spark: SparkSession, root: str, schema: str = "silver") -> dict[str, str]:
+    """Give the lake's silver tables lasting names; returns the name of each entity's table."""
+    register_lasting(spark, {name: f"{root}/silver/{entity}" for entity, name in SILVER_NAMES.items()}, schema,
+                     snapshots=[SILVER_NAMES["students"], SILVER_NAMES["courses"]])
+    return {entity: f"{schema}.{name}" for entity, name in SILVER_NAMES.items()}
+
+
 def publish_lake(spark: SparkSession, root: str, as_of: dt.date) -> dict[str, str]:
     """Bring the engagement fact up to date and publish the four gold tables; returns where they are."""
     silver = f"{root}/silver"

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from learnlake.operators.joins import PAIR
 from learnlake.operators.metrics import with_inactivity
 from learnlake.session import checkpoint_dir
-from learnlake.sources.tables import folder_exists, read_folder, write_batch
+from learnlake.sources.tables import folder_exists, last_batch, read_folder, write_batch
 
 #: Choose about one for every 100 MB of pairs; the number is fixed when a table is first written.
 BUCKETS = 64
@@ -41,22 +42,38 @@ def added_totals(activities: DataFrame, enrollments: DataFrame) -> DataFrame:
     return events.unionByName(pairs).dropna(subset=PAIR)
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_folder(spark, f"{path}/versions") if folder_exists(spark, f"{path}/versions") else None
+@dataclass(frozen=True)
+class Version:
+    """The newest recorded state: how far each source is applied, and the version that holds each bucket."""
+
+    number: int
+    buckets: int
+    applied: dict[str, int]
+    places: dict[int, int]
+
+    @classmethod
+    def newest(cls, spark: SparkSession, path: str) -> Version | None:
+        number = last_batch(spark, f"{path}/versions")
+        if number is None:
+            return None
+        row = read_folder(spark, f"{path}/versions/batch_id={number}").first()
+        return cls(number, row.buckets, row.applied, row.places)
+
+    def write(self, spark: SparkSession, path: str) -> None:
+        rows = [(self.buckets, self.applied, self.places, self.number)]
+        schema = "buckets int, applied map<string, int>, places map<int, int>, batch_id int"
+        write_batch(spark.createDataFrame(rows, schema).repartition(1), f"{path}/versions")
 
 
 def stored_pairs(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame | None:
-    """The newest totals of all pairs, or of those in some buckets; only those buckets' files are read."""
-    versions = _versions(spark, path)
-    if versions is None:
+    """The newest totals of all pairs, or of those in some buckets; only these buckets' newest files are read."""
+    newest = Version.newest(spark, path)
+    if newest is None or not newest.places:
         return None
-    newest = versions.where("bucket >= 0").groupBy("bucket").agg(F.max("batch_id").alias("version")).collect()
     by_version: dict[int, list[int]] = defaultdict(list)
-    for row in newest:
-        if buckets is None or row.bucket in buckets:
-            by_version[row.version].append(row.bucket)
-    if not newest:
-        return None
+    for bucket, version in newest.places.items():
+        if buckets is None or bucket in buckets:
+            by_version[version].append(bucket)
     wanted = reduce(lambda a, b: a | b, [(F.col("version") == v) & F.col("bucket").isin(b) for v, b in by_version.items()],
                     F.lit(False))
     return read_folder(spark, f"{path}/pairs").where(wanted)
@@ -89,45 +106,41 @@ def refresh_engagement(spark: SparkSession, tables: dict[str, tuple[str, str]],
     totals, ``change`` (``new`` or ``updated``) and the totals before.  Without new batches it is None and nothing
     is written.
     """
-    checkpoint_dir(spark)
-    versions = _versions(spark, path)
-    done = None if versions is None else versions.agg(
-        F.max("batch_id"), F.max("buckets"), *(F.max(f"{s}_batch") for s in SOURCES)).first()
-    version, buckets = (done[0] + 1, done[1]) if done else (0, buckets)
-    new = {s: _new_batches(spark, *tables[s], done[k + 2] if done else NOTHING_APPLIED) for k, s in enumerate(SOURCES)}
+    state = Version.newest(spark, path)
+    new = {s: _new_batches(spark, *tables[s], state.applied[s] if state else NOTHING_APPLIED) for s in SOURCES}
     if all(rows is None for rows, _ in new.values()):
         return None
     none = {"activities": "student_id long, course_id long, duration_min int, timestamp timestamp",
             "enrollments": "student_id long, course_id long"}
     rows = {s: new[s][0] if new[s][0] is not None else spark.createDataFrame([], none[s]) for s in SOURCES}
-    added = added_totals(rows["activities"], rows["enrollments"]).withColumn(
-        "bucket", F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("int")).checkpoint()
-    touched = sorted(r.bucket for r in added.select("bucket").distinct().collect())
-    changed = _write_version(spark, path, version, added, touched)
-    marks = [(b, buckets, new["activities"][1], new["enrollments"][1], version) for b in [-1, *touched]]
-    write_batch(spark.createDataFrame(
-        marks, "bucket int, buckets int, activities_batch int, enrollments_batch int, batch_id int").repartition(1),
-        f"{path}/versions")
-    return changed
-
-
-def _write_version(spark: SparkSession, path: str, version: int, added: DataFrame, touched: list[int]) -> DataFrame:
-    """Merge additions into the touched buckets, write these and the changed pairs, and return the latter."""
+    added = added_totals(rows["activities"], rows["enrollments"])
+    return merge_totals(spark, path, added, {s: last for s, (_, last) in new.items()}, buckets)
+
+
+def merge_totals(spark: SparkSession, path: str, added: DataFrame, applied: dict[str, int],
+                 buckets: int = BUCKETS) -> DataFrame:
+    """Merge ``added_totals`` into the buckets they touch as a new version; returns the pairs whose fact row changed."""
+    checkpoint_dir(spark)
+    state = Version.newest(spark, path) or Version(-1, buckets, {}, {})
+    version = state.number + 1
+    added = added.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), F.lit(state.buckets)).cast("int")).checkpoint()
+    touched = [r.bucket for r in added.select("bucket").distinct().collect()]
     before = stored_pairs(spark, path, touched)
     parts = added.withColumn("old", F.lit(False))
     if before is not None:
         parts = parts.unionByName(before.drop("version").withColumn("old", F.lit(True)))
-    old = F.col("old")
+    counted = F.col("enrolled") & (F.col("activities") > 0)
     merged = parts.groupBy(*PAIR, "bucket").agg(
         F.sum("minutes").alias("minutes"), F.sum("activities").alias("activities"), F.max("last_activity").alias("last_activity"),
-        F.max("enrolled").alias("enrolled"), F.max(F.when(old & F.col("enrolled") & (F.col("activities") > 0), F.struct(
-            "minutes", "activities"))).alias("before"), F.min("old").alias("untouched")).checkpoint()
+        F.max("enrolled").alias("enrolled"), F.min("old").alias("untouched"),
+        F.max(F.when(F.col("old") & counted, F.struct("minutes", "activities"))).alias("before")).checkpoint()
     totals = merged.select(*PAIR, "minutes", "activities", "last_activity", "enrolled", F.lit(version).alias("version"), "bucket")
     totals.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "version", "bucket").parquet(f"{path}/pairs")
     grown = F.col("before").isNull() | (F.col("activities") > F.col("before.activities"))
-    changes = merged.where(~F.col("untouched") & F.col("enrolled") & (F.col("activities") > 0) & grown).select(
+    changes = merged.where(~F.col("untouched") & counted & grown).select(
         *totals.columns[:6], F.when(F.col("before").isNull(), "new").otherwise("updated").alias("change"),
         F.col("before.minutes").alias("previous_time_spent"), F.col("before.activities").alias("previous_activity_count"))
     write_batch(changes.withColumn("batch_id", F.lit(version)), f"{path}/changes")
+    Version(version, state.buckets, state.applied | applied, state.places | dict.fromkeys(touched, version)).write(spark, path)
     return changes

@@ -6,13 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlake.sources.tables import read_folder
+
 
 def external_table(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a Parquet folder as one ``value`` column (a variant object keyed by column name).
 
-    Call ``refresh(spark, path)`` before reading again to see files added since.
+    Files may have different columns; a value then lacks none that any file has, with NULL where its own file
+    does.  Call ``refresh(spark, path)`` before reading again to see files added since.
     """
-    df = spark.read.parquet(path)
+    df = read_folder(spark, path, merge_schema=True)
     return df.select(F.to_variant_object(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
 
 

@@ -6,6 +6,8 @@ partition overwrite, so re-running a batch replaces exactly that batch (idempote
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,6 +25,16 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
+def last_batch(spark: SparkSession, path: str, batch_col: str = "batch_id") -> int | None:
+    """The largest batch number of a folder, by the names of its partitions; no file is opened."""
+    if not folder_exists(spark, path):
+        return None
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(hpath)
+    names = [st.getPath().getName().partition("=") for st in found]
+    return max((int(number) for column, _, number in names if column == batch_col), default=None)
+
+
 def read_folder(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
@@ -61,7 +73,7 @@ def read_evolving(spark: SparkSession, path: str) -> DataFrame:
 
 
 def register_tables(spark: SparkSession, locations: dict[str, str | DataFrame]) -> None:
-    """Make folders and frames queryable by name; safe to repeat."""
+    """Make folders and frames queryable by name in this session; safe to repeat."""
     for name, loc in locations.items():
         if isinstance(loc, DataFrame):
             loc.createOrReplaceTempView(name)
@@ -69,6 +81,32 @@ def register_tables(spark: SparkSession, locations: dict[str, str | DataFrame])
             spark.read.parquet(loc).createOrReplaceTempView(name)
 
 
+def register_lasting(spark: SparkSession, locations: dict[str, str], schema: str = "silver",
+                     snapshots: Collection[str] = ()) -> None:
+    """Register table folders in the catalog as ``<schema>.<name>``, so that later sessions find them by name.
+
+    A name that is registered already is kept.  Either way the catalog then knows all partitions there are, so
+    call again after a load.  ``snapshots`` names tables that each load writes anew: their name shows the newest
+    state.  The data stay where they are.  Names outlast the application if its catalog does.
+    """
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    for name, path in locations.items():
+        stored = f"{name}_loads" if name in snapshots else name
+        table = f"`{schema}`.`{stored}`"
+        if not spark.catalog.tableExists(f"{schema}.{stored}"):
+            fields = read_folder(spark, path, merge_schema=True).schema.fields
+            by = "PARTITIONED BY (batch_id)" if "batch_id" in {f.name for f in fields} else ""
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+            place = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {by} LOCATION '{place}'")
+            if stored != name:
+                spark.sql(f"CREATE VIEW `{schema}`.`{name}` AS SELECT * EXCEPT (batch_id) FROM {table} "
+                          f"WHERE batch_id = (SELECT max(batch_id) FROM {table})")
+        if "batch_id" in spark.table(table).columns:
+            spark.sql(f"MSCK REPAIR TABLE {table}")
+        spark.catalog.refreshTable(f"{schema}.{stored}")
+
+
 def publish_tables(frames: dict[str, DataFrame], root: str, fmt: str = "parquet",
                    options: dict[str, str] | None = None) -> dict[str, str]:
     """Overwrite each table in a serving store; returns where each went.

@@ -8,6 +8,7 @@ import tempfile
 from learnlake.sources.csv import read_csv, read_quoted_csv, with_file_lineage, write_quoted_csv
 from learnlake.sources.lake import external_table, typed_view
 from learnlake.sources.manifest import file_manifest
+from learnlake.sources.tables import register_lasting, write_batch
 
 QUOTED_LINE = re.compile(r'^"(?:[^"\\]|\\.)*"(?:,"(?:[^"\\]|\\.)*")*$')
 
@@ -61,3 +62,26 @@ def test_variant_view_reads_fields_by_name(spark):
     out = typed_view(external_table(spark, f"file://{root}/t")).collect()
     assert [(r["log_id"], r["activity_type"], r["activity_timestamp"], float(r["duration_min"])) for r in out] == \
         [(1, "video", None, 5.0)]
+
+
+def test_variant_view_has_the_columns_of_all_files_in_either_order(spark, tmp_path):
+    old, new = spark.range(1).select("id"), spark.range(1, 2).selectExpr("id", "'web' as device")
+    for n, order in enumerate(((old, new), (new, old))):
+        for part in order:
+            part.write.mode("append").parquet(f"{tmp_path}/{n}")
+        view = typed_view(external_table(spark, f"{tmp_path}/{n}"), [("id", "id", "bigint"), ("device", "device", "string")], "id")
+        assert sorted(map(tuple, view.collect())) == [(0, None), (1, "web")]
+
+
+def test_lasting_names_show_later_loads_to_other_sessions(spark, tmp_path):
+    def store(name, batch, rows):
+        write_batch(spark.range(rows).selectExpr("id", f"{batch} as batch_id"), f"{tmp_path}/it's {name}")
+
+    places = {name: f"{tmp_path}/it's {name}" for name in ("facts", "people")}
+    for batch, rows in enumerate((3, 5)):
+        for name in places:
+            store(name, batch, rows)
+        register_lasting(spark, places, "lasting", snapshots=["people"])
+        register_lasting(spark, places, "lasting", snapshots=["people"])
+        other = spark.newSession()
+        assert (other.table("lasting.facts").count(), other.table("lasting.people").count()) == ((3, 3), (8, 5))[batch]
