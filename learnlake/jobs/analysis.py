@@ -16,10 +16,11 @@ from learnlake.jobs.layers_sql import (ACTIVITY_TIMESTAMP_CASE, ENROLLMENT_DATE_
                                        SIGNUP_DATE_CASE, STAMP)
 from learnlake.operators.joins import PAIR
 from learnlake.operators.metrics import COMPLETED, completion_of, with_inactivity
+from learnlake.operators.reach import course_reach
 from learnlake.plans import gold, ingest, reports
 from learnlake.schemas import MONEY
 from learnlake.session import new_run_dir
-from learnlake.sources.tables import folder_exists, publish_tables, read_folder, write_batch
+from learnlake.sources.tables import folder_exists, overwrite, publish_tables, read_folder, write_batch
 
 HISTORY_INSTANT = dt.datetime(2025, 1, 1)
 
@@ -136,17 +137,20 @@ def publish_reports(spark: SparkSession, data_dir: str, student_id: int | None =
     stored = {name: read_folder(spark, path) for name, path in publish_gold(Layers(spark, data_dir), f"{root}/gold").items()}
     students, courses = stored["dim_student"], stored["dim_course"]
     enrollments, fact = stored["fact_enrollment"], stored["fact_engagement_summary"]
+    # Four reports count distinct students: their sets are stored once and merged for each.
+    overwrite(course_reach(fact), f"{root}/gold/course_reach")
+    reach = read_folder(spark, f"{root}/gold/course_reach")
     profile = reports.student_profile(students, enrollments, courses, fact, student_id)
     tables = {
         "student_profile": profile,
         "student_engagement": reports.student_engagement(fact, students, courses, student_id),
         "student_kpis": reports.student_kpis(profile),
-        "instructor_profile": reports.instructor_profile(fact, courses, instructor),
-        "instructor_courses": reports.instructor_courses(fact, courses, instructor),
+        "instructor_profile": reports.instructor_profile(fact, courses, instructor, reach),
+        "instructor_courses": reports.instructor_courses(fact, courses, instructor, reach),
         "top_students_by_total": reports.top_students_by_total(fact, students),
         "top_students_by_average": reports.top_students_by_average(fact, students),
-        "top_instructors_by_total": reports.top_instructors_by_total(fact, courses),
-        "top_instructors_by_average": reports.top_instructors_by_average(fact, courses),
+        "top_instructors_by_total": reports.top_instructors_by_total(fact, courses, reach=reach),
+        "top_instructors_by_average": reports.top_instructors_by_average(fact, courses, reach=reach),
     }
     result = None
     for name, path in publish_tables(tables, f"{root}/reports").items():

@@ -14,6 +14,7 @@ from learnlake.functions.numbers import kpi_number
 from learnlake.operators.cleaning import lookup, require_key
 from learnlake.operators.joins import star_join, students_with_enrollments
 from learnlake.operators.metrics import ACTIVE, AT_RISK, decimal_mean
+from learnlake.operators.reach import distinct_students
 from learnlake.schemas import MEAN
 
 LEADERBOARD_SIZE = 10
@@ -37,6 +38,20 @@ def _for_all(groups: DataFrame, measured: DataFrame, keys: list[str]) -> DataFra
     return groups.join(right, same, "left").drop(*[f"_{k}" for k in keys])
 
 
+def _per_group(fact: DataFrame, courses: DataFrame, keys: list[str], measures: list[Column],
+               reach: DataFrame | None) -> DataFrame:
+    """Measures of each group of courses with engagement, and its distinct students as ``total_students``.
+
+    With ``reach`` (see ``operators/reach.py``) students are counted by merging stored sets, and the fact needs a
+    single aggregate that combines before its shuffle.
+    """
+    groups = fact.join(courses.select("course_id", *keys), "course_id").groupBy(*keys)
+    if reach is None:
+        return groups.agg(F.count_distinct("student_id").alias("total_students"), *measures)
+    counted = _for_all(groups.agg(*measures), distinct_students(reach, courses, keys), keys)
+    return counted.withColumn("total_students", _zero("distinct_students")).drop("distinct_students")
+
+
 def top_students_by_total(fact: DataFrame, students: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
     """Student groups (display name, location) by summed engagement score."""
     joined = fact.join(students.select("student_id", "name", "location"), "student_id", "inner")
@@ -57,29 +72,27 @@ def top_students_by_average(fact: DataFrame, students: DataFrame, k: int = LEADE
     ).orderBy(F.desc("avg_engagement_score"), _asc("student_name")).limit(k)
 
 
-def top_instructors_by_total(fact: DataFrame, courses: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
+def top_instructors_by_total(fact: DataFrame, courses: DataFrame, k: int = LEADERBOARD_SIZE,
+                             reach: DataFrame | None = None) -> DataFrame:
     """Instructors by summed engagement score of their current courses."""
-    joined = fact.join(courses.select("course_id", "instructor"), "course_id", "inner")
-    return joined.groupBy("instructor").agg(
-        F.count_distinct("student_id").alias("total_students"),
-        F.sum("engagement_score").cast(MEAN).alias("total_score"),
-        kpi_number(F.sum("total_time_spent")).alias("total_time"),
-        kpi_number(F.sum("activity_count")).alias("activities"),
-    ).orderBy(F.desc("total_score"), _asc("instructor")).limit(k)
+    measures = [F.sum("engagement_score").cast(MEAN).alias("total_score"),
+                kpi_number(F.sum("total_time_spent")).alias("total_time"),
+                kpi_number(F.sum("activity_count")).alias("activities")]
+    return _per_group(fact, courses, ["instructor"], measures, reach).select(
+        "instructor", "total_students", "total_score", "total_time", "activities").orderBy(F.desc("total_score"), _asc("instructor")).limit(k)
 
 
 def top_instructors_by_average(fact: DataFrame, courses: DataFrame, k: int = LEADERBOARD_SIZE,
-                               nulls_first: bool = False) -> DataFrame:
+                               nulls_first: bool = False, reach: DataFrame | None = None) -> DataFrame:
     """Instructors by mean engagement score, idle courses kept (their instructors rank last)."""
-    measured = fact.join(courses.select("course_id", "instructor"), "course_id").groupBy("instructor").agg(
-        F.count_distinct("student_id").alias("_students"),
-        F.avg("engagement_score").alias("avg_engagement_score"),
-        kpi_number(F.sum("total_time_spent")).alias("total_time_spent"))
+    measures = [F.avg("engagement_score").alias("avg_engagement_score"),
+                kpi_number(F.sum("total_time_spent")).alias("total_time_spent")]
+    measured = _per_group(fact, courses, ["instructor"], measures, reach)
     groups = courses.groupBy("instructor").agg(F.count_distinct("course_id").alias("total_courses"))
     avg_order = F.col("avg_engagement_score").desc_nulls_first() if nulls_first \
         else F.col("avg_engagement_score").desc_nulls_last()
     return _for_all(groups, measured, ["instructor"]).select(
-        "instructor", "total_courses", _zero("_students").alias("total_students"), "avg_engagement_score",
+        "instructor", "total_courses", _zero("total_students").alias("total_students"), "avg_engagement_score",
         "total_time_spent").orderBy(avg_order, _asc("instructor")).limit(k)
 
 
@@ -161,32 +174,32 @@ def student_engagement(fact: DataFrame, students: DataFrame, courses: DataFrame,
         (courses.select("course_id", "course_name", "category", "instructor", "course_duration"), "course_id")).select(*ENGAGEMENT_COLUMNS)
 
 
-def instructor_profile(fact: DataFrame, courses: DataFrame, instructor: str | None = None) -> DataFrame:
+def instructor_profile(fact: DataFrame, courses: DataFrame, instructor: str | None = None,
+                       reach: DataFrame | None = None) -> DataFrame:
     """Per instructor and course name: students, exact mean score, minutes, activities (active courses)."""
     c = courses.select("course_id", "instructor", "course_name", "category")
     if instructor is not None:
         c = lookup(c, instructor=instructor)
-    joined = fact.join(c, "course_id", "inner")
-    return joined.groupBy("instructor", "course_name", "category").agg(
-        F.count_distinct("student_id").alias("total_students"),
-        decimal_mean("engagement_score").alias("avg_engagement_score"),
-        kpi_number(F.sum("total_time_spent")).alias("total_time_spent"),
-        kpi_number(F.sum("activity_count")).alias("activity_count"))
+    keys = ["instructor", "course_name", "category"]
+    measures = [decimal_mean("engagement_score").alias("avg_engagement_score"),
+                kpi_number(F.sum("total_time_spent")).alias("total_time_spent"),
+                kpi_number(F.sum("activity_count")).alias("activity_count")]
+    return _per_group(fact, c, keys, measures, reach).select(
+        *keys, "total_students", "avg_engagement_score", "total_time_spent", "activity_count")
 
 
-def instructor_courses(fact: DataFrame, courses: DataFrame, instructor: str | None = None) -> DataFrame:
+def instructor_courses(fact: DataFrame, courses: DataFrame, instructor: str | None = None,
+                       reach: DataFrame | None = None) -> DataFrame:
     """Per instructor and course name, keeping courses without engagement (0 students, NULL measures)."""
     c = courses.select("course_id", "instructor", "course_name", "category")
     if instructor is not None:
         c = lookup(c, instructor=instructor)
     keys = ["instructor", "course_name", "category"]
-    measured = fact.join(c, "course_id").groupBy(*keys).agg(
-        F.count_distinct("student_id").alias("_students"),
-        F.avg("engagement_score").alias("avg_engagement_score"),
-        kpi_number(F.sum("total_time_spent")).alias("total_time_spent"),
-        kpi_number(F.sum("activity_count")).alias("activity_count"))
-    return _for_all(c.select(*keys).distinct(), measured, keys).select(
-        *keys, _zero("_students").alias("total_students"), "avg_engagement_score", "total_time_spent", "activity_count")
+    measures = [F.avg("engagement_score").alias("avg_engagement_score"),
+                kpi_number(F.sum("total_time_spent")).alias("total_time_spent"),
+                kpi_number(F.sum("activity_count")).alias("activity_count")]
+    return _for_all(c.select(*keys).distinct(), _per_group(fact, c, keys, measures, reach), keys).select(
+        *keys, _zero("total_students").alias("total_students"), "avg_engagement_score", "total_time_spent", "activity_count")
 
 
 def _zero(c: str) -> Column:
