@@ -7,12 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from learnlake.operators.joins import PAIR
 from learnlake.plans import gold, ingest
-from learnlake.plans.engagement import engagement_fact, refresh_engagement, stored_pairs
+from learnlake.plans.engagement import engagement_fact, recount_pairs, refresh_engagement, stored_pairs
 from learnlake.plans.routing import route_files
+from learnlake.plans.silver import silver_enrollments
 from learnlake.schemas import RAW_SCHEMAS
 from learnlake.sources.csv import read_listed
-from learnlake.sources.tables import folder_exists, publish_tables, read_folder, register_lasting, write_batch
+from learnlake.sources.tables import (folder_exists, publish_tables, read_folder, register_lasting, rewrite_batches,
+                                      write_batch)
 
 # For each entity: the routing category of its files and the name of its ledger.
 ENTITIES = {"students": ("student", "student"), "courses": ("course", "course"),
@@ -69,11 +72,15 @@ def register_silver(spark: SparkSession, root: str, schema: str = "silver") -> d
     return {entity: f"{schema}.{name}" for entity, name in SILVER_NAMES.items()}
 
 
+def _refresh_engagement(spark: SparkSession, root: str) -> None:
+    tables = {e: (f"{root}/silver/{e}", f"{root}/ledger/{e}") for e in ("activities", "enrollments")}
+    refresh_engagement(spark, tables, f"{root}/engagement")
+
+
 def publish_lake(spark: SparkSession, root: str, as_of: dt.date) -> dict[str, str]:
     """Bring the engagement fact up to date and publish the four gold tables; returns where they are."""
     silver = f"{root}/silver"
-    refresh_engagement(spark, {e: (f"{silver}/{e}", f"{root}/ledger/{e}") for e in ("activities", "enrollments")},
-                       f"{root}/engagement")
+    _refresh_engagement(spark, root)
     return publish_tables({
         "dim_student": gold.dim_student(ingest.latest_snapshot(spark, f"{silver}/students")),
         "dim_course": gold.dim_course(ingest.latest_snapshot(spark, f"{silver}/courses")),
@@ -82,6 +89,29 @@ def publish_lake(spark: SparkSession, root: str, as_of: dt.date) -> dict[str, st
     }, f"{root}/gold")
 
 
+def withdraw_files(spark: SparkSession, root: str, filenames: list[str], enrollments: DataFrame) -> None:
+    """Take activity and enrollment files out of the lake, as if they had never arrived.
+
+    Their rows leave the silver tables and their names the ledgers, so they may be loaded again.  Where a
+    withdrawn enrollment had kept out a later one of the same pair, the later one takes its place; ``enrollments``
+    holds the raw rows of all files for that.  The engagement of the pairs concerned is counted anew.
+    """
+    _refresh_engagement(spark, root)
+    gone = F.col("filename").isin(filenames)
+    tables = {e: f"{root}/silver/{e}" for e in ("activities", "enrollments")}
+    pairs = {e: read_folder(spark, path).where(gone).select(*PAIR).distinct().checkpoint() for e, path in tables.items()}
+    loaded = ingest.ledger_names(read_folder(spark, f"{root}/ledger/enrollments", merge_schema=True), "enrollment")
+    raw, lost = enrollments.where(~gone), pairs["enrollments"].withColumnsRenamed({"student_id": "_s", "course_id": "_c"})
+    waiting = ingest.rows_of_files(raw, loaded).join(
+        lost, raw["student_id"].eqNullSafe(lost["_s"]) & raw["course_id"].eqNullSafe(lost["_c"]), "left_semi")
+    rewrite_batches(spark, tables["enrollments"], gone, silver_enrollments(waiting))
+    rewrite_batches(spark, tables["activities"], gone)
+    for entity in tables:
+        rewrite_batches(spark, f"{root}/ledger/{entity}", gone)
+    recount_pairs(spark, *(read_folder(spark, path) for path in tables.values()), f"{root}/engagement",
+                  pairs["activities"].union(pairs["enrollments"]))
+
+
 def refresh_lake(spark: SparkSession, root: str, landing_dir: str, run_ts: dt.datetime, as_of: dt.date,
                  earlier: dict[str, DataFrame] | None = None) -> dict[str, str]:
     """Take newly landed raw files all the way to the published gold tables; returns where these are.

@@ -17,7 +17,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from learnlake.operators.joins import PAIR
@@ -31,6 +31,13 @@ SOURCES = ("activities", "enrollments")
 NOTHING_APPLIED = -1
 
 
+STORED = [*PAIR, "minutes", "activities", "last_activity", "enrolled"]
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).cast("int")
+
+
 def added_totals(activities: DataFrame, enrollments: DataFrame) -> DataFrame:
     """What new rows add to each pair; rows without a student or course belong to no pair."""
     events = activities.groupBy(*PAIR).agg(
@@ -59,6 +66,10 @@ class Version:
         row = read_folder(spark, f"{path}/versions/batch_id={number}").first()
         return cls(number, row.buckets, row.applied, row.places)
 
+    def followed_by(self, touched: list[int], applied: dict[str, int]) -> Version:
+        places = self.places | dict.fromkeys(touched, self.number + 1)
+        return Version(self.number + 1, self.buckets, self.applied | applied, places)
+
     def write(self, spark: SparkSession, path: str) -> None:
         rows = [(self.buckets, self.applied, self.places, self.number)]
         schema = "buckets int, applied map<string, int>, places map<int, int>, batch_id int"
@@ -123,7 +134,7 @@ def merge_totals(spark: SparkSession, path: str, added: DataFrame, applied: dict
     checkpoint_dir(spark)
     state = Version.newest(spark, path) or Version(-1, buckets, {}, {})
     version = state.number + 1
-    added = added.withColumn("bucket", F.pmod(F.xxhash64(*PAIR), F.lit(state.buckets)).cast("int")).checkpoint()
+    added = added.withColumn("bucket", _bucket(state.buckets)).checkpoint()
     touched = [r.bucket for r in added.select("bucket").distinct().collect()]
     before = stored_pairs(spark, path, touched)
     parts = added.withColumn("old", F.lit(False))
@@ -134,13 +145,36 @@ def merge_totals(spark: SparkSession, path: str, added: DataFrame, applied: dict
         F.sum("minutes").alias("minutes"), F.sum("activities").alias("activities"), F.max("last_activity").alias("last_activity"),
         F.max("enrolled").alias("enrolled"), F.min("old").alias("untouched"),
         F.max(F.when(F.col("old") & counted, F.struct("minutes", "activities"))).alias("before")).checkpoint()
-    totals = merged.select(*PAIR, "minutes", "activities", "last_activity", "enrolled", F.lit(version).alias("version"), "bucket")
-    totals.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "version", "bucket").parquet(f"{path}/pairs")
+    _write_pairs(merged, version, path)
     grown = F.col("before").isNull() | (F.col("activities") > F.col("before.activities"))
     changes = merged.where(~F.col("untouched") & counted & grown).select(
-        *totals.columns[:6], F.when(F.col("before").isNull(), "new").otherwise("updated").alias("change"),
+        *STORED, F.when(F.col("before").isNull(), "new").otherwise("updated").alias("change"),
         F.col("before.minutes").alias("previous_time_spent"), F.col("before.activities").alias("previous_activity_count"))
     write_batch(changes.withColumn("batch_id", F.lit(version)), f"{path}/changes")
-    Version(version, state.buckets, state.applied | applied, state.places | dict.fromkeys(touched, version)).write(spark, path)
+    state.followed_by(touched, applied).write(spark, path)
     return changes
+
+
+def _write_pairs(rows: DataFrame, version: int, path: str) -> None:
+    rows.select(*STORED, F.lit(version).alias("version"), "bucket").repartition("bucket").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("version", "bucket").parquet(f"{path}/pairs")
+
+
+def recount_pairs(spark: SparkSession, activities: DataFrame, enrollments: DataFrame, path: str, pairs: DataFrame) -> None:
+    """Count the given pairs anew from the whole tables, after rows were taken out of these.
+
+    Totals can be added to but not subtracted from, as nobody knows which activity was the last but one.
+    """
+    checkpoint_dir(spark)
+    state = Version.newest(spark, path)
+    pairs = pairs.dropna().distinct().withColumn("bucket", _bucket(state.buckets)).checkpoint()
+    touched = [r.bucket for r in pairs.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    counted = added_totals(*(rows.join(pairs.drop("bucket"), PAIR, "left_semi") for rows in (activities, enrollments)))
+    counted = counted.groupBy(*PAIR).agg(
+        F.sum("minutes").alias("minutes"), F.sum("activities").alias("activities"), F.max("last_activity").alias("last_activity"),
+        F.max("enrolled").alias("enrolled")).withColumn("bucket", _bucket(state.buckets))
+    others = stored_pairs(spark, path, touched).drop("version").join(pairs.drop("bucket"), PAIR, "left_anti")
+    _write_pairs(others.unionByName(counted).checkpoint(), state.number + 1, path)
+    state.followed_by(touched, {}).write(spark, path)

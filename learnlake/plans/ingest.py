@@ -23,7 +23,7 @@ from learnlake.schemas import LEDGER, RAW_ACTIVITIES, SILVER_ACTIVITIES, SILVER_
 from learnlake.session import checkpoint_dir
 from learnlake.sources.csv import read_listed
 from learnlake.sources.manifest import file_manifest
-from learnlake.sources.tables import folder_exists, read_folder, write_batch
+from learnlake.sources.tables import folder_exists, last_batch, read_folder, write_batch
 
 # Bronze folder of each ledger's files.
 LEDGER_FOLDERS = {"learning": "bronze/learning/", "enrollment": "bronze/enrollment/", "student": "bronze/students/",
@@ -98,8 +98,8 @@ def _batch_state(spark, table_path: str, ledger_path: str):
     """(next batch id, ledger frame, stored table frame or None) of a table and its ledger."""
     ledger = read_folder(spark, ledger_path, merge_schema=True) if folder_exists(spark, ledger_path) else None
     table = read_folder(spark, table_path, merge_schema=True) if folder_exists(spark, table_path) else None
-    last = ledger.agg(F.max("batch_id")).first()[0] if ledger is not None else None
-    return (0 if last is None else int(last) + 1), ledger, table
+    last = last_batch(spark, ledger_path)
+    return (0 if last is None else last + 1), ledger, table
 
 
 def last_stored_id(spark, ledger: DataFrame | None, table: DataFrame | None, batch_id: int) -> int:

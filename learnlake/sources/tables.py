@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from learnlake.session import checkpoint_dir
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
@@ -59,6 +62,29 @@ def write_batch(df: DataFrame, path: str, batch_col: str = "batch_id") -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(batch_col).parquet(path)
 
 
+def rewrite_batches(spark: SparkSession, path: str, gone: Column, added: DataFrame | None = None) -> None:
+    """Take the rows for which ``gone`` is true out of a batch table; only batches that hold such rows are rewritten.
+
+    ``added`` rows, without a batch, join the first of these.  A batch left without rows keeps its number, so
+    that no later one takes it.
+    """
+    if not folder_exists(spark, path):
+        return
+    checkpoint_dir(spark)
+    table = read_folder(spark, path, merge_schema=True)
+    touched = sorted(r.batch_id for r in table.where(gone).select("batch_id").distinct().collect())
+    if not touched:
+        return
+    rest = table.where(F.col("batch_id").isin(touched) & ~F.coalesce(gone, F.lit(False)))
+    if added is not None:
+        rest = rest.unionByName(added.withColumn("batch_id", F.lit(touched[0])), allowMissingColumns=True)
+    rest = rest.checkpoint()
+    left = {r.batch_id for r in rest.select("batch_id").distinct().collect()}
+    write_batch(rest, path)
+    for batch in sorted(set(touched) - left):
+        rest.where("false").drop("batch_id").write.mode("overwrite").parquet(f"{path}/batch_id={batch}")
+
+
 def append_evolving(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows that may carry new columns; earlier rows read the new columns as NULL."""
     writer = df.write.mode("append")
