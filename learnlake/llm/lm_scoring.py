@@ -3,7 +3,8 @@
 Frequent words are tokens of their own; other words are spelled with frequent parts of words, characters or
 bytes, so every text can be told apart from every other.  A network predicts each token from the embeddings
 of its neighbours.  Spark counts the words of all documents, from which the vocabulary is made, and draws the
-documents that the network is trained on; their number grows with the corpus.
+documents that the network is trained on; their number grows with the corpus.  Tasks train copies of the network
+on their share of these documents, and after every round the copies are averaged.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.llm.text import batch_column, slices, word_codes, words
+from learnlake.session import checkpoint_dir
 
 FREQUENT_WORDS = 12_000
 FREQUENT_PARTS = 4_000
@@ -37,6 +39,11 @@ SHARE = 0.01
 LEAST_WORDS = 1_000_000
 #: A text is repeated so many times at most.
 MOST_PASSES = 100
+#: Each task trains on about so many words; several tasks average their networks after every round.
+TASK_WORDS = 1_000_000
+ROUNDS = 4
+#: Numbers of a network that travel and are averaged together.
+SLICE = 4_096
 #: A task hands on its counts when it holds so many distinct words.
 HELD_WORDS = 500_000
 
@@ -172,7 +179,18 @@ class TokenNetwork:
                   rng.normal(0, 0.05, (SIZE, len(group))), np.log(group / group.sum()),
                   rng.normal(0, 0.05, (len(counts), SIZE)), np.log(counts / np.repeat(group, np.diff(bounds)))]
         params[1] += rng.normal(0, 0.5, params[1].shape)
-        return cls(bounds, [p.astype(np.float32) for p in params])
+        params = [p.astype(np.float32) for p in params]
+        return cls(bounds, params, [np.full_like(p, 1e-6) for p in params])
+
+    def packed(self) -> np.ndarray:
+        """All numbers of the network and its training in one row."""
+        return np.concatenate([p.ravel() for p in (*self.params, *self.squares)])
+
+    @classmethod
+    def unpacked(cls, bounds: np.ndarray, shapes: list[tuple[int, ...]], numbers: np.ndarray) -> TokenNetwork:
+        ends = np.cumsum([np.prod(shape, dtype=int) for shape in shapes * 2])
+        parts = [part.reshape(shape).copy() for part, shape in zip(np.split(numbers, ends[:-1]), shapes * 2)]
+        return cls(bounds, parts[:len(shapes)], parts[len(shapes):])
 
     def hidden(self, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embedded = self.params[0][row]
@@ -212,7 +230,6 @@ class TokenNetwork:
     def learn(self, row: np.ndarray, at: np.ndarray, rate: float = 0.1) -> None:
         """One step of Adagrad on the cross entropy of the tokens at ``at``."""
         table, weights, out, out_bias, member, member_bias = self.params
-        self.squares = self.squares or [np.full_like(p, 1e-6) for p in self.params]
 
         def step(k: int, rows: slice | np.ndarray, gradient: np.ndarray) -> None:
             gradient = gradient / np.float32(len(at))
@@ -252,16 +269,6 @@ class TokenNetwork:
         step(0, used, np.add.reduceat(spread[order], first))
 
 
-def training_texts(documents: DataFrame, text_column: str, n_words: int) -> Iterator[str]:
-    """Texts drawn from all documents in random order, with about as many words as training needs."""
-    wanted = max(LEAST_WORDS, SHARE * n_words)
-    drawn = documents.select(text_column).where(F.rand(1) < min(1.0, wanted / n_words)).orderBy(F.rand(2))
-    texts = (row[0] for row in drawn.toLocalIterator(prefetchPartitions=True))
-    passes = min(MOST_PASSES, max(1, round(wanted / n_words)))
-    # Only a corpus of fewer than LEAST_WORDS words is repeated, so it fits in memory.
-    yield from texts if passes == 1 else chain.from_iterable(repeat(list(texts), passes))
-
-
 def batches(texts: Iterable[str | None], vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of tokens, as the network takes them, of BATCH tokens each; long texts are spread over several."""
     held, size = [], 0
@@ -281,6 +288,46 @@ def cut(row: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarra
         yield row[part[0] - REACH:part[-1] + REACH + 1], part - part[0] + REACH
 
 
+def averaged(copies: DataFrame) -> DataFrame:
+    """The mean of all networks, slice by slice."""
+    def mean(group: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(v.as_buffer(), np.float32).astype(float) for v in group["numbers"])
+        numbers = (total / group.num_rows).astype(np.float32).tobytes()
+        return pa.table({"place": group["place"][:1], "numbers": pa.array([numbers], pa.binary())})
+
+    return copies.groupBy("place").applyInArrow(mean, "place int, numbers binary")
+
+
+def train(documents: DataFrame, text_column: str, n_words: int, vocabulary: Vocabulary, network: TokenNetwork) -> TokenNetwork:
+    """Train on texts drawn from all documents in random order; only the averaged network reaches the driver."""
+    wanted = max(LEAST_WORDS, SHARE * n_words)
+    passes = min(MOST_PASSES, max(1, round(wanted / n_words)))
+    tasks = max(1, round(min(wanted, n_words) / TASK_WORDS))
+    rounds = ROUNDS if tasks > 1 else 1
+    checkpoint_dir(documents.sparkSession)
+    drawn = documents.select(F.col(text_column).alias("text")).where(F.rand(1) < min(1.0, wanted / n_words)).select(
+        "text", F.floor(F.rand(2) * rounds).alias("round"), F.floor(F.rand(3) * tasks).cast("int").alias("task"),
+        F.rand(4).alias("turn")).checkpoint()
+
+    def learn(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mine = TokenNetwork.unpacked(network.bounds, shapes, packed)
+        texts = (text for part in parts for text in part["text"].to_pylist())
+        # Only a corpus of fewer than LEAST_WORDS words is repeated, so it fits in memory.
+        for row, at in batches(texts if passes == 1 else chain.from_iterable(repeat(list(texts), passes)), vocabulary):
+            mine.learn(row, at)
+        numbers = mine.packed()
+        for place in range(0, len(numbers), SLICE):
+            yield pa.RecordBatch.from_arrays([pa.array([place], pa.int32()), pa.array(
+                [numbers[place:place + SLICE].tobytes()], pa.binary())], ["place", "numbers"])
+
+    shapes, packed = [p.shape for p in network.params], network.packed()
+    for k in range(rounds):
+        share = drawn.where(F.col("round") == k).repartitionById(tasks, F.col("task")).sortWithinPartitions("turn")
+        slices = averaged(share.select("text").mapInArrow(learn, "place int, numbers binary")).collect()
+        packed = np.frombuffer(b"".join(r.numbers for r in sorted(slices)), np.float32)
+    return TokenNetwork.unpacked(network.bounds, shapes, packed)
+
+
 @dataclass(frozen=True)
 class WindowModel:
     """Log probability of every token of a text, given the tokens on both sides."""
@@ -299,8 +346,7 @@ class WindowModel:
         vocabulary, counts = Vocabulary.build(whole | pieces)
         network = TokenNetwork.start(counts)
         if n_words:
-            for row, at in batches(training_texts(documents, text_column, n_words), vocabulary):
-                network.learn(row, at)
+            network = train(documents, text_column, n_words, vocabulary, network)
         return cls(vocabulary, TokenNetwork(network.bounds, network.params))
 
     def score(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:

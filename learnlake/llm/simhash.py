@@ -26,6 +26,8 @@ from learnlake.session import checkpoint_dir
 SEED = 42
 SHARD_SIZE = 20_000
 SAMPLE_PER_SHARD = 64
+#: Beyond so many shards these grow instead; each is searched by splitting it further, whatever its size.
+MOST_SHARDS = 4_096
 LEAF_SIZE = 256
 TRIES = 8
 
@@ -168,14 +170,14 @@ def shard_links(points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray
 def link_fingerprints(prints: DataFrame, radius: int, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Edges (a, b) between distinct values of ``fingerprint`` that connect all pairs within ``radius``.
 
-    Only a sample of about ``SAMPLE_PER_SHARD`` fingerprints for each shard of ``shard_size`` reaches the
-    driver, to place the vantage points; every fingerprint is then dealt out and searched.
+    Only a sample of about ``SAMPLE_PER_SHARD`` fingerprints for each shard reaches the driver, to place the
+    vantage points, and there are ``MOST_SHARDS`` at most; every fingerprint is then dealt out and searched.
     """
     count = prints.count()
-    shards = math.ceil(count / shard_size)
+    shards = min(MOST_SHARDS, math.ceil(count / shard_size))
     sample = np.empty(0, np.uint64)
     if shards > 1:
-        every = max(1, shard_size // SAMPLE_PER_SHARD)
+        every = max(1, count // (shards * SAMPLE_PER_SHARD))
         rows = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(every)) == 0).select("fingerprint").collect()
         sample = np.array([r[0] for r in rows], np.int64).view(np.uint64)
     tree = VantageTree.grow(sample, shards, radius)

@@ -185,3 +185,39 @@ def test_empty_tables(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     for query in (queries.shuffled_shards, queries.word_tokens, queries.stored_tokens, queries.repetition_quality):
         assert query(spark, str(tmp_path)).count() == 0
+
+
+def test_networks_trained_by_several_tasks_are_averaged(spark, monkeypatch):
+    from learnlake.llm import lm_scoring
+
+    monkeypatch.setattr(lm_scoring, "TASK_WORDS", 8_000)
+    rng = np.random.default_rng(7)
+    texts = [" ".join(f"{a}{i}" for i in rng.integers(0, 9, 40) for a in "xyz") for _ in range(300)]
+    held_out, mixed = texts[-40:], [" ".join(rng.permutation(t.split())) for t in texts[-40:]]
+    model = lm_scoring.WindowModel.fit(spark.createDataFrame([(t,) for t in texts[:-40]], "text string"))
+    assert (model.score(held_out)[1] > model.score(mixed)[1]).mean() > 0.95
+
+
+def test_benchmark_leaks_and_near_duplicates_as_queried(spark, tmp_path):
+    """Made-up documents: one holds a benchmark item, two are near copies, one is blank."""
+    rng = np.random.default_rng(8)
+    item = " ".join(f"q{i}" for i in rng.integers(0, 500, 30))
+    other = [" ".join(f"w{i}" for i in rng.integers(0, 500, 200)) for _ in range(3)]
+    rows = [(1, f"{other[0]} {item} {other[1]}"), (2, other[2]), (3, other[2]), (4, None), (None, other[2])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(7, item), (8, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert [(r.doc_id, r.item_id) for r in queries.benchmark_leaks(spark, str(tmp_path)).collect()] == [(1, 7)]
+    groups = {(r.doc_id, r.component_id) for r in queries.near_duplicates(spark, str(tmp_path)).collect()}
+    assert groups == {(1, 1), (2, 2), (3, 2), (4, 4), (None, 2)}
+    prints = {r.doc_id: r.fingerprint for r in queries.near_duplicates(spark, str(tmp_path)).collect()}
+    assert prints[4] == "0" * 16 and re.fullmatch("[0-9a-f]{16}", prints[1]) and prints[2] == prints[3]
+
+
+def test_personal_data_as_queried(spark, tmp_path):
+    # Made-up address and number.
+    rows = [(1, "é a@b.co, +1 (918) 555-3922"), (2, None), (3, "nothing")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.asDict() for r in queries.personal_data(spark, str(tmp_path)).collect()}
+    assert got[1] == {"doc_id": 1, "n_email": 1, "n_ip": 0, "n_card": 0, "n_phone": 1,
+                      "base_sha256": sha("email:2:8,phone:10:27"), "spans": "email:2:8,phone:10:27"}
+    assert got[2]["base_sha256"] == got[3]["base_sha256"] == sha("") and got[2]["spans"] == ""
