@@ -42,6 +42,8 @@ MOST_PASSES = 100
 #: Each task trains on about so many words; several tasks average their networks after every round.
 TASK_WORDS = 1_000_000
 ROUNDS = 4
+#: Multiplications in a matrix product that is done without threads.
+UNTHREADED = 2**18
 #: Numbers of a network that travel and are averaged together.
 SLICE = 4_096
 #: A task hands on its counts when it holds so many distinct words.
@@ -146,13 +148,34 @@ class Vocabulary:
         return row, at, text, np.bincount(owner, minlength=len(texts))
 
 
+def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` in pieces too small for the linear algebra library to start threads.
+
+    Spark runs a task on each core already; further threads would wait for work at full speed.
+    """
+    rows = max(1, UNTHREADED // b.size)
+    even = len(a) // rows * rows
+    out = np.empty((len(a), b.shape[1]), np.float32)
+    np.matmul(a[:even].reshape(-1, rows, a.shape[1]), b, out=out[:even].reshape(-1, rows, b.shape[1]))
+    np.matmul(a[even:], b, out=out[even:])
+    return out
+
+
+def summed_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b`` in such pieces."""
+    rows = max(1, UNTHREADED // (a.shape[1] * b.shape[1]))
+    even = len(a) // rows * rows
+    parts = np.matmul(a[:even].reshape(-1, rows, a.shape[1]).transpose(0, 2, 1), b[:even].reshape(-1, rows, b.shape[1]))
+    return parts.sum(axis=0) + a[even:].T @ b[even:]
+
+
 def log_totals(scores: np.ndarray) -> np.ndarray:
     """Log of the summed exponentials of each row; ``scores`` becomes the exponentials over their sum."""
     kept = scores.copy() if np.abs(scores).max() > 80 else None
     if kept is not None:
         scores -= kept.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
-    total = scores @ np.ones(scores.shape[1], np.float32)
+    total = scores.sum(axis=1)
     scores *= (1 / total)[:, None]
     return np.log(total) if kept is None else np.log(total) + kept.max(axis=1)
 
@@ -215,7 +238,7 @@ class TokenNetwork:
         hidden, chances = np.empty((len(at), SIZE), np.float32), np.empty(len(at), np.float32)
         for k, (part, places) in zip(range(0, len(at), BATCH), cut(row, at)):
             here, own = self.hidden(part, places)[1], group[k:k + BATCH]
-            scores = here @ out + out_bias
+            scores = product(here, out) + out_bias
             chances[k:k + BATCH] = scores[np.arange(len(own)), own] - log_totals(scores)
             hidden[k:k + BATCH] = here
         for low, high, where in runs:
@@ -223,7 +246,7 @@ class TokenNetwork:
                 continue
             for k in range(0, len(where), BATCH):
                 part = where[k:k + BATCH]
-                scores = hidden[part] @ member[low:high].T + member_bias[low:high]
+                scores = product(hidden[part], member[low:high].T) + member_bias[low:high]
                 chances[part] += scores[np.arange(len(part)), tokens[part] - low] - log_totals(scores)
         return chances
 
@@ -239,21 +262,21 @@ class TokenNetwork:
 
         tokens, (embedded, hidden) = row[at], self.hidden(row, at)
         group, runs = self.by_group(tokens)
-        error = hidden @ out + out_bias
+        error = product(hidden, out) + out_bias
         log_totals(error)
         error[np.arange(len(at)), group] -= 1
-        back = error @ out.T
-        step(2, slice(None), hidden.T @ error)
+        back = product(error, out.T)
+        step(2, slice(None), summed_products(hidden, error))
         step(3, slice(None), error.sum(axis=0))
         for low, high, where in runs:
             if high - low == 1:
                 continue
             here = hidden[where]
-            error = here @ member[low:high].T + member_bias[low:high]
+            error = product(here, member[low:high].T) + member_bias[low:high]
             log_totals(error)
             error[np.arange(len(where)), tokens[where] - low] -= 1
-            back[where] += error @ member[low:high]
-            step(4, slice(low, high), error.T @ here)
+            back[where] += product(error, member[low:high])
+            step(4, slice(low, high), summed_products(error, here))
             step(5, slice(low, high), error.sum(axis=0))
         inner = np.zeros_like(embedded)
         inner[at] = back * (1 - hidden ** 2)
