@@ -46,6 +46,9 @@ ROUNDS = 4
 UNTHREADED = 2**18
 #: Numbers of a network that travel and are averaged together.
 SLICE = 4_096
+#: Spellings that a task remembers.
+REMEMBERED_WORDS = 200_000
+LONGEST_REMEMBERED = 64
 #: A task hands on its counts when it holds so many distinct words.
 HELD_WORDS = 500_000
 
@@ -108,6 +111,9 @@ class Vocabulary:
     """Tokens numbered by falling frequency; the number after the last stands beside the ends of a text."""
 
     numbers: dict[bytes, int]
+    #: Spellings of words and parts met before.
+    spelled: dict[bytes, list[int]] = field(default_factory=dict, repr=False)
+    spelled_parts: dict[str, list[int]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def build(cls, counts: dict[bytes, int]) -> tuple[Vocabulary, np.ndarray]:
@@ -117,27 +123,37 @@ class Vocabulary:
         return cls({t: i for i, t in enumerate(order)}), np.array([counts[t] for t in order], float)
 
     def spell(self, word: bytes) -> list[int]:
-        whole = self.numbers.get(word)
-        if whole is not None:
-            return [whole]
-        found = []
-        for part in parts(word):
+        """The numbers of a word's tokens; long words are not remembered."""
+        found = self.spelled.get(word)
+        if found is None:
+            whole = self.numbers.get(word)
+            found = [whole] if whole is not None else [n for part in parts(word) for n in self.spell_part(part)]
+            if len(self.spelled) >= REMEMBERED_WORDS:
+                self.spelled.clear()
+            if len(word) <= LONGEST_REMEMBERED:
+                self.spelled[word] = found
+        return found
+
+    def spell_part(self, part: str) -> list[int]:
+        found = self.spelled_parts.get(part)
+        if found is None:
             number = self.numbers.get(as_part(part))
-            if number is not None:
-                found.append(number)
-                continue
-            for char in map(as_part, part):
-                number = self.numbers.get(char)
-                found += [number] if number is not None else [
-                    self.numbers[PART * 2 + bytes([b])] for b in char[len(PART):]]
+            found = [number] if number is not None else [n for char in map(as_part, part) for n in self.spell_char(char)]
+            if len(self.spelled_parts) >= REMEMBERED_WORDS:
+                self.spelled_parts.clear()
+            self.spelled_parts[part] = found
         return found
 
+    def spell_char(self, char: bytes) -> list[int]:
+        number = self.numbers.get(char)
+        return [number] if number is not None else [self.numbers[PART * 2 + bytes([b])] for b in char[len(PART):]]
+
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All texts as one row of tokens with REACH edges around each; where tokens stand, their texts; words a text."""
         codes, owner, distinct = word_codes([words(t) for t in texts])
         spelled = [self.spell(w) for w in distinct]
         sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
-        flat = np.fromiter((n for s in spelled for n in s), np.int64, int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(spelled), np.int64, int(sizes.sum()))
         each = sizes[codes]
         first = (np.cumsum(sizes) - sizes)[codes]
         tokens = flat[np.repeat(first - (np.cumsum(each) - each), each) + np.arange(int(each.sum()))]
