@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from itertools import chain, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ SIZE = 32
 #: Tokens are predicted in two steps, group and member, which together give each token's own probability.
 GROUPS = 128
 BATCH = 4_096
+#: So many are scored at once: their numbers stay in a core's cache.
+SCORED = 2_048
 #: Training sees this share of the corpus's words, and no fewer than LEAST_WORDS, if need be by repetition.
 SHARE = 0.01
 LEAST_WORDS = 1_000_000
@@ -47,8 +50,7 @@ UNTHREADED = 2**18
 #: Numbers of a network that travel and are averaged together.
 SLICE = 4_096
 #: Spellings that a task remembers.
-REMEMBERED_WORDS = 200_000
-LONGEST_REMEMBERED = 64
+REMEMBERED_PARTS = 200_000
 #: A task hands on its counts when it holds so many distinct words.
 HELD_WORDS = 500_000
 
@@ -62,6 +64,29 @@ def as_part(text: str) -> bytes:
     return PART + text.encode("utf-8", "surrogatepass")
 
 
+def part_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of all words, one word after another, each as one number, and how many each word has.
+
+    A part's three characters take 21 bits each, and 0 stands for none.
+    """
+    text = b"".join(word + PART for word in words).decode("utf-8", "surrogatepass")
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64) + 1
+    ends = np.flatnonzero(chars == ord(PART) + 1)
+    chars[ends] = 0
+    starts = np.r_[0, ends + 1][:-1]
+    per_word = -(-(ends - starts) // PART_CHARS)
+    at = PART_CHARS * runs_of(np.zeros(len(ends), np.int64), per_word) + np.repeat(starts, per_word)
+    chars = np.r_[chars, 0]
+    second = chars[at + 1]
+    third = np.where(second > 0, chars[np.minimum(at + 2, len(chars) - 1)], 0)
+    return chars[at] | second << 21 | third << 42, per_word
+
+
+def runs_of(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each ``first`` so many whole numbers from it on."""
+    return np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))
+
+
 def count_batch(counts: Counter) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["token", "n"])
@@ -111,9 +136,8 @@ class Vocabulary:
     """Tokens numbered by falling frequency; the number after the last stands beside the ends of a text."""
 
     numbers: dict[bytes, int]
-    #: Spellings of words and parts met before.
-    spelled: dict[bytes, list[int]] = field(default_factory=dict, repr=False)
-    spelled_parts: dict[str, list[int]] = field(default_factory=dict, repr=False)
+    #: Spellings of parts met before, by key.
+    spelled_parts: dict[int, list[int]] = field(default_factory=dict, repr=False)
 
     @classmethod
     def build(cls, counts: dict[bytes, int]) -> tuple[Vocabulary, np.ndarray]:
@@ -122,26 +146,32 @@ class Vocabulary:
         order = sorted(counts, key=lambda t: (-counts[t], t))
         return cls({t: i for i, t in enumerate(order)}), np.array([counts[t] for t in order], float)
 
-    def spell(self, word: bytes) -> list[int]:
-        """The numbers of a word's tokens; long words are not remembered."""
-        found = self.spelled.get(word)
-        if found is None:
-            whole = self.numbers.get(word)
-            found = [whole] if whole is not None else [n for part in parts(word) for n in self.spell_part(part)]
-            if len(self.spelled) >= REMEMBERED_WORDS:
-                self.spelled.clear()
-            if len(word) <= LONGEST_REMEMBERED:
-                self.spelled[word] = found
-        return found
-
-    def spell_part(self, part: str) -> list[int]:
-        found = self.spelled_parts.get(part)
-        if found is None:
-            number = self.numbers.get(as_part(part))
-            found = [number] if number is not None else [n for char in map(as_part, part) for n in self.spell_char(char)]
-            if len(self.spelled_parts) >= REMEMBERED_WORDS:
-                self.spelled_parts.clear()
-            self.spelled_parts[part] = found
+    def spell(self, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words' tokens, one word after another, and how many each word has."""
+        whole = np.fromiter(map(self.numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
+        rare = whole < 0
+        keys, per_word = part_keys(distinct[rare])
+        codes, different = pd.factorize(keys)
+        spelled = [self.spelled_parts.get(k) or self.spell_part(k) for k in different.tolist()]
+        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
+        numbers = np.fromiter(chain.from_iterable(spelled), np.int64, int(lengths.sum()))
+        per_part = lengths[codes]
+        sizes = np.ones(len(distinct), np.int64)
+        ends = np.r_[0, np.cumsum(per_part)][np.r_[0, np.cumsum(per_word)]]
+        sizes[rare] = np.diff(ends)
+        flat, in_rare = np.empty(int(sizes.sum()), np.int64), np.repeat(rare, sizes)
+        flat[in_rare] = numbers[runs_of((np.cumsum(lengths) - lengths)[codes], per_part)]
+        flat[~in_rare] = whole[~rare]
+        return flat, sizes
+
+    def spell_part(self, key: int) -> list[int]:
+        """The numbers of a part's tokens, remembered."""
+        part = "".join(chr((key >> shift & 0x1FFFFF) - 1) for shift in (0, 21, 42) if key >> shift)
+        number = self.numbers.get(as_part(part))
+        found = [number] if number is not None else [n for char in map(as_part, part) for n in self.spell_char(char)]
+        if len(self.spelled_parts) >= REMEMBERED_PARTS:
+            self.spelled_parts.clear()
+        self.spelled_parts[key] = found
         return found
 
     def spell_char(self, char: bytes) -> list[int]:
@@ -151,12 +181,9 @@ class Vocabulary:
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """All texts as one row of tokens with REACH edges around each; where tokens stand, their texts; words a text."""
         codes, owner, distinct = word_codes([words(t) for t in texts])
-        spelled = [self.spell(w) for w in distinct]
-        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
-        flat = np.fromiter(chain.from_iterable(spelled), np.int64, int(sizes.sum()))
+        flat, sizes = self.spell(distinct)
         each = sizes[codes]
-        first = (np.cumsum(sizes) - sizes)[codes]
-        tokens = flat[np.repeat(first - (np.cumsum(each) - each), each) + np.arange(int(each.sum()))]
+        tokens = flat[runs_of((np.cumsum(sizes) - sizes)[codes], each)]
         text = np.repeat(owner, each)
         at = np.arange(len(tokens)) + REACH * (text + 1)
         row = np.full(len(tokens) + REACH * (len(texts) + 1), len(self.numbers))
@@ -196,6 +223,22 @@ def log_totals(scores: np.ndarray) -> np.ndarray:
     return np.log(total) if kept is None else np.log(total) + kept.max(axis=1)
 
 
+def log_shares(inputs: np.ndarray, weights: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """For each row of ``inputs @ weights`` the log of its softmax at the column ``own``."""
+    out = np.empty(len(inputs), np.float32)
+    for k in range(0, len(inputs), SCORED):
+        part = inputs[k:k + SCORED]
+        scores = product(part, weights)
+        mine = scores.ravel()[np.arange(0, scores.size, scores.shape[1]) + own[k:k + SCORED]]
+        with np.errstate(over="ignore"):
+            total = np.exp(scores, out=scores).sum(axis=1)
+        if 1e-30 < total.min() and total.max() < np.inf:
+            out[k:k + SCORED] = mine - np.log(total)
+        else:
+            out[k:k + SCORED] = mine - log_totals(product(part, weights))
+    return out
+
+
 @dataclass
 class TokenNetwork:
     """Embeddings, weighted by place and summed, give a hidden layer that predicts the group and the token in it."""
@@ -234,8 +277,9 @@ class TokenNetwork:
     def hidden(self, row: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         embedded = self.params[0][row]
         inner = np.zeros_like(embedded)
+        middle, weighted = inner[REACH:-REACH], np.empty_like(embedded[2 * REACH:])
         for place, weight in zip(PLACES, self.params[1]):
-            inner[REACH:-REACH] += weight * embedded[REACH + place:len(row) - REACH + place]
+            middle += np.multiply(embedded[REACH + place:len(row) - REACH + place], weight, out=weighted)
         return embedded, np.tanh(inner[at])
 
     def by_group(self, tokens: np.ndarray) -> tuple[np.ndarray, Iterator[tuple[int, int, np.ndarray]]]:
@@ -251,19 +295,15 @@ class TokenNetwork:
         _, _, out, out_bias, member, member_bias = self.params
         tokens = row[at]
         group, runs = self.by_group(tokens)
-        hidden, chances = np.empty((len(at), SIZE), np.float32), np.empty(len(at), np.float32)
-        for k, (part, places) in zip(range(0, len(at), BATCH), cut(row, at)):
-            here, own = self.hidden(part, places)[1], group[k:k + BATCH]
-            scores = product(here, out) + out_bias
-            chances[k:k + BATCH] = scores[np.arange(len(own)), own] - log_totals(scores)
-            hidden[k:k + BATCH] = here
+        # The last input is always 1, and the last weights are the biases.
+        hidden = np.ones((len(at), SIZE + 1), np.float32)
+        for k, (part, places) in zip(range(0, len(at), SCORED), cut(row, at, SCORED)):
+            hidden[k:k + SCORED, :-1] = self.hidden(part, places)[1]
+        chances = log_shares(hidden, np.vstack([out, out_bias]), group)
         for low, high, where in runs:
-            if high - low == 1:
-                continue
-            for k in range(0, len(where), BATCH):
-                part = where[k:k + BATCH]
-                scores = product(hidden[part], member[low:high].T) + member_bias[low:high]
-                chances[part] += scores[np.arange(len(part)), tokens[part] - low] - log_totals(scores)
+            if high - low > 1:
+                weights = np.vstack([member[low:high].T, member_bias[low:high]])
+                chances[where] += log_shares(hidden[where], weights, tokens[where] - low)
         return chances
 
     def learn(self, row: np.ndarray, at: np.ndarray, rate: float = 0.1) -> None:
@@ -321,9 +361,9 @@ def batches(texts: Iterable[str | None], vocabulary: Vocabulary) -> Iterator[tup
         yield from cut(*vocabulary.read(held)[:2])
 
 
-def cut(row: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for k in range(0, len(at), BATCH):
-        part = at[k:k + BATCH]
+def cut(row: np.ndarray, at: np.ndarray, size: int = BATCH) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for k in range(0, len(at), size):
+        part = at[k:k + size]
         yield row[part[0] - REACH:part[-1] + REACH + 1], part - part[0] + REACH
 
 

@@ -132,6 +132,29 @@ def test_language_scores_of_a_tiny_table(spark):
     assert time.monotonic() - start < 60
 
 
+def test_words_are_spelled_with_the_longest_known_tokens():
+    """Whole words first, then parts of three characters, characters and bytes."""
+    from learnlake.llm.lm_scoring import Vocabulary, as_part
+
+    known = [b"the", "wörd".encode(), as_part("abc"), as_part("\0"), as_part("é"), as_part("a"), as_part("\U0001f600\0")]
+    vocabulary, _ = Vocabulary.build({token: 9 for token in known})
+
+    def plain(word):
+        if word.encode() in known:
+            return [word.encode()]
+        found = []
+        for part in (word[i:i + 3] for i in range(0, len(word), 3)):
+            for piece in [part] if as_part(part) in known else part:
+                found += [as_part(piece)] if as_part(piece) in known else [b"  " + bytes([b]) for b in piece.encode()]
+        return found
+
+    words = ["the", "abcabca", "a\0", "wörd", "wörds", "\0", "\U0001f600\0", "xé\u00a0", "the", "a" * 5000, "ab", "\U0010ffff"]
+    for text in (" ".join(words), "the the", "xyz", "", None):
+        row, at, _, _ = vocabulary.read([text])
+        names = {n: token for token, n in vocabulary.numbers.items()}
+        assert [names[n] for n in row[at]] == [t for w in (text or "").split(" ") if w for t in plain(w)]
+
+
 def test_language_chances_equal_a_plain_softmax():
     """The chance of a token is that of its group times that within the group; all tokens' chances add up to one."""
     from learnlake.llm.lm_scoring import REACH, TokenNetwork
