@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from learnlake.llm.text import free_name
 
 BUCKET_BYTES = 32_000_000
+#: Each bucket has a task of its own up to so many; from there on tasks take several, up to TASK_BYTES.
+LONE_BUCKETS = 1_000
+TASK_BYTES = 1_000_000_000
 
 
 def fisher_yates(count: int, seed: list[int]) -> np.ndarray:
@@ -52,8 +55,8 @@ def write_shards(df: DataFrame, folder: str, shards: int, seed: int = 0, bucket_
     scattered = df.withColumn(mix, F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in df.columns])).withColumn(
         bucket, F.pmod(F.shiftright(mix, 8), F.lit(buckets)).cast("int"))
     sizes = np.zeros(buckets, np.int64)
-    for k, n in scattered.groupBy(bucket).count().collect():
-        sizes[k] = n
+    counts = scattered.groupBy(bucket).count().toArrow()
+    sizes[counts[bucket].to_numpy()] = counts["count"].to_numpy()
     starts, rows = np.cumsum(sizes) - sizes, int(sizes.sum())
 
     def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +73,10 @@ def write_shards(df: DataFrame, folder: str, shards: int, seed: int = 0, bucket_
                 at += b - a
             yield batch.append_column(place, pa.array(places))
 
-    placed = (scattered.repartition(buckets, bucket).sortWithinPartitions(bucket, mix)
+    # Neighbouring buckets share a task: their rows go to the same shards, so few files are written.
+    tasks = min(buckets, max(LONE_BUCKETS, total // TASK_BYTES))
+    task = F.expr(f"cast(({bucket} * {tasks}L) div {buckets}L as int)")
+    placed = (scattered.repartitionById(tasks, task).sortWithinPartitions(bucket, mix)
               .mapInArrow(permute, scattered.withColumn(place, F.lit(0).cast("long")).schema))
     # Shard s has the places from ceil(s * rows / shards) on.
     shard = F.expr(f"cast(({place} * {shards}L) div {max(rows, 1)}L as int)")
