@@ -105,7 +105,9 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     # Only digests that recur are joined back, and only they carry a name.
     repeated = (page.where("sha is not null and page is not null").groupBy("sha")
                 .agg(F.max("page").alias("stored"), F.min("page").alias("least")).where("stored > least"))
-    marked = page.join(repeated, "sha", "left").select(
+    # Pages without a digest find nothing; under keys of their own they don't meet in one task.
+    key = F.coalesce("sha", F.concat(F.lit("-"), F.xxhash64("page", "uri").cast("string")))
+    marked = page.withColumn("sha", key).join(repeated, "sha", "left").select(
         "page", "uri", "payload", F.when(F.col("page") < F.col("stored"), F.col("stored")).alias("refers_to"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
