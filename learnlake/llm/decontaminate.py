@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from learnlake.llm.text import batch_column, free_name, word_codes, words
+from learnlake.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -247,12 +248,16 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, id_column:
     documents, each document in one pass per block.  Items of fewer words than a shingle, null and empty
     ones name no passage and are never found.  Repeated items are found under each of their ids.
     """
-    result = None
+    result, total = None, benchmark.count()
     for ids, index in benchmark_blocks(benchmark, item_id_column, item_text_column):
         names = F.array(*[F.lit(i) for i in ids or [None]]).cast(f"array<{dict(benchmark.dtypes)[item_id_column]}>")
         hits = documents.select(F.col(id_column), item_column(index)(F.col(text_column)).alias("numbers")).where(
             F.size("numbers") > 0).select(F.col(id_column), F.explode("numbers").alias("number"))
         hits = hits.select(id_column, F.get(names, F.col("number")).alias(item_id_column))
+        if len(ids) < total:
+            # Search with one block before the next is built: only its finds are kept.
+            checkpoint_dir(documents.sparkSession)
+            hits = hits.checkpoint()
         result = hits if result is None else result.union(hits)
     return result
 
