@@ -33,12 +33,14 @@ LENGTH_STEP = 1.35
 ITEMS_AT_ONCE = 5_000
 BLOCK_WORDS = 32_768
 PUNCTUATION = re.compile(r"[\W_]+")
+LOWER = bytes(range(256)).lower()
+ASCII_MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
 
 
 def plain(word: bytes) -> bytes:
     """A word in lower case without punctuation; joined marks and case don't hide a passage."""
-    if word.isalnum():
-        return word.lower()
+    if word.isascii():
+        return word.translate(LOWER, ASCII_MARKS)
     return PUNCTUATION.sub("", word.decode("utf-8", "replace").lower()).encode()
 
 
