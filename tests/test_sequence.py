@@ -41,3 +41,13 @@ def test_partition_count_follows_input_size(spark):
     small = _frame(spark, 10)
     assert range_partitions(small) == spark.sparkContext.defaultParallelism
     assert range_partitions(small, target_bytes=1) > 10
+
+
+def test_partition_count_does_not_multiply_along_joins(spark):
+    from learnlake.operators.sequence import range_partitions
+
+    rows = spark.range(100_000)
+    joined = rows.join(rows.withColumnRenamed("id", "other"), F.col("id") == F.col("other"))
+    assert range_partitions(joined, target_bytes=100_000) <= 16
+    kept = joined.checkpoint()
+    assert range_partitions(rows.join(kept, "id"), target_bytes=100_000) <= 8
