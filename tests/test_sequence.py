@@ -1,9 +1,12 @@
 """Gap-free numbering: same ids whatever the partitioning, continuing after a stored maximum."""
 
+from pathlib import Path
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from learnlake.operators.sequence import assign_sequence
+from learnlake.session import checkpoint_dir, local_path
 
 
 def _frame(spark, n=2000):
@@ -51,3 +54,17 @@ def test_partition_count_does_not_multiply_along_joins(spark):
     assert range_partitions(joined, target_bytes=100_000) <= 16
     kept = joined.checkpoint()
     assert range_partitions(rows.join(kept, "id"), target_bytes=100_000) <= 8
+
+
+def test_rows_are_stored_small(spark):
+    """Sorted rows are kept in columns and without the ids to be replaced, at about 10 bytes each."""
+    def size():
+        folder = Path(local_path(checkpoint_dir(spark)))
+        return sum(p.stat().st_size for p in folder.rglob("*") if p.is_file())
+
+    df = spark.range(200_000).select("id", F.lit("one of many rows from the same file").alias("name"),
+                                     F.xxhash64("id").alias("log_id"))
+    before = size()
+    assert assign_sequence(df, [F.col("id")]).agg(F.max("log_id")).first()[0] == 200_000
+    assert size() - before > 0
+    assert size() - before < 8 * 200_000 * 1.3
