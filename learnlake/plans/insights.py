@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as dt
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnlake.functions.dates import utc_date, utc_timestamp
 from learnlake.operators.joins import PAIR
 from learnlake.plans.gold import enrolled_pairs
+from learnlake.session import checkpoint_dir
 
 CUBE_DIMENSIONS = ["month", "category", "instructor", "location"]
 
@@ -36,6 +39,44 @@ def engagement_cube(activities: DataFrame, enrollments: DataFrame, students: Dat
 
 
 RECOMMENDED = 5
+#: Sets of courses that a task scores together, and numbers that it holds of the table of closeness.
+SETS_TOGETHER = 50_000
+CLOSENESS_HELD = 16_000_000
+#: Scores worked out at once.
+SCORES_AT_ONCE = 4_000_000
+
+
+def best_of(k: int):
+    """Arrow function: of sets of courses and the closeness of courses, the ``k`` best further courses of each set.
+
+    Courses within a rounding of the last of them come along, so that ties can be settled afterwards.
+    """
+    def work(sets: pa.Table, close: pa.Table) -> pa.Table:
+        lists = sets["courses"].combine_chunks().cast(pa.list_(pa.field("element", pa.int64())))
+        a, b = close["a"].to_numpy(), close["b"].to_numpy()
+        rows, columns = np.unique(a), np.unique(b)
+        # The last row is that of courses without a close one.
+        table = np.zeros((len(rows) + 1, len(columns)))
+        table[np.searchsorted(rows, a), np.searchsorted(columns, b)] = close["closeness"].to_numpy()
+        flat, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        ends = np.r_[0, np.cumsum(sizes)]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        step = max(1, SCORES_AT_ONCE // max(1, len(columns) * int(sizes.max(initial=1))))
+        for first in range(0, len(sizes) if len(columns) else 0, step):
+            bounds = ends[first:first + step + 1]
+            own = flat[bounds[0]:bounds[-1]]
+            row = np.minimum(np.searchsorted(rows, own), len(rows) - 1)
+            scores = np.add.reduceat(table[np.where(rows[row] == own, row, len(rows))], bounds[:-1] - bounds[0])
+            column = np.minimum(np.searchsorted(columns, own), len(columns) - 1)
+            has = columns[column] == own
+            scores[np.repeat(np.arange(len(scores)), np.diff(bounds))[has], column[has]] = 0
+            least = np.partition(scores, -k, axis=1)[:, -k] if len(columns) > k else np.zeros(len(scores))
+            at, best = np.nonzero((scores > 0) & (scores >= least[:, None] - 2e-6))
+            found.append((at + first, columns[best], scores[at, best]))
+        at, best, score = map(np.concatenate, zip(*found))
+        return pa.table({"courses": lists.take(pa.array(at)), "b": best, "score": score})
+
+    return work
 
 
 def recommend_courses(enrollments: DataFrame, students: DataFrame, courses: DataFrame, k: int = RECOMMENDED) -> DataFrame:
@@ -43,22 +84,35 @@ def recommend_courses(enrollments: DataFrame, students: DataFrame, courses: Data
 
     Two courses are as close as the students they share, over the geometric mean of the students of each; a
     course's score is its closeness to all courses of the student.  Most students have the same few courses as many
-    others, so everything is worked out once for each distinct set of courses.
+    others, so everything is worked out once for each distinct set of courses.  Scores are sums of rows of the
+    table of closeness, which tasks work out for many sets at once; a table of many courses is dealt in parts.
     """
+    checkpoint_dir(enrollments.sparkSession)
     taken = enrolled_pairs(enrollments).distinct().join(students.select("student_id"), "student_id", "left_semi").join(
         courses.select("course_id"), "course_id", "left_semi")
-    per_student = taken.groupBy("student_id").agg(F.array_sort(F.collect_set("course_id")).alias("courses"))
-    sets = per_student.groupBy("courses").agg(F.count(F.lit(1)).alias("n"))
-    first = sets.select("courses", "n", F.explode("courses").alias("a"))
-    together = first.select("n", "a", F.explode("courses").alias("b")).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    per_student = taken.groupBy("student_id").agg(
+        F.array_sort(F.collect_set(F.col("course_id").cast("long"))).alias("courses")).checkpoint()
+    sets = per_student.groupBy("courses").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    together = sets.select("courses", "n", F.explode("courses").alias("a")).select(
+        "n", "a", F.explode("courses").alias("b")).groupBy("a", "b").agg(F.sum("n").alias("n")).checkpoint()
     alone = together.where("a = b")
     close = together.where("a <> b").join(alone.select("a", F.col("n").alias("n_a")), "a").join(
         alone.select("b", F.col("n").alias("n_b")), "b").select(
         "a", "b", (F.col("n") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("closeness"))
-    scored = first.join(close, "a").where(~F.array_contains("courses", F.col("b"))).groupBy("courses", "b").agg(
-        F.round(F.sum("closeness"), 6).alias("score")).where("score > 0")
+    shares, parts = -(-sets.count() // SETS_TOGETHER) or 1, -(-alone.count() ** 2 // CLOSENESS_HELD) or 1
+    shares = max(shares, enrollments.sparkSession.sparkContext.defaultParallelism)
+
+    def all_of(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    dealt = sets.select("courses", F.pmod(F.xxhash64("courses"), F.lit(shares)).cast("int").alias("share"),
+                        all_of(parts).alias("part"))
+    tables = close.select("*", F.pmod(F.xxhash64("b"), F.lit(parts)).cast("int").alias("part"), all_of(shares).alias("share"))
+    scored = dealt.groupBy("share", "part").cogroup(tables.groupBy("share", "part")).applyInArrow(
+        best_of(k), "courses array<long>, b long, score double")
     best = Window.partitionBy("courses").orderBy(F.desc("score"), "b")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = scored.withColumn("score", F.round("score", 6)).where("score > 0").withColumn(
+        "rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return per_student.join(ranked, "courses").join(
         courses.select(F.col("course_id").alias("b"), "course_name"), "b").select(
         "student_id", "rank", F.col("b").alias("course_id"), "course_name", "score")

@@ -35,3 +35,17 @@ def test_no_activity_has_no_risk(spark, small_dir):
 def test_every_set_of_dimensions_adds_up_to_the_grand_total(spark, small_dir):
     sums = jobs.engagement_cube(spark, small_dir).groupBy("dimensions").agg(F.sum("total_minutes"), F.sum("activity_count")).collect()
     assert len(sums) == 16 and len({tuple(r)[1:] for r in sums}) == 1
+
+
+def test_recommendations_do_not_depend_on_how_the_courses_are_dealt(spark, small_dir, monkeypatch):
+    whole = sorted(map(tuple, jobs.recommend_courses(spark, small_dir).collect()))
+    monkeypatch.setattr(insights, "CLOSENESS_HELD", 500)
+    monkeypatch.setattr(insights, "SETS_TOGETHER", 20)
+    monkeypatch.setattr(insights, "SCORES_AT_ONCE", 100)
+    assert whole and sorted(map(tuple, jobs.recommend_courses(spark, small_dir).collect())) == whole
+
+
+def test_sets_of_courses_do_not_meet_every_course_as_rows(spark, small_dir):
+    """The plan joins no set of courses with the pairs of courses, which would give a row for each combination."""
+    plan = jobs.recommend_courses(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "array_contains" not in plan
