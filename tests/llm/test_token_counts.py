@@ -54,3 +54,13 @@ def test_query_and_empty_table(spark, tmp_path):
     assert got == {1: (5, 2, False), 2: (0, 0, False), 3: (15_000, 3000, True)}
     df.where("doc_id < 0").write.parquet(f"{tmp_path}/none/documents.parquet")
     assert queries.token_lengths(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_frequent_words_are_those_of_all_texts(spark, monkeypatch):
+    """Also a word that no task sees twice."""
+    monkeypatch.setattr(token_counts, "HELD_WORDS", 1)
+    rows = [(f"steady {name}",) for name in ("one", "two", "three", "four")]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "text string")
+    with open(SPEC_FILE, encoding="utf-8") as f:
+        words, lengths = token_counts.frequent_words(df, f.read())
+    assert [w.strip() for w in words.decode().split("\n")] == ["steady"] and len(lengths) == 1
