@@ -221,6 +221,18 @@ def test_networks_trained_by_several_tasks_are_averaged(spark, monkeypatch):
     assert (model.score(held_out)[1] > model.score(mixed)[1]).mean() > 0.95
 
 
+def test_the_network_is_trained_on_all_documents(spark, monkeypatch):
+    """Two of three words follow from their neighbours in these made-up texts; a hundredth of them would not teach it."""
+    from learnlake.llm import lm_scoring
+
+    monkeypatch.setattr(lm_scoring, "LEAST_WORDS", 1_000)
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"{a}{i}" for i in rng.integers(0, 9, 40) for a in "xyz") for _ in range(5_000)]
+    model = lm_scoring.WindowModel.fit(spark.createDataFrame([(t,) for t in texts[:-40]], "text string"))
+    sizes, sums = model.score(texts[-40:])
+    assert (sums / sizes).mean() > -0.5
+
+
 def test_benchmark_leaks_and_near_duplicates_as_queried(spark, tmp_path):
     """Made-up documents: one holds a benchmark item, two are near copies, one is blank."""
     rng = np.random.default_rng(8)
