@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from learnlake.jobs.context import Layers
 from learnlake.operators.metrics import row_counts
+from learnlake.operators.sequence import assign_sequence
 from learnlake.plans.gold import fact_enrollment
 from learnlake.session import new_run_dir
 from learnlake.sources.storage import storage
 
-RAW_TABLES = ("bronze_students", "bronze_enrollments", "bronze_activities", "leaderboard")
+RAW_TABLES = ["bronze_students", "bronze_enrollments", "bronze_activities", "leaderboard"]
+SILVER_TABLES = ["silver_students", "silver_enrollments", "silver_activities"]
+GOLD_TABLES = ["dim_student", "fact_enrollment", "fact_engagement_summary"]
 #: Students erased if none are named.
 EVERY = 50
 
@@ -37,19 +40,31 @@ def stored(spark: SparkSession, folder: str, names: list[str]) -> dict[str, Data
     return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in names}
 
 
+def store_layers(layers: Layers, folder: str) -> None:
+    """Store all tables that hold students: raw and silver ones first, then the gold ones, made from the stored silver."""
+    derived = {name: getattr(layers, name) for name in SILVER_TABLES}
+    store({name: layers.table(name) for name in RAW_TABLES} | derived, folder)
+    silver = stored(layers.spark, folder, SILVER_TABLES)
+    after = Layers(layers.spark, layers.data_dir, layers.as_of)
+    for name, df in (silver | {"activities": silver["silver_activities"]}).items():
+        setattr(after, name, df)
+    store({name: df for name, df in derived_tables(after).items() if name not in SILVER_TABLES}, folder)
+
+
 def write_without(spark: SparkSession, folder: str, target: str, erased: Column) -> None:
     """Write the lake in ``folder`` to ``target`` without the rows for which ``erased`` is true.
 
     Where each student's rows stand for themselves, leaving some out takes no shuffle.  Two tables are built anew
-    from what remains: activity ids count without gaps over all students, and of enrollments with one id, whoever's
-    they are, the fact has only one.
+    from what remains: activity ids count without gaps over all students, in the order they had, and of enrollments
+    with one id, whoever's they are, the fact has only one.
     Rows for which ``erased`` is NULL, those without a student, are kept.
     """
     kept = ~F.coalesce(erased, F.lit(False))
     names = [*RAW_TABLES, "silver_students", "silver_enrollments", "dim_student", "fact_engagement_summary"]
     store({name: df.where(kept) for name, df in stored(spark, folder, names).items()}, target)
     enrollments = stored(spark, target, ["silver_enrollments"])["silver_enrollments"]
-    store({"silver_activities": Layers(spark, target).silver_activities,
+    activities = stored(spark, folder, ["silver_activities"])["silver_activities"].where(kept)
+    store({"silver_activities": assign_sequence(activities, [F.col("log_id")]),
            "fact_enrollment": fact_enrollment(enrollments)}, target)
 
 
@@ -61,9 +76,8 @@ def erase_students(spark: SparkSession, data_dir: str, student_ids: list[int] |
     """
     layers, root = Layers(spark, data_dir), new_run_dir(spark, "erasure")
     full, rest = f"{root}/full", f"{root}/rest"
-    derived = derived_tables(layers)
-    store({name: layers.table(name) for name in RAW_TABLES} | derived, full)
-    names = [*RAW_TABLES, *derived]
+    store_layers(layers, full)
+    names = [*RAW_TABLES, *SILVER_TABLES, *GOLD_TABLES]
     # A small table, counted before its source goes.
     before = {r.table_name: r.row_count for r in row_counts(stored(spark, full, names)).collect()}
     student = F.col("student_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from learnlake.jobs import erasure
 from learnlake.jobs.context import Layers
+from learnlake.plans import silver
 
 
 def rows(df):
@@ -44,3 +45,11 @@ def test_unknown_students_and_erasing_again(spark, small_dir, tmp_path):
     erasure.store({name: df.where("student_id % 50 <> 0") for name, df in
                    ((name, Layers(spark, small_dir).table(name)) for name in erasure.RAW_TABLES)}, str(tmp_path / "left"))
     assert all(r.erased_rows == 0 for r in erasure.erase_students(spark, str(tmp_path / "left")).collect())
+
+
+def test_activities_are_cleaned_once(spark, small_dir, monkeypatch):
+    """Gold tables and the lake without the students are made from the stored activities."""
+    cleaned, clean = [], silver.activity_events
+    monkeypatch.setattr(silver, "activity_events", lambda df: cleaned.append(df) or clean(df))
+    assert erasure.erase_students(spark, small_dir).count() == 10
+    assert len(cleaned) == 1
