@@ -65,8 +65,7 @@ def latest_student_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_log_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated raw activity rows numbered 1..N in the fixed raw-value order."""
-    events = silver.activity_events(Layers(spark, data_dir).bronze("activities"))
-    return silver.number_activities(events, start_after=0)
+    return silver.number_activities(Layers(spark, data_dir).bronze("activities"), start_after=0)
 
 
 def fill_activity_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
