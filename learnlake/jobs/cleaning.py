@@ -46,7 +46,7 @@ def parse_launch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_activities_within_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity rows with repeats inside each file removed."""
-    return silver.activity_events(Layers(spark, data_dir).bronze("activities"))
+    return silver.events_by_pair(Layers(spark, data_dir).bronze("activities"))
 
 
 def dedupe_enrollment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def activity_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = g.bronze("activities")
     pending = ingest.pending_files(bronze, g.table("file_ledger"), "learning")
     rows = ingest.rows_of_files(bronze, pending)
-    return ingest.ledger_rows(silver.activity_events(rows), pending, "learning", RUN_TS,
+    return ingest.ledger_rows(silver.events_by_pair(rows), pending, "learning", RUN_TS,
                               csv_sizes(rows, ACTIVITY_COLUMNS)).drop("ledger")
 
 

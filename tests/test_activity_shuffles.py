@@ -1,7 +1,9 @@
 """Activity events are cleaned with one shuffle, whatever is built on them."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from learnlake.operators.joins import PAIR
 from learnlake.plans import silver
 
 FILE = "student_learning_0000_00001_20230123202110.csv"
@@ -27,3 +29,9 @@ def test_numbering_removes_repeats_after_its_own_shuffle(spark, bronze, monkeypa
     numbered = silver.silver_activities(bronze)
     assert [(r.log_id, r.student_id) for r in numbered.orderBy("log_id").collect()] == [(1, None), (2, 7), (3, 8)]
     assert [e for e in exchanges(events[0]) if e != "RoundRobinPartitioning"] == ["rangepartitioning"]
+
+
+def test_totals_per_pair_take_one_shuffle(bronze):
+    totals = silver.unnumbered_activities(bronze).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"), F.sum("duration_min"))
+    assert [e for e in exchanges(totals) if e != "RoundRobinPartitioning"] == ["hashpartitioning"]
+    assert {(r.student_id, r.n) for r in totals.collect()} == {(None, 1), (7, 1), (8, 1)}
