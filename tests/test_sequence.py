@@ -68,3 +68,15 @@ def test_rows_are_stored_small(spark):
     assert assign_sequence(df, [F.col("id")]).agg(F.max("log_id")).first()[0] == 200_000
     assert size() - before > 0
     assert size() - before < 8 * 200_000 * 1.3
+
+
+def test_partitions_of_large_input_are_not_joined(spark, monkeypatch):
+    """A task groups and sorts no more than its share, though all rows here would fit in one."""
+    from learnlake.operators import sequence
+
+    n = spark.sparkContext.defaultParallelism + 2
+    assert n <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(sequence, "range_partitions", lambda df: n)
+    numbered = assign_sequence(_frame(spark), [F.col("c")])
+    assert len(numbered.inputFiles()) == n
+    assert sorted(r.log_id for r in numbered.collect()) == list(range(1, 2001))
