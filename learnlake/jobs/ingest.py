@@ -113,7 +113,7 @@ def landed_activities(files: DataFrame) -> DataFrame:
 
     Columns that a header lacks are NULL, further ones are kept as text.
     """
-    headed = files.where(F.size("lines") > 1).withColumn("header", F.element_at("lines", 1))
+    headed = files.where(F.size("lines") > 1).withColumn("header", F.try_element_at("lines", F.lit(1)))
     named, width, names = header_names(headed)
     lines = named.select("filename", "names", F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
     return rows_by_header(lines, RAW_ACTIVITIES, width, [n for n in names if n not in RAW_ACTIVITIES.fieldNames()])

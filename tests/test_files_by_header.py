@@ -7,8 +7,8 @@ import pytest
 
 from learnlake.plans import ingest
 from learnlake.plans.routing import route_files
-from learnlake.schemas import RAW_ACTIVITIES, RAW_STUDENTS
-from learnlake.sources.csv import read_listed
+from learnlake.schemas import RAW_ACTIVITIES, RAW_ENROLLMENTS, RAW_STUDENTS
+from learnlake.sources.csv import read_listed, rows_by_header
 from learnlake.sources.manifest import file_manifest
 from learnlake.sources.storage import list_files, read_lines, read_part
 from learnlake.sources.tables import read_folder
@@ -85,3 +85,24 @@ def test_folders_are_listed_with_all_below_them(spark, tmp_path):
     assert {(r.category, r.copied_bytes) for r in log.collect()} == {("trash", 0), ("trash", 2), ("learning", 2)}
     again = route_files(spark, f"{tmp_path}/in", f"{tmp_path}/b", f"{tmp_path}/a", RUN, routed=read_folder(spark, f"{tmp_path}/log"))
     assert again.count() == 0 and file_manifest(spark, f"{tmp_path}/b").count() == 2
+
+
+def test_a_line_is_parsed_once_for_all_its_fields(spark):
+    names = RAW_ENROLLMENTS.fieldNames()
+    # Made up for the test: lines with and without quotes, a short one, and one with too many fields.
+    lines = ["1,2,3,2024-01-05", '4,"5",6,"May 1, ""24"', '7,8,9,"a \\"b\\", c"', "10,,12", "13,14,15,x,y", ' 16,17,18," d "']
+    rows = rows_by_header(spark.createDataFrame([("f", names, x) for x in lines], "filename string, names array<string>, line string"),
+                          RAW_ENROLLMENTS, len(names))
+    found = {r.enrollment_id: (r.student_id, r.course_id, r.enrollment_date) for r in rows.collect()}
+    assert found[1] == (2, 3, "2024-01-05") and found[10] == (None, 12, None) and found[13] == (14, 15, "x")
+    assert found[7] == (8, 9, 'a "b", c') and found[None] == (17, 18, " d ") and found[4][:2] == (5, 6)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+
+
+def test_landed_files_without_lines_give_no_rows(spark, tmp_path):
+    from learnlake.jobs.ingest import landed_activities
+
+    files = [("empty.csv", []), ("header.csv", ["log_id,student_id"]), ("rows.csv", ["log_id,student_id", "1,7"])]
+    spark.createDataFrame(files, "filename string, lines array<string>").write.parquet(f"{tmp_path}/landed")
+    rows = landed_activities(spark.read.parquet(f"{tmp_path}/landed")).collect()
+    assert [(r.filename, r.log_id, r.student_id) for r in rows] == [("rows.csv", 1, 7)]
