@@ -20,10 +20,9 @@ from learnlake.operators.history import SEEN_IN, splice_loads
 from learnlake.operators.joins import new_files, rows_of_files
 from learnlake.plans import silver
 from learnlake.schemas import LEDGER, RAW_ACTIVITIES, SILVER_ACTIVITIES, SILVER_COURSES, SILVER_ENROLLMENTS, SILVER_STUDENTS
-from learnlake.session import checkpoint_dir
 from learnlake.sources.csv import read_listed
 from learnlake.sources.manifest import file_manifest
-from learnlake.sources.tables import folder_exists, last_batch, read_folder, write_batch
+from learnlake.sources.tables import folder_exists, last_batch, read_folder, stored_list, write_batch
 
 # Bronze folder of each ledger's files.
 LEDGER_FOLDERS = {"learning": "bronze/learning/", "enrollment": "bronze/enrollment/", "student": "bronze/students/",
@@ -126,12 +125,6 @@ def _empty_ledger(spark) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _stored_list(files: DataFrame) -> DataFrame:
-    """The short list of pending files, found once and used for the rows, the ledger and the end of the run."""
-    checkpoint_dir(files.sparkSession)
-    return files.checkpoint()
-
-
 def run_activity_increment(spark, bronze: DataFrame, table_path: str, ledger_path: str, run_ts: dt.datetime,
                            sizes: DataFrame | None = None, files: DataFrame | None = None) -> DataFrame:
     """One incremental activity run; returns the rows it stored (none when no file is new).
@@ -145,7 +138,7 @@ def run_activity_increment(spark, bronze: DataFrame, table_path: str, ledger_pat
     """
     batch_id, seen, table = _batch_state(spark, table_path, ledger_path)
     ledger = seen if seen is not None else _empty_ledger(spark)
-    pending = _stored_list(pending_files(bronze, ledger, "learning", files))
+    pending = stored_list(pending_files(bronze, ledger, "learning", files))
     if pending.isEmpty():
         return spark.createDataFrame([], SILVER_ACTIVITIES)
     start_after = last_stored_id(spark, seen, table, batch_id)
@@ -178,7 +171,7 @@ def run_enrollment_increment(spark, bronze: DataFrame, table_path: str, ledger_p
     """One incremental enrollment run: pending files, pairs already stored skipped, then the ledger."""
     batch_id, ledger, table = _batch_state(spark, table_path, ledger_path)
     ledger = ledger if ledger is not None else _empty_ledger(spark)
-    pending = _stored_list(pending_files(bronze, ledger, "enrollment", files))
+    pending = stored_list(pending_files(bronze, ledger, "enrollment", files))
     if pending.isEmpty():
         return spark.createDataFrame([], SILVER_ENROLLMENTS)
     stored_pairs = None
@@ -217,7 +210,7 @@ def run_dimension_increment(spark, bronze: DataFrame, table_path: str, ledger_pa
     ``files`` lists the files where some may hold no rows.  With no pending file nothing is written.
     """
     batch_id, seen, _ = _batch_state(spark, table_path, ledger_path)
-    pending = _stored_list(pending_files(bronze, seen if seen is not None else _empty_ledger(spark), ledger, files))
+    pending = stored_list(pending_files(bronze, seen if seen is not None else _empty_ledger(spark), ledger, files))
     if pending.isEmpty():
         return latest_snapshot(spark, table_path)
     if ledger == "student":

@@ -6,6 +6,7 @@ partition overwrite, so re-running a batch replaces exactly that batch (idempote
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +43,17 @@ def read_folder(spark: SparkSession, path: str, merge_schema: bool = False) -> D
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
+def stored_list(rows: DataFrame) -> DataFrame:
+    """A short list, found once and read from storage by all that use it.
+
+    Spark knows the size of stored files, so it sends a short list to the rows that are joined with it instead of
+    shuffling those rows.
+    """
+    path = f"{checkpoint_dir(rows.sparkSession)}/list-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def initial_load(df: DataFrame, path: str) -> bool:
     """Write the frame whole when the table does not exist yet; returns whether it wrote."""
     if folder_exists(df.sparkSession, path):

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnlake.operators.joins import PAIR
-from learnlake.plans import silver
+from learnlake.plans import ingest, silver
+from learnlake.sources.tables import stored_list
 
 FILE = "student_learning_0000_00001_20230123202110.csv"
 EVENT = (7, 3, "video", "2023-01-03 17:51:43", 16, FILE)
@@ -35,3 +36,9 @@ def test_totals_per_pair_take_one_shuffle(bronze):
     totals = silver.unnumbered_activities(bronze).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"), F.sum("duration_min"))
     assert [e for e in exchanges(totals) if e != "RoundRobinPartitioning"] == ["hashpartitioning"]
     assert {(r.student_id, r.n) for r in totals.collect()} == {(None, 1), (7, 1), (8, 1)}
+
+
+def test_a_short_list_is_sent_to_the_rows_it_selects(spark):
+    rows = spark.range(10**9)
+    plan = ingest.rows_of_files(rows, stored_list(spark.range(10**7).where("id < 3")), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
