@@ -1,11 +1,15 @@
 """Activity events are cleaned with one shuffle, whatever is built on them."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from learnlake.operators.joins import PAIR
+from learnlake.operators.sequence import TARGET_PARTITION_BYTES, TEXT_EXPANSION, range_partitions
 from learnlake.plans import ingest, silver
 from learnlake.sources.tables import stored_list
+from learnlake.streaming.files import load_activity_batch
 
 FILE = "student_learning_0000_00001_20230123202110.csv"
 EVENT = (7, 3, "video", "2023-01-03 17:51:43", 16, FILE)
@@ -38,6 +42,18 @@ def test_totals_per_pair_take_one_shuffle(bronze):
     assert {(r.student_id, r.n) for r in totals.collect()} == {(None, 1), (7, 1), (8, 1)}
 
 
+def test_text_files_count_towards_the_partitions_that_number_their_rows(spark, bronze, monkeypatch, tmp_path):
+    opened = bronze.localCheckpoint()
+    assert range_partitions(opened) == spark.sparkContext.defaultParallelism
+    assert range_partitions(opened, text_bytes=50 * TEXT_EXPANSION * TARGET_PARTITION_BYTES) == 50
+    sizes, number = [], silver.silver_activities
+    monkeypatch.setattr(silver, "silver_activities", lambda *args, **named: sizes.append(named["text_bytes"]) or number(*args, **named))
+    files = spark.createDataFrame([(FILE, 1234), ("empty.csv", 6)], "filename string, file_size long")
+    load_activity_batch(opened, files, 0, f"{tmp_path}/table", f"{tmp_path}/ledger")
+    ingest.run_activity_increment(spark, opened, f"{tmp_path}/t", f"{tmp_path}/l", dt.datetime(2025, 7, 1), files, files)
+    assert sizes == [1240, 1240]
+
+
 def test_a_short_list_is_sent_to_the_rows_it_selects(spark):
     rows = spark.range(10**9)
     plan = ingest.rows_of_files(rows, stored_list(spark.range(10**7).where("id < 3")), "id")._jdf.queryExecution().executedPlan().toString()
