@@ -97,6 +97,7 @@ def test_a_line_is_parsed_once_for_all_its_fields(spark):
     assert found[1] == (2, 3, "2024-01-05") and found[10] == (None, 12, None) and found[13] == (14, 15, "x")
     assert found[7] == (8, 9, 'a "b", c') and found[None] == (17, 18, " d ") and found[4][:2] == (5, 6)
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("array_position") == len(names)
 
 
 def test_landed_files_without_lines_give_no_rows(spark, tmp_path):
