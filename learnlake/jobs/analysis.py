@@ -18,9 +18,11 @@ from learnlake.operators.joins import PAIR
 from learnlake.operators.metrics import COMPLETED, completion_of, with_inactivity
 from learnlake.operators.reach import course_reach
 from learnlake.plans import gold, ingest, reports
+from learnlake.plans.engagement import engagement_fact, refresh_engagement, stored_pairs
 from learnlake.schemas import MONEY
 from learnlake.session import new_run_dir
-from learnlake.sources.tables import folder_exists, overwrite, publish_tables, read_folder, write_batch
+from learnlake.sources.tables import (folder_exists, overwrite, publish_tables, read_folder, stored_list,
+                                      write_batch)
 
 HISTORY_INSTANT = dt.datetime(2025, 1, 1)
 
@@ -169,26 +171,40 @@ def quarters_between(first: str, last: str) -> list[dt.date]:
     return [dt.date(q // 4, q % 4 * 3 + 1, 1) for q in range(quarter + 1, end + 2)]
 
 
+def _stored_by_quarter(bronze: dict[str, DataFrame], files: DataFrame, quarters: list[dt.date]) -> str:
+    """Store raw rows by the first of ``quarters`` that begins after their file's stamp; returns the folder."""
+    root = new_run_dir(files.sparkSession, "arrived")
+    ends = [F.when(F.col("stamp") < F.lit(q.strftime("%Y%m%d000000")), F.lit(q.isoformat())) for q in quarters]
+    dated = files.select("filename", F.coalesce(*ends).alias("quarter")).dropna()
+    for entity, rows in bronze.items():
+        overwrite(rows.join(dated, "filename"), f"{root}/{entity}", ["quarter"])
+    return root
+
+
 def engagement_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The engagement fact as it stood after each calendar quarter, from one lake refreshed quarter by quarter.
 
-    ``root`` is the lake, a new one by default.  Each refresh loads only the files that its ledgers lack; with a
-    lake that already has a quarter, that quarter's snapshot comes out the same again.
+    ``root`` is the lake, a new one by default.  Each refresh loads only the files that its ledgers lack and adds
+    their activity to the totals stored so far.  The raw rows are first stored by quarter, so that a refresh reads
+    those of its own quarter alone.
     """
     g, root = Layers(spark, data_dir), root or new_run_dir(spark, "snapshots")
-    activities, enrollments = g.bronze("activities"), g.bronze("enrollments")
-    stamps = activities.select("filename").union(enrollments.select("filename")).select(load_stamp("filename").alias("s"))
-    first, last = stamps.where("s <> ''").agg(F.min("s"), F.max("s")).first()
-    for as_of in quarters_between(first, last) if first else []:
-        landed = load_stamp("filename") < F.lit(as_of.strftime("%Y%m%d000000"))
-        ingest.run_enrollment_increment(spark, enrollments.where(landed), f"{root}/enrollments",
-                                        f"{root}/ledger/enrollments", RUN_TS)
-        ingest.run_activity_increment(spark, activities.where(landed), f"{root}/activities",
-                                      f"{root}/ledger/activities", RUN_TS)
-        if folder_exists(spark, f"{root}/activities") and folder_exists(spark, f"{root}/enrollments"):
-            fact = gold.fact_engagement_summary(read_folder(spark, f"{root}/activities"),
-                                                read_folder(spark, f"{root}/enrollments"), as_of)
-            write_batch(fact.withColumn("as_of", F.lit(as_of)), f"{root}/snapshots", "as_of")
+    bronze = {entity: g.bronze(entity) for entity in ("enrollments", "activities")}
+    names = bronze["activities"].select("filename").union(bronze["enrollments"].select("filename")).distinct()
+    files = stored_list(names.withColumn("stamp", load_stamp("filename")))
+    first, last = files.where("stamp <> ''").agg(F.min("stamp"), F.max("stamp")).first()
+    quarters = quarters_between(first, last) if first else []
+    arrived = _stored_by_quarter(bronze, files, quarters) if quarters else ""
+    loads = {"enrollments": ingest.run_enrollment_increment, "activities": ingest.run_activity_increment}
+    tables = {entity: (f"{root}/{entity}", f"{root}/ledger/{entity}") for entity in loads}
+    for as_of in quarters:
+        for entity, load in loads.items():
+            if folder_exists(spark, rows := f"{arrived}/{entity}/quarter={as_of}"):
+                load(spark, spark.read.schema(bronze[entity].schema).parquet(rows), *tables[entity], RUN_TS)
+        refresh_engagement(spark, tables, f"{root}/engagement")
+        pairs = stored_pairs(spark, f"{root}/engagement")
+        if pairs is not None:
+            write_batch(engagement_fact(pairs, as_of).withColumn("as_of", F.lit(as_of)), f"{root}/snapshots", "as_of")
     if not folder_exists(spark, f"{root}/snapshots"):
         return g.fact.limit(0).select(F.lit(None).cast("date").alias("as_of"), "*")
     return read_folder(spark, f"{root}/snapshots").select(F.col("as_of").cast("date").alias("as_of"), *g.fact.columns)

@@ -9,6 +9,7 @@ import pytest
 from learnlake.jobs import analysis, gold, reports
 from learnlake.jobs.context import AS_OF_CONF
 from learnlake.jobs.layers_sql import LAYERS_SQL
+from learnlake.plans import ingest
 from learnlake.plans import reports as plans
 
 
@@ -89,3 +90,21 @@ def test_metrics_scan_activities_once_without_a_sort(spark, small_dir):
         plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("duration_min") and "Sort [" not in plan
         assert sum("Relation [" in line and "duration_min" in line for line in plan.splitlines()) == 1
+
+
+def test_each_quarter_loads_its_own_rows_alone(spark, tmp_path, monkeypatch):
+    # Made up for the test: one event in each of three quarters and one without a stamp, which counts as the earliest.
+    stamps = ["20240110000000", "20240410000000", "20241010000000", ""]
+    rows = [(k, 7, 3, "video", "2024-01-03 10:00:00", 5, f"student_learning_{stamp}.csv") for k, stamp in enumerate(stamps)]
+    spark.createDataFrame(rows, "log_id long, student_id long, course_id long, activity_type string, timestamp string, "
+                                "duration_min int, filename string").write.parquet(f"{tmp_path}/bronze_activities.parquet")
+    spark.createDataFrame([(1, 7, 3, "2024-01-01", "enrollments_20240410000000.csv")],
+                          "enrollment_id long, student_id long, course_id long, enrollment_date string, filename string") \
+        .write.parquet(f"{tmp_path}/bronze_enrollments.parquet")
+    given, load = [], ingest.run_activity_increment
+    monkeypatch.setattr(ingest, "run_activity_increment", lambda s, rows, *args: given.append(rows.count()) or load(s, rows, *args))
+    root = f"{tmp_path}/lake"
+    found = sorted((str(r.as_of), r.activity_count, r.total_time_spent)
+                   for r in analysis.engagement_snapshots(spark, str(tmp_path), root).collect())
+    assert given == [2, 1, 1]
+    assert found == [("2024-07-01", 3, 15), ("2024-10-01", 3, 15), ("2025-01-01", 4, 20)]
