withdraw_files: remaining rows are stored without sorting them by batch

Symptom: Taking files out of a large lake spilled to disk.
Evidence: With 31 million activities, 128 MB scan parts and 0.9 GB of memory for each task, only the write of the remaining rows spilled: 463 MB to disk, 520 MB of memory in a task. Rows of several batches can be written at once only when sorted by batch, so each task held all of its rows. They had also been copied to a checkpoint first.
Fix: Each batch that loses rows is written by itself, with its number as a constant, straight from the stored batch. That one is replaced only when the new one is complete.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1875 -> 1933 s, shuffle 5.31 -> 3.95 GB, spill 1.35 -> 0.00 GB, read 6.68 -> 6.66 GB, longest task 22 -> 36 s, peak JVM execution memory of a task 1007 -> 503 MB; at 6 GB of input CPU 8435 -> 7576 s, shuffle 31.93 -> 23.82 GB, spill 8.34 -> 0.00 GB, read 39.78 -> 39.64 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 1040 -> 873 MB; with hot keys, at 1 GB of input CPU 1933 -> 1763 s, shuffle 5.33 -> 3.96 GB, spill 1.31 -> 0.00 GB, read 6.59 -> 6.57 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 940 -> 503 MB.

@@ -82,19 +82,19 @@ def rewrite_batches(spark: SparkSession, path: str, gone: Column, added: DataFra
     """
     if not folder_exists(spark, path):
         return
-    checkpoint_dir(spark)
     table = read_folder(spark, path, merge_schema=True)
     touched = sorted(r.batch_id for r in table.where(gone).select("batch_id").distinct().collect())
-    if not touched:
-        return
-    rest = table.where(F.col("batch_id").isin(touched) & ~F.coalesce(gone, F.lit(False)))
-    if added is not None:
-        rest = rest.unionByName(added.withColumn("batch_id", F.lit(touched[0])), allowMissingColumns=True)
-    rest = rest.checkpoint()
-    left = {r.batch_id for r in rest.select("batch_id").distinct().collect()}
-    write_batch(rest, path)
-    for batch in sorted(set(touched) - left):
-        rest.where("false").drop("batch_id").write.mode("overwrite").parquet(f"{path}/batch_id={batch}")
+    for batch in touched:
+        rest = table.where((F.col("batch_id") == batch) & ~F.coalesce(gone, F.lit(False))).drop("batch_id")
+        joining = added if batch == touched[0] else None
+        if rest.isEmpty() and (joining is None or joining.isEmpty()):
+            rest.where("false").write.mode("overwrite").parquet(f"{path}/batch_id={batch}")
+            continue
+        if joining is not None:
+            rest = rest.unionByName(joining, allowMissingColumns=True)
+        # Rows of several batches would be sorted by batch, each task holding all of its rows.  The batch that is read
+        # is replaced only once the new one is complete.
+        write_batch(rest.withColumn("batch_id", F.lit(batch)), path)
 
 
 def append_evolving(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -5,10 +5,13 @@ import os
 import re
 import tempfile
 
+from pyspark.sql import functions as F
+
 from learnlake.sources.csv import read_csv, read_quoted_csv, with_file_lineage, write_quoted_csv
+from learnlake.sources import tables
 from learnlake.sources.lake import external_table, typed_view
 from learnlake.sources.manifest import file_manifest
-from learnlake.sources.tables import register_lasting, write_batch
+from learnlake.sources.tables import read_folder, register_lasting, rewrite_batches, write_batch
 
 QUOTED_LINE = re.compile(r'^"(?:[^"\\]|\\.)*"(?:,"(?:[^"\\]|\\.)*")*$')
 
@@ -85,3 +88,25 @@ def test_lasting_names_show_later_loads_to_other_sessions(spark, tmp_path):
         register_lasting(spark, places, "lasting", snapshots=["people"])
         other = spark.newSession()
         assert (other.table("lasting.facts").count(), other.table("lasting.people").count()) == ((3, 3), (8, 5))[batch]
+
+
+def test_batches_that_lose_rows_are_rewritten_one_by_one(spark, tmp_path, monkeypatch):
+    """Each write has one constant batch number, so no task sorts its rows by batch."""
+    path = f"{tmp_path}/t"
+    rows = [("a", 1, 0), ("b", 2, 0), (None, 3, 0), ("a", 4, 1), ("b", 5, 1), ("b", 5, 1), ("a", 6, 2), ("b", 7, 3)]
+    write_batch(spark.createDataFrame(rows, "filename string, n int, batch_id int"), path)
+    written, write = [], tables.write_batch
+    monkeypatch.setattr(tables, "write_batch", lambda df, *place: written.append(df.schema["batch_id"].nullable) or write(df, *place))
+    rewrite_batches(spark, path, F.col("filename") == "a", spark.createDataFrame([("c", 8)], "filename string, n int"))
+    assert written == [False, False]
+    left = read_folder(spark, path).select("filename", "n", "batch_id").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([("b", 2, 0), (None, 3, 0), ("c", 8, 0), ("b", 5, 1), ("b", 5, 1), ("b", 7, 3)], key=str)
+    assert tables.last_batch(spark, path) == 3 and os.path.isdir(f"{path}/batch_id=2")
+    rewrite_batches(spark, path, F.col("filename") == "unknown")
+    assert written == [False, False] and read_folder(spark, path).count() == 6
+
+
+def test_rows_can_join_a_batch_that_is_left_empty(spark, tmp_path):
+    write_batch(spark.createDataFrame([("a", 1, 0)], "filename string, n int, batch_id int"), f"{tmp_path}/t")
+    rewrite_batches(spark, f"{tmp_path}/t", F.col("filename") == "a", spark.createDataFrame([("c", 8)], "filename string, n int"))
+    assert [tuple(r) for r in read_folder(spark, f"{tmp_path}/t").collect()] == [("c", 8, 0)]
