withdraw_files: a recount of few pairs no longer shuffles all activity

Symptom: After files were taken out, tasks shuffled and held all remaining activity to count some pairs anew.
Evidence: The pairs to recount came from a checkpoint, whose size Spark doesn't know. It therefore shuffled the whole activity table to join the two.
Fix: The pairs are stored as a table instead, so Spark sees their size. It sends a short list to the rows and shuffles both sides, as before, when the list is over the broadcast threshold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1875 -> 1933 s, shuffle 5.31 -> 3.95 GB, spill 1.35 -> 0.00 GB, read 6.68 -> 6.66 GB, longest task 22 -> 36 s, peak JVM execution memory of a task 1007 -> 503 MB; at 6 GB of input CPU 8435 -> 7576 s, shuffle 31.93 -> 23.82 GB, spill 8.34 -> 0.00 GB, read 39.78 -> 39.64 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 1040 -> 873 MB; with hot keys, at 1 GB of input CPU 1933 -> 1763 s, shuffle 5.33 -> 3.96 GB, spill 1.31 -> 0.00 GB, read 6.59 -> 6.57 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 940 -> 503 MB.

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from learnlake.operators.joins import PAIR
 from learnlake.operators.metrics import with_inactivity
 from learnlake.session import checkpoint_dir
-from learnlake.sources.tables import folder_exists, last_batch, read_folder, write_batch
+from learnlake.sources.tables import folder_exists, last_batch, read_folder, stored_list, write_batch
 
 #: Choose about one for every 100 MB of pairs; the number is fixed when a table is first written.
 BUCKETS = 64
@@ -167,7 +167,7 @@ def recount_pairs(spark: SparkSession, activities: DataFrame, enrollments: DataF
     """
     checkpoint_dir(spark)
     state = Version.newest(spark, path)
-    pairs = pairs.dropna().distinct().withColumn("bucket", _bucket(state.buckets)).checkpoint()
+    pairs = stored_list(pairs.dropna().distinct().withColumn("bucket", _bucket(state.buckets)))
     touched = [r.bucket for r in pairs.select("bucket").distinct().collect()]
     if not touched:
         return

@@ -71,3 +71,20 @@ def test_a_small_load_reads_and_writes_only_its_buckets(spark, tmp_path):
     plan = engagement.stored_pairs(spark, path, [bucket])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "version" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
     assert engagement.stored_pairs(spark, path).count() == 200
+
+
+def test_a_recount_of_few_pairs_does_not_shuffle_all_rows(spark, tmp_path, monkeypatch):
+    activity = "student_id long, course_id long, duration_min int, timestamp timestamp"
+    stored = spark.createDataFrame([(1, 1, 5, None), (1, 1, 7, None), (2, 1, 9, None), (9, 1, 4, None), (None, 1, 3, None)], activity)
+    enrolled = spark.createDataFrame([(1, 1), (2, 1), (9, 1)], "student_id long, course_id long")
+    engagement.merge_totals(spark, f"{tmp_path}", engagement.added_totals(stored, enrolled), {"activities": 0, "enrollments": 0})
+    counted, add = [], engagement.added_totals
+    monkeypatch.setattr(engagement, "added_totals", lambda *rows: counted.extend(rows) or add(*rows))
+    # The pairs (0, 1), (1, 1), (2, 1) and one without a student, found among many.
+    pairs = spark.range(10**7).where("id < 4").selectExpr("nullif(id, 3) as student_id", "1L as course_id")
+    engagement.recount_pairs(spark, stored.where("duration_min <> 7"), enrolled.where("student_id <> 2"), f"{tmp_path}", pairs)
+    for rows in counted:
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    left = engagement.stored_pairs(spark, f"{tmp_path}").select("student_id", "minutes", "activities", "enrolled")
+    assert sorted(map(tuple, left.collect())) == [(1, 5, 1, True), (2, 9, 1, False), (9, 4, 1, True)]
